@@ -74,6 +74,7 @@ def _field(field: Field, value: Column, path: Column, rules: Rules) -> Column:
 
     if field.required:
         if_null = F.when(is_missing(value), failure(MISSING_REQUIRED, path)).otherwise(if_null)
+        rules = rules.keeping_nulls()
     elif rules.keep_nulls or (field.type in ("DATE", "RECORD") and not field.repeated):
         if_null = F.when(~is_missing(value), if_null)
     return convert(field, value, path, rules, if_null)

@@ -66,7 +66,8 @@ def route_valid_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, rejected = validation.route_valid_errors(
         materialize(checked.select("line_id", ERROR), "verdicts")
     )
-    return stack("output", {"valid": valid, "error": rejected.select("line_id")})
+    outputs = stack("output", {"valid": valid, "error": rejected.select("line_id")})
+    return outputs.select("line_id", "output")
 
 
 def build_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:

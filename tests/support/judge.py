@@ -1,0 +1,158 @@
+"""The loading rules in plain Python, one record at a time, to check the Spark jobs against."""
+
+import json
+import re
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, timedelta, timezone
+from decimal import Decimal
+from typing import NamedTuple
+
+
+@dataclass(frozen=True)
+class Rules:
+    streaming: bool
+    unwrap: bool
+    keep_nulls: bool
+
+
+BATCH = Rules(streaming=False, unwrap=False, keep_nulls=True)
+STREAM = Rules(streaming=True, unwrap=True, keep_nulls=False)
+STREAM_KEEPING_NULLS = replace(STREAM, keep_nulls=True)
+RECOVERY = replace(BATCH, unwrap=True)
+
+MOMENT = re.compile(
+    r"(\d{4})-(\d\d?)-(\d\d?)"
+    r"(?:(?P<joint>[ T])(\d\d?):(\d\d?):(\d\d?)(?:\.(?P<fraction>\d+))?"
+    r"(?P<zone>Z|[+-]\d\d?:\d\d?)?)?",
+    re.ASCII,
+)
+NEVER_NULL_IN_STREAMS = {"INTEGER", "FLOAT", "NUMERIC", "BIGNUMERIC", "TIMESTAMP", "DATETIME"}
+
+
+class Verdict(NamedTuple):
+    row: dict | None
+    code: str | None = None
+    path: str | None = None
+
+
+class Rejected(Exception):
+    """Carries a code and a path."""
+
+
+def read_object(raw: str | bytes) -> dict | str:
+    """The JSON object in some input, or the code that says why there is none."""
+    try:
+        text = raw.decode() if isinstance(raw, bytes) else raw
+        value = json.loads(text, parse_float=number, parse_constant=int)
+    except UnicodeDecodeError:
+        return "BAD_ENCODING"
+    except ValueError:
+        return "MALFORMED_JSON"
+    return value if isinstance(value, dict) else "NOT_AN_OBJECT"
+
+
+def verdict(raw: str | bytes, fields: list[dict], rules: Rules) -> Verdict:
+    doc = read_object(raw)
+    if isinstance(doc, str):
+        return Verdict(None, doc)
+    if rules.unwrap and isinstance(doc.get("body"), dict):
+        doc = doc["body"]
+    return verdict_on_object(doc, fields, rules)
+
+
+def verdict_on_object(doc: dict, fields: list[dict], rules: Rules) -> Verdict:
+    try:
+        return Verdict({f["name"]: conform(doc.get(f["name"]), f, f["name"], rules) for f in fields})
+    except Rejected as rejection:
+        return Verdict(None, *rejection.args)
+
+
+def conform(value, field: dict, path: str, rules: Rules):
+    kind = field["type"]
+    match field.get("mode", "NULLABLE"), kind, value:
+        case "REQUIRED", _, None:
+            raise Rejected("MISSING_REQUIRED", path)
+        case "ELEMENT", "RECORD", None:
+            raise Rejected("EXPECTED_RECORD", path)
+        case _, _, None if rules.keep_nulls:
+            return None
+        case "REPEATED", _, str() if field["name"] == "categories" and not rules.streaming:
+            return conform(list(filter(None, map(str.strip, value.split(",")))), field, path, rules)
+        case "REPEATED", _, list():
+            element = field | {"mode": "ELEMENT"}
+            return [conform(item, element, f"{path}[{i}]", rules) for i, item in enumerate(value)]
+        case "REPEATED", _, _:
+            raise Rejected("EXPECTED_ARRAY", path)
+        case _, "RECORD" | "DATE", None:
+            return None
+        case _, "RECORD", dict():
+            inner = verdict_on_object(value, field["fields"], replace(rules, keep_nulls=True))
+            if inner.code:
+                raise Rejected(inner.code, f"{path}.{inner.path}")
+            return inner.row
+        case _, "RECORD", _:
+            raise Rejected("EXPECTED_RECORD", path)
+    try:
+        return scalar(value, kind, rules.streaming)
+    except (ValueError, OverflowError) as error:
+        raise Rejected("BAD_VALUE", path) from error
+
+
+def scalar(value, kind: str, streaming: bool):
+    match kind, value:
+        case "INTEGER", int() | float() if -(2**63) <= int(value) < 2**63:
+            return int(value)
+        case "INTEGER", str() if re.fullmatch(r"\s*[+-]?[0-9]+\s*", value):
+            return scalar(int(value), kind, streaming)
+        case "FLOAT" | "NUMERIC" | "BIGNUMERIC", int() | float():
+            return float(value)
+        case "FLOAT" | "NUMERIC" | "BIGNUMERIC", str() if re.fullmatch(r"[\s0-9eE.+-]+", value):
+            return float(value)
+        case "BOOLEAN", _ if streaming or str(value).lower() in ("true", "false"):
+            return str(value).lower() == "true"
+        case "TIMESTAMP", int() | float():
+            elapsed = timedelta(microseconds=round(Decimal(value) * 1_000_000))
+            return datetime(1970, 1, 1, tzinfo=UTC) + elapsed
+        case "TIMESTAMP" | "DATETIME" | "DATE", str():
+            return moment(value, kind, streaming)
+        case _ if kind in NEVER_NULL_IN_STREAMS | {"BOOLEAN", "DATE"}:
+            raise ValueError(value)
+        case _, bool() if kind != "STRING" and not streaming:
+            return json_text(value)
+        case _, str() | bool() | None:
+            return str(value)
+    return json_text(value)
+
+
+def moment(text: str, kind: str, streaming: bool) -> date | datetime:
+    found = MOMENT.fullmatch(text)
+    if not found:
+        raise ValueError(text)
+    day = date(*map(int, found.group(1, 2, 3)))
+    plain = found["joint"] == " " and not found["fraction"] and not found["zone"]
+    if kind == "DATE" and not found["joint"]:
+        return day
+    if kind == "DATE" or (streaming and not plain) or (kind == "DATETIME" and found["zone"]):
+        raise ValueError(text)
+    micros = int((found["fraction"] or "").ljust(6, "0")[:6])
+    local = datetime(*day.timetuple()[:3], *(int(n or 0) for n in found.group(5, 6, 7)), micros)
+    if kind == "DATETIME":
+        return local
+    zone = (found["zone"] or "Z").replace("Z", "+0:0")
+    hours, minutes = map(int, zone[1:].split(":"))
+    offset = timedelta(hours=hours, minutes=minutes) * (-1 if zone[0] == "-" else 1)
+    return local.replace(tzinfo=timezone(offset)).astimezone(UTC)
+
+
+def number(text: str) -> int | float:
+    """A fraction of zeros is dropped, so 4.0 reads as 4; with an exponent it stays a float."""
+    return int(Decimal(text)) if re.fullmatch(r"-?\d+\.0+", text) else float(text)
+
+
+def json_text(value) -> str:
+    return json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+
+
+def json_kind(value) -> str:
+    names = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
+    return names.get(type(value), "number")
