@@ -4,12 +4,16 @@ A VARIANT keeps apart what a typed ``from_json`` merges: an absent key, a null,
 wrong JSON type, such as ``4.0`` and ``"4.0"``.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A key that no input can know, and so cannot forge.
+_SEAL = secrets.token_hex(8)
+
 # Spark's names of the JSON types. Its other names are kinds of numbers.
 _KINDS = {
     "VOID": "null",
@@ -21,19 +25,18 @@ _KINDS = {
 
 
 def parse_sealed(text: Column) -> Column:
-    """Parse ``[<text>,<hash of text>]``; null if that is no JSON.
+    """Parse ``[<text>,<seal>]``; null if that is no JSON.
 
     Spark's parser stops after the first complete value, so by itself it accepts trailing text
-    and drops the second of two glued records. The hash comes back as the array's second element
+    and drops the second of two glued records. The seal comes back as the array's second element
     only if the text was exactly one value, which makes one parse enough.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
 
 
-def unseal(sealed: Column, text: Column) -> Column:
-    """The value that :func:`parse_sealed` read; null unless it was all of ``text``."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+def unseal(sealed: Column) -> Column:
+    """The value that :func:`parse_sealed` read; null unless it was the whole text."""
+    intact = F.isnotnull(F.try_variant_get(sealed, f"$[1].{_SEAL}", "variant"))
     return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
 
 

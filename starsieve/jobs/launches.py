@@ -12,12 +12,13 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starsieve.jobs.load import ingest_batch
+from starsieve.operators.stacking import stack
 from starsieve.rules import RULE_SETS
 from starsieve.schema import SchemaError
 from starsieve.sources.files import read_schema
@@ -29,6 +30,10 @@ from starsieve.streaming.runner import StreamRun
 log = logging.getLogger(__name__)
 
 
+class LaunchError(ValueError):
+    """The settings of a launch are incomplete or contradict each other."""
+
+
 @dataclass(frozen=True)
 class Launch:
     """One load. It is a batch load unless it names a topic.
@@ -60,66 +65,85 @@ class Launch:
 
     def __post_init__(self) -> None:
         if not self.input_path and not self.read_topic:
-            raise ValueError("a launch needs an input_path or a read_topic")
+            raise LaunchError("a launch needs an input_path or a read_topic")
         if self.read_topic and not self.checkpoint:
-            raise ValueError("a launch that reads a topic needs a checkpoint")
+            raise LaunchError("a launch that reads a topic needs a checkpoint")
         if self.rules is not None and self.rules not in RULE_SETS:
-            raise ValueError(f"rules must be one of {', '.join(RULE_SETS)}")
+            raise LaunchError(f"rules must be one of {', '.join(RULE_SETS)}")
 
     def run(self, spark: SparkSession) -> None:
         """Run the load to its end; raises :class:`SchemaError` before it touches any data."""
+        query = self.start(spark)
+        if query is not None:
+            query.awaitTermination()
+
+    def start(self, spark: SparkSession) -> StreamingQuery | None:
+        """Load or publish the files, and return the running load of the topic, if there is one."""
         schema = read_schema(spark, self.schema_path)
         streamed = bool(self.publish_topic or self.read_topic)
-        rules = RULE_SETS[self.rules or ("stream" if streamed else "batch")]
-        tables, options = (self.table, self.error_table), {"error_detail": self.error_detail}
+        shared = {
+            "schema_document": schema,
+            "table": self.table,
+            "error_table": self.error_table,
+            "rules": RULE_SETS[self.rules or ("stream" if streamed else "batch")],
+            "error_detail": self.error_detail,
+        }
         if not streamed:
-            ingest_batch(
-                spark, self.input_path, schema, *tables, rules=rules, load_id=self.load_id, **options
-            )
-            return
-        query = replay_and_ingest(
+            ingest_batch(spark, self.input_path, load_id=self.load_id, **shared)
+            return None
+        return replay_and_ingest(
             spark,
-            schema,
-            *tables,
-            StreamRun(self.checkpoint, self.interval),
+            run=StreamRun(self.checkpoint, self.interval),
             input_path=self.input_path,
             publish_topic=self.publish_topic,
             read_topic=self.read_topic,
-            rules=rules,
-            **options,
+            **shared,
         )
-        if query is not None:
-            query.awaitTermination()
 
 
 def read_launches(spark: SparkSession, config_path: str) -> dict[str, Launch]:
     """The launches of a configuration file by name. All are checked before any can run."""
-    config = json.loads(Location(spark, config_path).read_text())
-    if not config.get("launches"):
-        raise ValueError(f"{config_path} names no launches")
-    defaults = config.get("defaults", {})
-    return {name: Launch(**(defaults | own)) for name, own in config["launches"].items()}
+    file = Location(spark, config_path)
+    if not file.exists():
+        raise LaunchError(f"there is no configuration at {config_path}")
+    try:
+        config = json.loads(file.read_text())
+        defaults = config.get("defaults", {})
+        launches = {name: Launch(**(defaults | own)) for name, own in config["launches"].items()}
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise LaunchError(f"the configuration at {config_path} is unusable: {error!r}") from error
+    if not launches:
+        raise LaunchError(f"the configuration at {config_path} names no launches")
+    return launches
 
 
 def run_configured_loads(spark: SparkSession, config_path: str) -> DataFrame:
-    """Run every launch in turn; one row each with its ``status`` and the sizes of its tables.
+    """Run every launch; one row each with its ``status`` and the sizes of its tables.
 
-    A launch with an unusable schema document is ``refused``, and the others still run.
+    Files are loaded in the order of the configuration, and topics are read side by side. A launch
+    with an unusable schema document is ``refused``, and the others still run.
     """
-    reports = []
-    for name, launch in read_launches(spark, config_path).items():
-        sizes = dict.fromkeys(("n_typed", "n_errors"), F.lit(0).cast("bigint"))
+    launches, started = read_launches(spark, config_path), {}
+    for name, launch in launches.items():
         try:
-            launch.run(spark)
+            started[name] = launch.start(spark)
         except SchemaError as error:
             log.error("launch %s refused: %s", name, error)
-            status = "refused"
-        else:
-            status = "loaded"
-            for column, location in zip(sizes, (launch.table, launch.error_table)):
-                table = open_table(spark, location)
-                if table.exists():
-                    sizes[column] = table.read().select(F.count("*")).scalar()
-        row = spark.range(1).select(F.lit(name).alias("launch"), F.lit(status).alias("status"))
-        reports.append(row.withColumns(sizes))
-    return reduce(DataFrame.unionByName, reports)
+    for query in filter(None, started.values()):
+        query.awaitTermination()
+    outcomes = {name: _outcome(spark, launch, name in started) for name, launch in launches.items()}
+    return stack("launch", outcomes)
+
+
+def _outcome(spark: SparkSession, launch: Launch, loaded: bool) -> DataFrame:
+    def size(name: str) -> Column:
+        table = open_table(spark, name)
+        if loaded and table.exists():
+            return table.read().select(F.count("*")).scalar()
+        return F.lit(0).cast("bigint")
+
+    return spark.range(1).select(
+        F.lit("loaded" if loaded else "refused").alias("status"),
+        size(launch.table).alias("n_typed"),
+        size(launch.error_table).alias("n_errors"),
+    )

@@ -26,6 +26,12 @@ RAW = "_raw"
 DOC = "_doc"
 ERROR = "_error"
 
+_ERROR_TYPE = "struct<error_code: string, field_path: string, error_message: string>"
+
+# Spark resolves nested lambdas one per pass, and by default gives up on deeply nested records.
+_ANALYZER_PASSES = "spark.sql.analyzer.maxIterations"
+_PASSES_PER_LEVEL = 20
+
 
 def validate(
     records: DataFrame,
@@ -55,8 +61,8 @@ def parse_json_records(records: DataFrame, column: str) -> DataFrame:
     return (
         records.withColumnRenamed(column, RAW)
         .withColumn(DOC, F.when(decodable, json_values.parse_sealed(text)))
-        .withColumn(DOC, json_values.unseal(F.col(DOC), text))
-        .withColumn(ERROR, F.when(~json_values.is_object(F.col(DOC)), reason))
+        .withColumn(DOC, json_values.unseal(F.col(DOC)))
+        .withColumn(ERROR, F.when(~json_values.is_object(F.col(DOC)), reason.cast(_ERROR_TYPE)))
     )
 
 
@@ -77,6 +83,9 @@ def check_fields(docs: DataFrame, schema: Schema, rules: Rules, into: str) -> Da
     It holds each field's typed ``value`` and first ``failure`` under the field's name. The
     documents stay, so one parse can serve several schemas or rule sets.
     """
+    settings, passes = docs.sparkSession.conf, _PASSES_PER_LEVEL * max(map(len, schema.paths()))
+    if passes > int(settings.get(_ANALYZER_PASSES)):
+        settings.set(_ANALYZER_PASSES, passes)
     return docs.withColumn(into, field_outcomes(DOC, schema, rules))
 
 

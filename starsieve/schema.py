@@ -109,8 +109,8 @@ class Schema:
         """The typed table's columns. All are nullable: validation enforces REQUIRED."""
         return T.StructType([T.StructField(f.name, f.column_type()) for f in self.fields])
 
-    def to_json(self) -> str:
-        return json.dumps({"fields": [field.definition() for field in self.fields]})
+    def to_json(self, indent: int | None = None) -> str:
+        return json.dumps({"fields": [field.definition() for field in self.fields]}, indent=indent)
 
 
 SchemaDocument = Schema | str | list | dict

@@ -65,9 +65,12 @@ class AppendTable:
         return self._load_folder(load_id).exists()
 
     def read(self) -> DataFrame:
-        """All rows that are stored now."""
-        reader = self.spark.read.schema(_read_columns(self.folder))
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        """The rows that are stored now; later loads do not show up in them.
+
+        The loads are named one by one, since Spark takes two reads of one folder for the same.
+        """
+        loads = [load.path for load in self.folder.children()]
+        return self.spark.read.schema(_read_columns(self.folder)).parquet(*loads)
 
     def _load_folder(self, load_id: str) -> Location:
         return self.folder / f"load_id={quote(load_id, safe='')}"
