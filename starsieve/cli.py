@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -23,6 +24,8 @@ _TOPIC = "a folder, or kafka://<host:port>/<name>"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if it refused a schema, a table or a launch."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starsieve").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
     except (LaunchError, SchemaError, TableError) as error:

@@ -2,9 +2,11 @@
 
 Each field, at any depth, yields an *outcome*: a struct of its typed ``value`` and its first
 ``failure``, which is null if the value is good.
+
+The outcomes are computed inside higher-order functions, which keeps them out of the stage's
+generated code. There, even nine fields make a method too large for the JIT compiler.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 from functools import lru_cache
 
@@ -12,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsieve.functions import conversions, json_values
+from starsieve.functions.binding import let
 from starsieve.functions.json_values import as_array, as_text, is_missing
 from starsieve.functions.text import split_list
 from starsieve.rules import BAD_VALUE, EXPECTED_ARRAY, EXPECTED_RECORD, MISSING_REQUIRED, Rules
@@ -59,7 +62,7 @@ def _member_outcomes(
         ]
         return F.when(F.isnotnull(members), F.struct(*outcomes))
 
-    return _let(json_values.as_members(value, [f.name for f in fields]), judge)
+    return let(json_values.as_members(value, [f.name for f in fields]), judge)
 
 
 def _field(field: Field, value: Column, path: Column, rules: Rules) -> Column:
@@ -82,7 +85,7 @@ def _field(field: Field, value: Column, path: Column, rules: Rules) -> Column:
 
 def _scalar(field: Field, value: Column, path: Column, rules: Rules, if_null: Column) -> Column:
     converted = _converted(field.type, value, rules)
-    return _let(converted, lambda typed: _outcome(typed, F.when(F.isnull(typed), if_null)))
+    return let(converted, lambda typed: _outcome(typed, F.when(F.isnull(typed), if_null)))
 
 
 def _record(field: Field, value: Column, path: Column, rules: Rules, if_null: Column) -> Column:
@@ -94,7 +97,7 @@ def _record(field: Field, value: Column, path: Column, rules: Rules, if_null: Co
         )
 
     prefix = F.concat(path, F.lit("."))
-    return _let(_member_outcomes(field.fields, value, prefix, rules.keeping_nulls()), assemble)
+    return let(_member_outcomes(field.fields, value, prefix, rules.keeping_nulls()), assemble)
 
 
 def _array(field: Field, value: Column, path: Column, rules: Rules, if_null: Column) -> Column:
@@ -114,7 +117,7 @@ def _array(field: Field, value: Column, path: Column, rules: Rules, if_null: Col
     if field.name in rules.split_fields and not field.is_record:
         listed = split_list(as_text(value)).cast("array<variant>")
         elements = F.coalesce(elements, F.when(json_values.is_string(value), listed))
-    return _let(F.transform(elements, judge), assemble)
+    return let(F.transform(elements, judge), assemble)
 
 
 def _converted(declared_type: str, value: Column, rules: Rules) -> Column:
@@ -140,12 +143,3 @@ def _converted(declared_type: str, value: Column, rules: Rules) -> Column:
 
 def _outcome(value: Column, first_failure: Column) -> Column:
     return F.named_struct(F.lit("value"), value, F.lit("failure"), first_failure)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it.
-
-    This also keeps the checks out of the stage's generated code, where even nine fields make a
-    method too large for the JIT compiler, which measures slower.
-    """
-    return F.get(F.transform(F.array(value), use), 0)

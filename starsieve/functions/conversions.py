@@ -8,7 +8,8 @@ on the session's time zone. The patterns are needed because Spark's casts accept
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsieve.functions.json_values import as_text, is_boolean, is_missing, is_string
+from starsieve.functions.binding import let
+from starsieve.functions.json_values import as_text, is_boolean, is_string
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -36,14 +37,14 @@ def to_string(value: Column) -> Column:
 
 def to_integer(value: Column) -> Column:
     """Numbers truncated toward zero, booleans as 1 and 0, and digit strings, within 64 bits."""
-    number = F.try_variant_get(value, "$", "bigint")
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", _number_in_text(value, _INTEGER).try_cast("bigint"))
-        # The cast turns the double 2**63 into the largest bigint, which no double equals.
-        .when(kind == "DOUBLE", F.when(number < _MAX_BIGINT, number))
-        .otherwise(number)
-    )
+    written = _number_in_text(value, _INTEGER).try_cast("bigint")
+
+    def unless_overflown(number: Column) -> Column:
+        """The cast turns the double 2**63 into the largest bigint, which no double equals."""
+        return F.when((number < _MAX_BIGINT) | (F.schema_of_variant(value) != "DOUBLE"), number)
+
+    number = let(F.try_variant_get(value, "$", "bigint"), unless_overflown)
+    return F.when(is_string(value), written).otherwise(number)
 
 
 def to_float(value: Column) -> Column:
@@ -54,9 +55,12 @@ def to_float(value: Column) -> Column:
 
 def to_boolean(value: Column, lenient: bool = False) -> Column:
     """Booleans and the words true and false in any case; if lenient, all else is false."""
-    text = as_text(value)
-    is_false = ~is_missing(value) if lenient else text.rlike(r"(?i)\Afalse\z")
-    return F.when(text.rlike(r"(?i)\Atrue\z"), True).when(is_false, False)
+
+    def read(text: Column) -> Column:
+        is_false = F.isnotnull(text) if lenient else text.rlike(r"(?i)\Afalse\z")
+        return F.when(text.rlike(r"(?i)\Atrue\z"), True).when(is_false, False)
+
+    return let(as_text(value), read)
 
 
 def to_date(value: Column) -> Column:
@@ -72,11 +76,13 @@ def to_datetime(value: Column, plain_only: bool = False) -> Column:
 
 def epoch_to_timestamp(value: Column) -> Column:
     """A number or boolean as seconds since 1970 UTC, to the nearest microsecond."""
-    seconds = F.try_variant_get(value, "$", "double")
-    whole = F.floor(seconds)
-    micros = whole * 1_000_000 + F.rint((seconds - whole) * 1e6).cast("bigint")
-    usable = ~is_string(value) & (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
-    return F.when(usable, F.timestamp_micros(micros))
+
+    def instant(seconds: Column) -> Column:
+        whole = F.floor(seconds)
+        micros = whole * 1_000_000 + F.rint((seconds - whole) * 1e6).cast("bigint")
+        return F.when(_in_calendar(seconds), F.timestamp_micros(micros))
+
+    return F.when(~is_string(value), let(F.try_variant_get(value, "$", "double"), instant))
 
 
 def text_to_timestamp(value: Column, plain_only: bool = False) -> Column:
@@ -86,8 +92,7 @@ def text_to_timestamp(value: Column, plain_only: bool = False) -> Column:
     if plain_only:
         return in_utc
     zoned = _text_matching(value, _ZONED_TIME).try_cast("timestamp")
-    in_range = F.unix_seconds(zoned).between(_FIRST_SECOND, _END_SECOND - 1)
-    return F.coalesce(in_utc, F.when(in_range, zoned))
+    return F.coalesce(in_utc, let(zoned, lambda at: F.when(_in_calendar(F.unix_seconds(at)), at)))
 
 
 def to_timestamp(value: Column, plain_only: bool = False) -> Column:
@@ -95,9 +100,12 @@ def to_timestamp(value: Column, plain_only: bool = False) -> Column:
     return F.coalesce(epoch_to_timestamp(value), text_to_timestamp(value, plain_only))
 
 
+def _in_calendar(seconds: Column) -> Column:
+    return (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
+
+
 def _text_matching(value: Column, pattern: str) -> Column:
-    text = as_text(value)
-    return F.when(text.rlike(pattern), text)
+    return let(as_text(value), lambda text: F.when(text.rlike(pattern), text))
 
 
 def _number_in_text(value: Column, number: str) -> Column:

@@ -52,9 +52,9 @@ class Dashboard:
 
 def _charts(businesses: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
     """The chart panels. Those about reviews share one pass over the review table."""
-    sums = (
-        reviews.groupBy(period_start("date", "month").alias("month"), F.col("stars").alias("rating"))
-        .agg(F.count("*").alias("n"), *partial_means("stars", *panels.VOTES))
+    groups = period_start("date", "month").alias("month"), F.col("stars").alias("rating")
+    sums = reviews.groupBy(*groups).agg(
+        F.count("*").alias("n"), *partial_means("stars", *panels.VOTES)
     )
     given = materialize(sums, "review-sums")
     listed = current_businesses(businesses, "state", "stars").groupBy("state")

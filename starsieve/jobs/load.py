@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from starsieve.schema import Schema, SchemaDocument
 from starsieve.sources.files import scan_json_lines
 from starsieve.sources.tables import LoadTable, TableName, open_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -44,6 +47,8 @@ class Destination:
             valid, errors = self._split(checked)
             self.table.append(valid, load_id)
             self.error_table.append(errors, load_id)
+            if log.isEnabledFor(logging.INFO):
+                log.info("checked %d records, rejected %d", checked.count(), errors.count())
 
     def _split(self, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
         valid, rejected = route_valid_errors(checked)

@@ -59,19 +59,20 @@ def suggest_business_categories(
 
 def _word_usage(listed: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per distinct word of a text. A name weighs as much as all its reviews together."""
+    about = ["business_id", "labelled", "fold", "lists"]
 
-    def hashed(text: str) -> Column:
-        distinct = F.array_distinct(words(F.col(text)))
-        return F.transform(distinct, lambda word: F.pmod(F.hash(word, F.lit(text)), _WORD_BUCKETS))
+    def per_word(rows: DataFrame, text: str, weight: Column) -> DataFrame:
+        word = F.explode(F.array_distinct(words(F.col(text))))
+        bucket = F.pmod(F.hash("word", F.lit(text)), _WORD_BUCKETS)
+        used = rows.select(*about, weight.alias("weight"), word.alias("word"))
+        return used.withColumn("word", bucket)
 
-    about = ["business_id", "labelled", "fold", "lists"]
-    name_words = F.explode(F.array_append(hashed("name"), _EVERYONE))
-    in_names = listed.select(*about, F.lit(1.0).alias("weight"), name_words.alias("word"))
-    texts = reviews.select("business_id", hashed("text").alias("words"))
-    in_reviews = lookup_join(texts, listed, "business_id").select(
-        *about, (1 / F.col("n_reviews")).alias("weight"), F.explode_outer("words").alias("word")
+    texts = lookup_join(reviews.select("business_id", "text"), listed, "business_id")
+    return (
+        listed.select(*about, F.lit(1.0).alias("weight"), F.lit(_EVERYONE).alias("word"))
+        .unionByName(per_word(listed, "name", F.lit(1.0)))
+        .unionByName(per_word(texts, "text", 1 / F.col("n_reviews")))
     )
-    return in_names.unionByName(in_reviews)
 
 
 def _word_votes(usage: DataFrame, n_candidates: int) -> DataFrame:

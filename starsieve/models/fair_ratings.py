@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.operators.caching import cached
-from starsieve.operators.skew import SALT, HotKeys
+from starsieve.operators.skew import HotKeys
 from starsieve.sources.storage import materialize
 
 # The effects are written out this often, which keeps plans short and recovery cheap.
@@ -17,7 +17,7 @@ def bias_adjusted_ratings(reviews: DataFrame, sweeps: int = 10, damping: float =
     A rating from 1 to 5 is modelled as the overall mean plus a business effect plus a user
     effect. Each sweep fits first the one and then the other, pulling both toward zero as
     ``damping`` neutral ratings would. The ratings are laid out once by user and once by business,
-    with hot keys salted, so that a sweep shuffles only the effects.
+    with hot keys salted, so that a sweep shuffles only partial sums and effects.
     """
     rated = reviews.where(F.col("stars").between(1, 5)).groupBy("user_id", "business_id")
     pairs = materialize(rated.agg(F.count("*").alias("n"), F.sum("stars").alias("stars")), "pairs")
@@ -28,17 +28,20 @@ def bias_adjusted_ratings(reviews: DataFrame, sweeps: int = 10, damping: float =
 
     users = HotKeys.find(pairs, "user_id", n_pairs)
     businesses = HotKeys.find(pairs, "business_id", n_pairs)
-    by_user = users.scatter(pairs, F.col("business_id")).repartition("user_id", SALT)
-    by_business = businesses.scatter(pairs, F.col("user_id")).repartition("business_id", SALT)
+    by_user = users.scatter(pairs, F.col("business_id")).repartition(*users.join_keys)
+    by_business = businesses.scatter(pairs, F.col("user_id")).repartition(*businesses.join_keys)
 
     def refit(explained: DataFrame, side: HotKeys, laid_out: DataFrame, write: bool) -> DataFrame:
         """Fit one side's effects to ratings that carry the other's, and attach them instead."""
         effects = explained.groupBy(side.key).agg(effect.alias("effect"))
         if write:
             effects = materialize(effects, "effects")
-        return laid_out.join(side.replicate(effects).hint("shuffle_hash"), [side.key, SALT])
+        return laid_out.join(side.replicate(effects).hint("shuffle_hash"), side.join_keys)
 
     with cached(by_user), cached(by_business):
+        # Spark knows how a cached table is partitioned only once it has been filled.
+        by_user.count()
+        by_business.count()
         explained = pairs.withColumn("effect", F.lit(0.0))
         for sweep in range(1, sweeps):
             explained = refit(explained, businesses, by_business, write=False)

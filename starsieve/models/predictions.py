@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.text import words
 from starsieve.functions.times import midnight
-from starsieve.operators.skew import lookup_join
+from starsieve.operators.skew import HotKeys, lookup_join
 from starsieve.sources.storage import materialize
 
 _WORD_BUCKETS = 2**16
@@ -35,7 +35,9 @@ def predict_review_stars(reviews: DataFrame, cutoff: date) -> DataFrame:
     A naive Bayes model of the words per rating is learned from the earlier reviews in one pass.
     The prediction is the expected rating under it. Only ratings from 1 to 5 take part.
     """
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
+    )
     rated = reviews.where(F.col("stars").between(1, 5)).withColumn("words", words(F.col("text")))
     learning, scored = split_by_date(hashing.transform(rated), cutoff)
 
@@ -63,7 +65,8 @@ def predict_useful_reviews(reviews: DataFrame, cutoff: date) -> DataFrame:
         F.coalesce(F.length("text"), F.lit(0)).alias("length"),
         (F.col("useful") >= 1).alias("is_useful"),
     )
-    learning, scored = split_by_date(materialize(voted, "voted"), cutoff)
+    voted = materialize(voted, "voted")
+    learning, scored = split_by_date(voted, cutoff)
     label = F.col("is_useful").cast("double")
     base_rate = learning.agg(F.avg(label)).first()[0]
     output = ["review_id", "date", "is_useful"]
@@ -71,21 +74,24 @@ def predict_useful_reviews(reviews: DataFrame, cutoff: date) -> DataFrame:
         constant = F.lit(0.5 if base_rate is None else base_rate)
         return scored.select(*output, constant.alias("probability"))
 
-    history = learning
+    record = F.struct(F.count("*").alias("n"), F.sum(label).alias("useful"))
+    described = voted
     for key in _PRIOR_REVIEWS:
-        record = F.struct(F.count("*").alias("n"), F.sum(label).alias("useful"))
-        records = history.groupBy(key).agg(record.alias(f"{key}_record"))
-        learning = lookup_join(learning, records, key, "left")
-        scored = lookup_join(scored, records, key, "left")
+        records = learning.groupBy(key).agg(record.alias(f"{key}_record"))
+        described = lookup_join(described, records, key, "left", HotKeys.find(voted, key))
+    features = _features(base_rate, in_records=F.col("date") < midnight(cutoff))
+    examples = materialize(described.select(*output, features.alias("features")), "examples")
+    examples = examples.withColumns({"features": array_to_vector("features"), "label": label})
 
-    # A learning row is taken out of its own records, or they would give its answer away.
-    examples = learning.select(label.alias("label"), _features(base_rate, F.lit(1), label))
-    model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(examples)
-    judged = model.transform(scored.select(*output, _features(base_rate, F.lit(0), F.lit(0))))
-    return judged.select(*output, vector_to_array("probability")[1].alias("probability"))
+    learning, scored = split_by_date(examples, cutoff)
+    model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(learning)
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(scored).select(*output, probability)
 
 
-def _features(base_rate: float, own_reviews: Column, own_useful: Column) -> Column:
+def _features(base_rate: float, in_records: Column) -> Column:
+    """A review's features. It is taken out of its own records, which would give its answer away."""
+    own_reviews, own_useful = in_records.cast("int"), (in_records & F.col("is_useful")).cast("int")
     has_text = F.col("length") >= _SHORTEST_TEXT
     features = [
         has_text.cast("double"),
@@ -98,4 +104,4 @@ def _features(base_rate: float, own_reviews: Column, own_useful: Column) -> Colu
         rate = useful / (record["n"] - own_reviews + prior)
         lift = F.log(rate / (1 - rate)) - math.log(base_rate / (1 - base_rate))
         features.append(F.coalesce(lift, F.lit(0.0)))
-    return array_to_vector(F.array(*features)).alias("features")
+    return F.array(*features)

@@ -89,13 +89,13 @@ def best_unreviewed(graph: VisitGraph, users: DataFrame, length: int) -> DataFra
         .select(_USER, "circle_visits", slot)
     )
     score = F.col("weight") / (F.col("circle_visits") + PRIOR_VISITS)
-    position = F.row_number().over(Window.partitionBy(_USER).orderBy(*best_first("score", _BUSINESS)))
+    per_user = Window.partitionBy(_USER).orderBy(*best_first("score", _BUSINESS))
     return (
         lookup_join(wanted, ranked, "slot")
         .groupBy(_USER, _BUSINESS)
         .agg(F.max(score).alias("score"))
         .join(graph.visits, [_USER, _BUSINESS], "left_anti")
-        .select(_USER, position.alias("position"), _BUSINESS, "score")
+        .select(_USER, F.row_number().over(per_user).alias("position"), _BUSINESS, "score")
         .where(F.col("position") <= length)
     )
 

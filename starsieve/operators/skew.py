@@ -39,17 +39,26 @@ class HotKeys:
         hot = glimpse.groupBy(key).count().where(F.col("count") >= _SIGHTINGS).collect()
         return cls(key, tuple(row[key] for row in hot), 2 * partitions)
 
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which scattered rows meet a replicated lookup."""
+        return [self.key, SALT] if self.values else [self.key]
+
     def contain_row(self) -> Column:
         """Whether a row's key is hot; never null."""
         return F.coalesce(F.col(self.key).isin(*self.values), F.lit(False))
 
     def scatter(self, rows: DataFrame, by: Column) -> DataFrame:
         """Add a salt that deals the rows of each hot key out according to ``by``."""
+        if not self.values:
+            return rows
         salt = F.pmod(F.hash(by), F.lit(self.n_salts))
         return rows.withColumn(SALT, F.when(self.contain_row(), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Add the salts that :meth:`scatter` can give, repeating only the rows of hot keys."""
+        if not self.values:
+            return lookup
         last = F.when(self.contain_row(), self.n_salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
@@ -63,10 +72,8 @@ def lookup_join(
     is forced to be broadcast; Spark does that itself if it measures ``lookup`` to be small.
     """
     hot = hot or HotKeys.find(facts, key)
-    if not hot.values:
-        return facts.join(lookup, key, how)
     scattered = hot.scatter(facts, F.spark_partition_id())
-    return scattered.join(hot.replicate(lookup), [key, SALT], how).drop(SALT)
+    return scattered.join(hot.replicate(lookup), hot.join_keys, how).drop(SALT)
 
 
 def with_group_value(rows: DataFrame, hot: HotKeys, aggregate: Column, name: str) -> DataFrame:

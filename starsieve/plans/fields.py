@@ -70,7 +70,9 @@ def coerce_timestamp_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """``checked_in_at`` read as epoch seconds, beside its JSON kind."""
     value = member(F.col(DOC), _CHECKED_IN_AT.name)
     return _checkins(spark, data_dir).select(
-        "line_id", json_kind(value).alias("kind"), conversions.epoch_to_timestamp(value).alias("value")
+        "line_id",
+        json_kind(value).alias("kind"),
+        conversions.epoch_to_timestamp(value).alias("value"),
     )
 
 

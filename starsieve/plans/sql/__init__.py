@@ -4,19 +4,20 @@ Each file is named after its plan and reads the dataset's tables under their nam
 written for clarity and not for scale; the tests compare every plan with it.
 """
 
+import re
 from importlib.resources import files
 
-# Stands for the text of another definition, as in "FROM ({dedupe_businesses})".
-_INCLUDED = ("dedupe_businesses", "dedupe_reviews")
+# A name in braces stands for that definition, as in "WITH listed AS ({dedupe_businesses})".
+_INCLUDE = re.compile(r"\{([a-z_]+)\}")
 
 
-def definitions() -> dict[str, str]:
-    """The complete SQL of each plan that has any, by the plan's name."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
-    }
-    for included in _INCLUDED:
-        texts = {name: sql.replace(f"{{{included}}}", texts[included]) for name, sql in texts.items()}
-    return dict(sorted(texts.items()))
+def definition(name: str) -> str:
+    """The complete SQL of one plan."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda included: definition(included[1]), text)
+
+
+def defined_plans() -> list[str]:
+    """The names of the plans that have SQL."""
+    names = (file.name for file in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

@@ -1,6 +1,8 @@
 WITH listed AS ({dedupe_businesses}),
 known AS (
-    SELECT business_id, b.state, list_distinct(b.categories) AS own, r.stars, year(r.date)::INT AS year
+    SELECT
+        business_id, b.state, list_distinct(b.categories) AS own,
+        r.stars, year(r.date)::INT AS year
     FROM reviews r JOIN listed b USING (business_id)
 )
 SELECT

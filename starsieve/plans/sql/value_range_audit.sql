@@ -16,7 +16,9 @@ SELECT
     count(*),
     unnest([
         count(*) FILTER (stars NOT IN (1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)),
-        count(*) FILTER (abs(latitude) > 90 OR abs(longitude) > 180 OR latitude = 0 AND longitude = 0),
+        count(*) FILTER (
+            abs(latitude) > 90 OR abs(longitude) > 180 OR (latitude = 0 AND longitude = 0)
+        ),
         count(*) FILTER (is_open NOT IN (0, 1)),
         count(*) FILTER (review_count < 0),
         count(*) - count(DISTINCT business_id)

@@ -1,6 +1,7 @@
 """Counts of every key in a raw feed, at any depth, without a schema."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +21,17 @@ def count_values(
     """The number ``n`` of values per ``path`` and ``shape``, as named by ``describe``.
 
     A path is an array of keys: empty for the document itself, with a null for "any element".
+    ``describe`` must call containers ``object`` and ``array``.
     """
-    values = docs.select(
-        F.array().cast("array<string>").alias("path"), F.col(DOC).alias("value"), F.lit(1).alias("n")
-    )
-    result = None
+    root = F.array().cast("array<string>")
+    values = docs.select(root.alias("path"), F.col(DOC).alias("value"), F.lit(1).alias("n"))
+    passes = []
     while True:
-        values = values.withColumn("closed", F.lit(True))
-        for _ in range(_LEVELS_PER_PASS):
-            values = _open_one_level(values, enter_arrays)
-        closed, value = F.col("closed"), F.col("value")
-        counts = values.groupBy(
-            "path",
-            F.when(~closed, describe(value)).alias("shape"),
-            F.when(closed, F.to_json(value)).alias("deeper"),
-        ).agg(F.sum("n").alias("n"))
-        counts = materialize(counts, "census")
-
-        counted = counts.where(F.isnull("deeper")).drop("deeper")
-        result = counted if result is None else result.unionByName(counted)
-        deeper = counts.where(F.isnotnull("deeper"))
+        leaves = materialize(_count_leaves(values, describe, enter_arrays), "census")
+        passes.append(leaves)
+        deeper = leaves.where(F.isnotnull("deeper"))
         if deeper.isEmpty():
-            return result
+            return _count_with_containers(reduce(DataFrame.unionByName, passes))
         values = deeper.select("path", F.parse_json("deeper").alias("value"), "n")
 
 
@@ -61,24 +51,46 @@ def field_census(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _open_one_level(values: DataFrame, enter_arrays: bool) -> DataFrame:
-    """Mark every value as opened, and add what the closed ones hold as closed values."""
-
-    def row(path: Column, value: Column, closed: bool) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), F.lit(closed).alias("closed"))
+def _count_leaves(
+    values: DataFrame, describe: Callable[[Column], Column], enter_arrays: bool
+) -> DataFrame:
+    """Count the innermost values; one that is still a container comes as JSON text in ``deeper``.
 
-    path, value = F.col("path"), F.col("value")
-    inside = F.transform(
-        as_entries(value), lambda entry: row(F.array_append(path, entry["key"]), entry["value"], True)
-    )
+    The first leaf of a container stands for the container too. ``first_from`` is the depth of
+    the outermost value that a leaf stands for.
+    """
+    path, value, position = F.col("path"), F.col("value"), F.col("position")
+    contents = as_entries(value)
     if enter_arrays:
-        any_element = F.array_append(path, F.lit(None).cast("string"))
-        elements = F.transform(as_array(value), lambda item: row(any_element, item, True))
-        inside = F.coalesce(inside, elements)
-    rows = F.concat(
-        F.array(row(path, value, False)), F.coalesce(F.when(F.col("closed"), inside), F.array())
+        no_keys = F.array().cast("array<string>").alias("key")
+        contents = F.coalesce(contents, F.arrays_zip(no_keys, as_array(value).alias("value")))
+    one_level_in = {
+        "path": F.when(position >= 0, F.array_append(path, F.col("entry.key"))).otherwise(path),
+        "value": F.coalesce("entry.value", value),
+        "first_from": F.when(position > 0, F.size(path) + 1).otherwise(F.col("first_from")),
+    }
+    values = values.withColumn("first_from", F.size(path))
+    for _ in range(_LEVELS_PER_PASS):
+        opened = values.select("*", F.posexplode_outer(contents).alias("position", "entry"))
+        values = opened.withColumns(one_level_in).drop("position", "entry")
+    deeper = F.when(F.size(contents) > 0, F.to_json(value)).alias("deeper")
+    groups = values.groupBy("path", "first_from", describe(value).alias("shape"), deeper)
+    return groups.agg(F.sum("n").alias("n"))
+
+
+def _count_with_containers(leaves: DataFrame) -> DataFrame:
+    depth = F.col("depth")
+    is_leaf = depth == F.size("path")
+    container = F.when(F.isnull(F.get("path", depth)), "array").otherwise("object")
+    return (
+        leaves.withColumn("depth", F.explode(F.sequence("first_from", F.size("path"))))
+        .where(~is_leaf | F.isnull("deeper"))
+        .groupBy(
+            F.slice("path", 1, depth).alias("path"),
+            F.when(is_leaf, F.col("shape")).otherwise(container).alias("shape"),
+        )
+        .agg(F.sum("n").alias("n"))
     )
-    return values.select(F.inline(rows), "n")
 
 
 def _escaped(key: Column) -> Column:

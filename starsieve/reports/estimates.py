@@ -1,6 +1,9 @@
-"""Estimates from mergeable sketches, whose size does not grow with the table."""
+"""Estimates from mergeable sketches, whose size does not grow with the table.
 
-from pyspark.sql import DataFrame
+Sketches are merged in two steps, so that no task receives one from every task of a large scan.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.measures import total
@@ -13,8 +16,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2**14 retained hashes: exact up to that many users, and a standard error of 0.8 percent beyond.
 _LOG_SKETCH_SIZE = 14
 
-# Ids are split into this many groups, so that no task has to merge every sketch.
-_SKETCH_GROUPS = 16
+# A quantile sketch of this size misplaces a rank by about 0.03 percent of the values.
+_QUANTILE_SKETCH_SIZE = 4000
+
+_MERGE_GROUPS = 64
 
 
 def approx_distinct_reviewers(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -26,7 +31,7 @@ def approx_distinct_reviewers(businesses: DataFrame, reviews: DataFrame) -> Data
     written = reviews.select("business_id", "user_id", F.year(F.to_date("date")).alias("year"))
     sketches = (
         lookup_join(written, current_businesses(businesses, "state"), "business_id")
-        .groupBy("state", "year")
+        .groupBy("state", "year", _merge_group())
         .agg(
             F.count("*").alias("n_reviews"),
             F.theta_sketch_agg(F.xxhash64("user_id"), _LOG_SKETCH_SIZE).alias("users"),
@@ -44,24 +49,22 @@ def approx_distinct_reviewers(businesses: DataFrame, reviews: DataFrame) -> Data
     )
 
 
-def approx_engagement_quantiles(reviews: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def approx_engagement_quantiles(reviews: DataFrame) -> DataFrame:
     """The median and upper quantiles of votes and text length, per star rating and ``metric``."""
-    metrics = {name: F.col(name) for name in VOTES}
-    metrics["text_length"] = F.length("text").cast("bigint")
-    summaries = [
-        F.struct(
-            F.count(value).alias("n"),
-            F.percentile_approx(value, list(QUANTILES.values()), int(1 / rank_error)).alias("at"),
-        ).alias(name)
-        for name, value in metrics.items()
-    ]
-    quantiles = [F.col("summary.at")[i].alias(name) for i, name in enumerate(QUANTILES)]
+    length = F.length("text").cast("bigint").alias("text_length")
+    at_ranks = F.kll_sketch_get_quantile_bigint(
+        F.kll_merge_agg_bigint("sketch"), F.lit(list(QUANTILES.values()))
+    )
     return (
-        reviews.groupBy("stars")
-        .agg(*summaries)
-        .unpivot("stars", list(metrics), "metric", "summary")
-        .where(F.col("summary.n") > 0)
-        .select("stars", "metric", "summary.n", *quantiles)
+        reviews.unpivot("stars", [*VOTES, length], "metric", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("stars", "metric", _merge_group())
+        .agg(
+            F.count("*").alias("n"),
+            F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("stars", "metric")
+        .agg(total("n").alias("n"), *(at_ranks[i].alias(name) for i, name in enumerate(QUANTILES)))
     )
 
 
@@ -71,14 +74,22 @@ def approx_most_reviewed(reviews: DataFrame, share: float = 0.005) -> DataFrame:
     Every id with that share is listed, and none with less than half of it. A frequent-items
     sketch of m counters errs by at most 3.5 / m of its input, here under a quarter of ``share``.
     """
-    counters = int(16 / share)
+    counters, most_listed = F.lit(int(16 / share)), F.lit(int(2 / share))
     ids = reviews.select(F.col("business_id").alias("business"), F.col("user_id").alias("user"))
-    frequent = F.call_function("approx_top_k", F.col("id"), F.lit(int(2 / share)), F.lit(counters))
-    threshold = reviews.select(F.count("*") * share * 0.75).scalar()
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, most_listed)
     return (
         ids.unpivot([], ["business", "user"], "kind", "id")
-        .groupBy("kind", F.pmod(F.hash("id"), _SKETCH_GROUPS))
-        .agg(frequent.alias("frequent"))
-        .select("kind", F.inline("frequent").alias("id", "approx_reviews"))
-        .where(F.col("approx_reviews") >= threshold)
+        .groupBy("kind", _merge_group())
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .groupBy("kind")
+        .agg(F.sum("n").alias("n"), frequent.alias("frequent"))
+        .select("kind", "n", F.inline("frequent").alias("id", "approx_reviews"))
+        .where(F.col("approx_reviews") >= F.col("n") * share * 0.75)
+        .drop("n")
     )
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group")

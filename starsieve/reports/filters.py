@@ -64,7 +64,8 @@ def filter_report(
     """
     kept_businesses, kept_reviews = selection.businesses(businesses), selection.reviews(reviews)
     if selection.narrows_businesses:
-        kept_reviews = lookup_join(kept_reviews, kept_businesses.select("business_id"), "business_id")
+        kept_ids = kept_businesses.select("business_id")
+        kept_reviews = lookup_join(kept_reviews, kept_ids, "business_id")
     return kept_businesses, kept_reviews.select(*reviews.columns)
 
 
@@ -83,33 +84,18 @@ def saved_filter_metrics(
     Selections are joined to businesses on the values that they name, and through the businesses
     to daily review counts, so the work does not repeat per selection.
     """
-    anchored = _anchored(selections)
-    matches = _matching_businesses(businesses, anchored)
+    matches = _matching_businesses(businesses, _anchored(selections))
     business_figures = matches.groupBy("filter_id").agg(
         F.count("*").alias("total_businesses"), F.avg("listed_stars").alias("avg_business_stars")
     )
-
-    dated = reviews.withColumn("day", period_start("date", "day"))
-    of_matches = (
-        dated.groupBy("business_id", "stars", "day")
-        .count()
-        .join(matches.where(F.col("facet") != "any"), "business_id")
-    )
-    of_all = dated.groupBy(F.lit("any").alias("facet"), "stars", "day").count().join(anchored, "facet")
-    n_reviews = F.sum("count")
+    n_reviews, stars = F.sum("count"), F.sum(F.col("stars").cast("double") * F.col("count"))
     review_figures = (
-        of_matches.select(*of_all.columns)
-        .unionByName(of_all)
-        .where(~_is_set("ratings") | F.array_contains("ratings", F.col("stars")))
+        _candidate_reviews(reviews, selections, matches)
         .where(F.isnull("start_date") | (F.col("day") >= F.col("start_date")))
         .where(F.isnull("end_date") | (F.col("day") < F.col("end_date")))
         .groupBy("filter_id")
-        .agg(
-            n_reviews.alias("total_reviews"),
-            (F.sum(F.col("stars").cast("double") * F.col("count")) / n_reviews).alias("avg_review_stars"),
-        )
+        .agg(n_reviews.alias("total_reviews"), (stars / n_reviews).alias("avg_review_stars"))
     )
-
     counts = ["total_businesses", "total_reviews"]
     return (
         selections.join(business_figures, "filter_id", "left")
@@ -119,6 +105,28 @@ def saved_filter_metrics(
     )
 
 
+def _candidate_reviews(reviews: DataFrame, selections: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each selection with the daily ``count`` of reviews that meet all but its dates."""
+    narrows_businesses = _is_set("cities") | _is_set("states") | _is_set("categories")
+    dated = reviews.withColumn("day", period_start("date", "day"))
+    of_matches = (
+        dated.groupBy("business_id", "stars", "day")
+        .count()
+        .join(matches.where(narrows_businesses), "business_id")
+        .where(~_is_set("ratings") | F.array_contains("ratings", F.col("stars")))
+    )
+
+    named = F.array_distinct("ratings").cast("array<string>")
+    wanted = F.explode(F.when(_is_set("ratings"), named).otherwise(F.lit(["any"])))
+    of_all = (
+        dated.groupBy("stars", "day")
+        .count()
+        .withColumn("rating", F.explode(F.array(F.col("stars").cast("string"), F.lit("any"))))
+        .join(selections.where(~narrows_businesses).withColumn("rating", wanted), "rating")
+    )
+    return of_matches.unionByName(of_all, allowMissingColumns=True)
+
+
 def _anchored(selections: DataFrame) -> DataFrame:
     """Each selection once per ``value`` of its narrowest business condition, its ``facet``."""
     facet, values = F.lit("any"), F.array(F.lit(""))

@@ -72,7 +72,7 @@ def opening_hours_profile(businesses: DataFrame) -> DataFrame:
 
 
 def _minutes_open(entry: Column) -> Column:
-    """The length of an entry such as ``18:0-2:0``, which may run past midnight; null if unreadable."""
+    """The length of an entry such as ``18:0-2:0``, past midnight too; null if unreadable."""
     numbers = F.split(entry, "[:-]").cast("array<int>")
     minutes = (numbers[2] - numbers[0]) * 60 + numbers[3] - numbers[1]
     return F.when(entry.rlike(rf"\A{_CLOCK}-{_CLOCK}\z"), F.pmod(minutes - 1, _DAY_MINUTES) + 1)

@@ -90,10 +90,11 @@ def business_rating_history(reviews: DataFrame, recent_days: int = 90) -> DataFr
     hours = reviews.where(hot.contain_row()).groupBy("business_id", lane, hour.alias("tick"))
     elsewhere = F.struct(*((in_business[name] - in_lane[name]).alias(name) for name in in_lane))
     markers = hours.agg(*sums).select("business_id", "lane", "tick", elsewhere.alias("elsewhere"))
-    moments = reviews.groupBy("business_id", "date").agg(*sums).select("*", lane, tick.alias("tick"))
+    moments = reviews.groupBy("business_id", "date").agg(*sums)
 
     running = (
-        moments.unionByName(markers, allowMissingColumns=True)
+        moments.select("*", lane, tick.alias("tick"))
+        .unionByName(markers, allowMissingColumns=True)
         .withColumns({**in_lane, "elsewhere": F.last("elsewhere", True).over(lane_order)})
         .where(F.isnotnull("n"))
     )

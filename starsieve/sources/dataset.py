@@ -50,9 +50,12 @@ TABLE_COLUMNS = {
         ratings array<bigint>, start_date date, end_date date""",
 }
 
-# Parquet bytes worth a task of their own when each row is costly, and the usual size of a split.
-_COSTLY_TASK_BYTES = 2**19
-_SPLIT_BYTES = 2**27
+# When each row is costly, this many Parquet bytes are worth a task of their own.
+_COSTLY_TASK_BYTES = 2**18
+# Up to this many bytes per core, a table may have too few row groups to keep all cores busy.
+_FEW_SPLITS_BYTES = 2**28
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class Dataset:
@@ -68,11 +71,10 @@ class Dataset:
     def spread_table(self, name: str) -> DataFrame:
         """A table, for work that is costly per row, such as parsing.
 
-        A table with fewer splits than the cluster has cores is dealt out first. A large one is
+        A small table has too few row groups for all cores, and is dealt out first. A large one is
         read as it lies, without a shuffle.
         """
-        tasks = self._tasks_for_small(name)
-        return self.table(name).repartition(tasks) if tasks > 1 else self.table(name)
+        return _dealt_out(self.table(name), self._tasks_needed(name))
 
     @property
     def businesses(self) -> DataFrame:
@@ -97,14 +99,19 @@ class Dataset:
 
     def review_topic(self) -> FolderTopic:
         """The archived review messages as a topic to read from, without copying them."""
-        return FolderTopic(self.spark, self._location("review_messages"))
+        name = "review_messages"
+        return _ArchivedTopic(self.spark, self._location(name), self._tasks_needed(name))
 
     @contextmanager
     def text_files(self, feed: str) -> Iterator[str]:
         """A feed's lines as text files, in a folder that is removed afterwards."""
+        # Readers skip a byte order mark at the start of a file, so there a line's own needs two.
+        line, opens_file = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0
+        marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+        text = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
         with shared_folder(self.spark).draft() as scratch:
             files = scratch / feed
-            self.lines(feed).select("line").write.text(files.path)
+            self.lines(feed).select(text).write.text(files.path)
             yield files.path
 
     @contextmanager
@@ -113,9 +120,14 @@ class Dataset:
 
         A file too large for one task comes as a folder of parts.
         """
-        lines = self.table(f"{feed}_lines").select(F.col("source_file").alias("file"), "line")
+        lines = (
+            self.table(f"{feed}_lines")
+            .select(F.col("source_file").alias("file"), "line")
+            .hint("rebalance", "file")
+            .sortWithinPartitions("file", F.col("line").startswith(_BYTE_ORDER_MARK))
+        )
         with shared_folder(self.spark).draft() as scratch:
-            lines.hint("rebalance", "file").write.partitionBy("file").text(scratch.path)
+            lines.write.partitionBy("file").text(scratch.path)
             files = {}
             for folder in scratch.children():
                 parts = folder.children()
@@ -135,9 +147,24 @@ class Dataset:
     def _location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
-    def _tasks_for_small(self, name: str) -> int:
+    def _tasks_needed(self, name: str) -> int:
+        """Into how many tasks to deal a table; 0 if its own splits will do."""
         size, cores = self._location(name).size(), self.spark.sparkContext.defaultParallelism
-        return min(cores, size // _COSTLY_TASK_BYTES) if size < cores * _SPLIT_BYTES else 0
+        tasks = min(cores, size // _COSTLY_TASK_BYTES)
+        return tasks if tasks > 1 and size < cores * _FEW_SPLITS_BYTES else 0
+
+
+class _ArchivedTopic(FolderTopic):
+    def __init__(self, spark: SparkSession, path: Location, tasks: int):
+        super().__init__(spark, path)
+        self._tasks = tasks
+
+    def read_stream(self) -> DataFrame:
+        return _dealt_out(super().read_stream(), self._tasks)
+
+
+def _dealt_out(rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.repartition(tasks) if tasks else rows
 
 
 def _visible_name(name: str) -> str:

@@ -7,6 +7,10 @@ from starsieve.functions.text import percent_decode
 from starsieve.schema import Schema, SchemaError
 from starsieve.sources.storage import Location
 
+# Options of every stream over a folder. A backlog is worked off in batches of 64 GiB, and
+# no file is skipped for its age, as by default one would be that is a week behind the newest.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 2**36, "maxFileAge": "36500d"}
+
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per line of the text files at a path or glob, blank and broken ones too.
@@ -17,16 +21,14 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
-def watch_json_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def watch_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``source_file`` and ``line`` from the text files that arrive in a folder.
 
     A large file may arrive as a folder of parts, and is then known by that folder's name. Files
     must appear whole, by a rename. Names that start with ``_`` or ``.`` are ignored.
     """
     landing = Location(spark, folder).make_folder()
-    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.options(lineSep="\n", **WATCH_OPTIONS)
     depth = landing.absolute_path().count("/")
     path = F.parse_url("_metadata.file_path", F.lit("PATH"))
     entry = percent_decode(F.split(path, "/")[depth + 1])

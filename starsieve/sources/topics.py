@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.text import strip
+from starsieve.sources.files import WATCH_OPTIONS
 from starsieve.sources.storage import Location, unique_name
 
 DELIVERY_COLUMNS = "message_id bigint, publish_time timestamp, payload binary"
@@ -48,8 +49,8 @@ class FolderTopic:
         """The deliveries from the start of the topic on, without end."""
         if not self.folder.exists():
             self.folder.make_folder()
-        reader = self.spark.readStream.schema(DELIVERY_COLUMNS).options(**self.options)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(DELIVERY_COLUMNS)
+        return reader.options(**WATCH_OPTIONS | self.options).parquet(self.folder.path)
 
 
 class KafkaTopic:

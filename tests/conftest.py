@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,11 +29,6 @@ def sample_data():
     return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_sample_data():
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_data(sample_data, tmp_path_factory):
     return write_awkward_dataset(sample_data, tmp_path_factory.mktemp("awkward"))

@@ -17,7 +17,9 @@ def rows_of(result: DataFrame) -> list[dict]:
 def assert_rows(result: DataFrame, expected: Iterable[dict | tuple]) -> None:
     """The same rows in any order, repeats included. Tuples list the result's columns in order."""
     names = result.columns
-    wanted = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in expected]
+    wanted = [
+        row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in expected
+    ]
     if wanted:
         assert list(wanted[0]) == names
     actual, wanted = sorted(rows_of(result), key=_sort_key), sorted(wanted, key=_sort_key)

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
+from starsieve.plans.sql import definition
 from tests.support import judge
 
 
@@ -40,7 +41,12 @@ class Data:
     def judged_messages(self, rules: judge.Rules = judge.STREAM) -> list:
         """Each delivery of the review topic with its verdict."""
         fields = self.fields("review")
-        return [(r, judge.verdict(r["payload"], fields, rules)) for r in self.rows("review_messages")]
+        return [
+            (r, judge.verdict(r["payload"], fields, rules)) for r in self.rows("review_messages")
+        ]
+
+    def current_businesses(self) -> list[dict]:
+        return self.sql(definition("dedupe_businesses"))
 
     def exported_businesses(self) -> dict[str, dict]:
         """The last valid line of each business in the pending export."""

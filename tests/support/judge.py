@@ -62,7 +62,9 @@ def verdict(raw: str | bytes, fields: list[dict], rules: Rules) -> Verdict:
 
 def verdict_on_object(doc: dict, fields: list[dict], rules: Rules) -> Verdict:
     try:
-        return Verdict({f["name"]: conform(doc.get(f["name"]), f, f["name"], rules) for f in fields})
+        return Verdict(
+            {f["name"]: conform(doc.get(f["name"]), f, f["name"], rules) for f in fields}
+        )
     except Rejected as rejection:
         return Verdict(None, *rejection.args)
 

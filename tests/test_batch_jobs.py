@@ -85,9 +85,13 @@ def test_later_exports_win_and_may_be_merged_again(spark, tmp_path, tables, samp
 def test_a_summary_takes_each_delivery_once(spark, tmp_path):
     summary = upkeep.MonthlySummary(spark, tmp_path)
     summary.start_with_history(build.reviews(spark, {"date": datetime(2020, 1, 9), "useful": None}))
-    delivery = build.lines(spark, review_line(date="2020-01-31", stars=1, useful=3), review_line(), "")
+    delivery = build.lines(
+        spark, review_line(date="2020-01-31", stars=1, useful=3), review_line(), ""
+    )
     assert summary.add_delivery("monday", delivery, REVIEW_SCHEMA)
-    assert not upkeep.MonthlySummary(spark, tmp_path).add_delivery("monday", delivery, REVIEW_SCHEMA)
+    assert not upkeep.MonthlySummary(spark, tmp_path).add_delivery(
+        "monday", delivery, REVIEW_SCHEMA
+    )
     expected = [("b", date(2020, 1, 1), 2, 2.5, 3.0), ("b", date(2025, 3, 1), 1, 4.0, 0.0)]
     assert_rows(summary.read(), expected)
 
@@ -123,8 +127,12 @@ def test_recovery_loads_a_message_once_and_keeps_the_hopeless(spark, tmp_path, t
     ingest_stream(
         spark, topic, REVIEW_SCHEMA, *tables, run, error_detail=True, keep=["message_id"]
     ).awaitTermination()
-    recovered, rest = AppendTable(spark, tmp_path / "found"), SnapshotTable(spark, tmp_path / "rest")
+    recovered, rest = AppendTable(spark, tmp_path / "found"), SnapshotTable(
+        spark, tmp_path / "rest"
+    )
     for _ in range(2):
         recover_rejects(tables[1], REVIEW_SCHEMA, recovered, rest)
     assert_rows(recovered.read().select("message_id", "useful"), [(2, None)])
-    assert_rows(rest.read().select("message_id", "field_path", "raw"), [(3, "cool", hopeless.encode())])
+    assert_rows(
+        rest.read().select("message_id", "field_path", "raw"), [(3, "cool", hopeless.encode())]
+    )

@@ -19,11 +19,16 @@ EARLIER = {"date": datetime(2023, 12, 31, 23, 59, 59)}
 
 
 def test_stars_follow_from_the_whole_text_alone(spark):
-    learning = [EARLIER | {"text": "great soup", "stars": 5}, EARLIER | {"text": "vile soup", "stars": 1}]
+    learning = [
+        EARLIER | {"text": "great soup", "stars": 5},
+        EARLIER | {"text": "vile soup", "stars": 1},
+    ]
     texts = ["great", "GREAT", None, "", "soup " * 20_000 + "vile"]
     scored = [{"review_id": str(i), "text": text, "stars": i + 1} for i, text in enumerate(texts)]
     result = predict_review_stars(build.reviews(spark, *learning * 30, *scored), CUTOFF)
-    lower, upper, null, empty, long = (r["predicted_stars"] for r in rows_of(result.sort("review_id")))
+    lower, upper, null, empty, long = (
+        r["predicted_stars"] for r in rows_of(result.sort("review_id"))
+    )
     assert lower == upper > 4
     assert null == empty == pytest.approx(3)
     assert long < 2
@@ -32,7 +37,9 @@ def test_stars_follow_from_the_whole_text_alone(spark):
 def test_votes_of_scored_reviews_do_not_reach_the_model(spark, sample_data):
     reviews = Dataset(spark, sample_data.path).reviews
     scored = F.year("date") >= CUTOFF.year
-    swapped = {v: F.when(scored, 1 - F.col(v)).otherwise(F.col(v)) for v in ("useful", "funny", "cool")}
+    swapped = {
+        v: F.when(scored, 1 - F.col(v)).otherwise(F.col(v)) for v in ("useful", "funny", "cool")
+    }
     before = predict_useful_reviews(reviews, CUTOFF).drop("is_useful")
     after = predict_useful_reviews(reviews.withColumns(swapped), CUTOFF).drop("is_useful")
     assert_rows(after, rows_of(before))
@@ -48,7 +55,9 @@ def test_a_suggestion_ignores_the_own_categories_of_a_business(spark):
     trades = {"Bakery": "crust and loaf", "Garage": "brakes and tyres"}
     listed = [(f"{trade}{i}", [trade], text) for trade, text in trades.items() for i in range(12)]
     listed += [("mislabelled", ["Garage"], "unheard-of unique loaf"), ("blank", None, "tyres")]
-    businesses = build.table(spark, "businesses", [{"business_id": b, "categories": c} for b, c, _ in listed])
+    businesses = build.table(
+        spark, "businesses", [{"business_id": b, "categories": c} for b, c, _ in listed]
+    )
     reviews = build.reviews(spark, *({"business_id": b, "text": text} for b, _, text in listed))
     expected = [(b, True, categories[0]) for b, categories, _ in listed[:-2]]
     expected += [("mislabelled", True, "Bakery"), ("blank", False, "Garage")]
@@ -68,7 +77,8 @@ def test_recommendations_are_the_exact_best_of_all_businesses(spark, sample_data
     prior = recommendations.PRIOR_VISITS
     for user, circle in circles.items():
         scores = {
-            business: (in_circle[circle, business] + prior * n / len(visits)) / (circle_size[circle] + prior)
+            business: (in_circle[circle, business] + prior * n / len(visits))
+            / (circle_size[circle] + prior)
             for business, n in audience.items()
             if (user, business) not in visits
         }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsieve.operators.versions import current_businesses, current_reviews
 from starsieve.plans import audits
 from starsieve.plans.catalog import all_plans
-from starsieve.plans.sql import definitions
+from starsieve.plans.sql import defined_plans
 from starsieve.quality.drafting import draft_schema
 from starsieve.quality.feeds import sample_rejects
 from starsieve.reports import estimates, panels
@@ -52,7 +52,7 @@ def test_deduplication_ignores_order_and_is_stable(spark, awkward_data):
         assert_rows(reduce(reduce(rows.orderBy(F.rand(1)).repartition(5))), rows_of(reduce(rows)))
 
 
-@pytest.mark.parametrize("name", definitions())
+@pytest.mark.parametrize("name", defined_plans())
 def test_no_report_needs_a_cross_join_or_python(spark, awkward_data, name):
     plan = physical_plan(all_plans()[name](spark, awkward_data.path))
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python"))
@@ -71,8 +71,9 @@ def test_reports_read_only_what_they_need(spark, sample_data):
 
 def test_estimates_hold_beyond_the_size_of_their_sketches(spark):
     n = F.col("id")
+    business = F.when(n % 3 == 0, "b").when(n % 190 == 1, "warm").otherwise(n.cast("string"))
     reviews = spark.range(300_000).select(
-        F.when(n % 3 == 0, "b").when(n % 190 == 1, "warm").otherwise(n.cast("string")).alias("business_id"),
+        business.alias("business_id"),
         F.when(n % 199 == 0, "busy").otherwise(n.cast("string")).alias("user_id"),
         F.lit("2020-01-01").cast("timestamp_ntz").alias("date"),
     )
@@ -92,7 +93,9 @@ def test_a_draw_of_rejects_is_repeatable_and_even(spark):
     lines = build.lines(spark, *["{"] * 400)
 
     def drawn(lines, seed):
-        return {row["line_id"] for row in rows_of(sample_rejects(lines, build.REVIEW_SCHEMA, 200, seed))}
+        return {
+            row["line_id"] for row in rows_of(sample_rejects(lines, build.REVIEW_SCHEMA, 200, seed))
+        }
 
     assert drawn(lines, 7) == drawn(lines.repartition(3), 7) != drawn(lines, 8)
     quarters = Counter(line_id // 100 for line_id in drawn(lines, 7))
@@ -131,7 +134,9 @@ def test_the_draft_of_a_real_feed_has_its_shape_and_loads_it(spark, sample_data)
 
 
 def test_the_evidence_for_a_draft_counts_the_values_of_each_key(spark, sample_data):
-    evidence = {r["path"]: r for r in rows_of(audits.draft_schema_evidence(spark, sample_data.path))}
+    evidence = {
+        r["path"]: r for r in rows_of(audits.draft_schema_evidence(spark, sample_data.path))
+    }
     docs = [doc for _, doc in sample_data.objects("checkin")]
     for key, n in Counter(key for doc in docs for key in doc if doc[key] is not None).items():
         assert evidence[key]["n_values"] == n

@@ -15,7 +15,9 @@ from tests.support.compare import assert_rows, clusters, rows_of
 @pytest.fixture(scope="module")
 def facts(spark):
     """Ninety thousand rows: a third under one key, a few without a key."""
-    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") > 9, (F.col("id") % 500).cast("string"))
+    key = F.when(F.col("id") % 3 == 0, "hot").when(
+        F.col("id") > 9, (F.col("id") % 500).cast("string")
+    )
     return spark.range(90_000, numPartitions=16).withColumn("key", key)
 
 
@@ -47,7 +49,9 @@ def test_ranks_equal_a_window(facts):
     scored = facts.dropna().withColumn("score", (F.col("id") % 7) / 2)
     rank = F.row_number().over(Window.partitionBy("key").orderBy(*best_first("score", "id")))
     expected = scored.select("id", rank.cast("bigint").alias("rank"))
-    assert_rows(rank_in_groups(scored, "key", "score", "id").select("id", "rank"), rows_of(expected))
+    assert_rows(
+        rank_in_groups(scored, "key", "score", "id").select("id", "rank"), rows_of(expected)
+    )
 
 
 def test_a_long_chain_is_one_component(spark):

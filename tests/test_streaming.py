@@ -1,5 +1,6 @@
 """Streaming jobs under stops, crashes and awkward arrival orders. All messages are made up."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -68,6 +69,15 @@ def test_a_crash_at_any_point_neither_loses_nor_doubles_rows(
         assert sizes(tables) == [3, 1]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, tables, run):
+    topic = FolderTopic(spark, tmp_path / "topic", maxBytesPerTrigger=1)
+    for message_id in range(3):
+        deliver(topic, (message_id, 0, review_line()))
+    query = ingest_stream(spark, topic, REVIEW_SCHEMA, *tables, run)
+    query.awaitTermination()
+    assert (query.lastProgress["batchId"], sizes(tables)) == (2, [3, 0])
+
+
 def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp_path, topic, tables):
     deliver(topic, (1, 0, review_line()))
     for name in ("one", "two"):
@@ -78,7 +88,7 @@ def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp_path, topic
 
 def test_each_half_of_a_replay_runs_only_if_it_is_named(spark, tmp_path, topic, tables, run):
     file = tmp_path / "feed.json"
-    file.write_bytes(f"　{review_line()}\x1f\r\n\n".encode() + b' {"\xff":1}\n')
+    file.write_bytes(f"\u3000{review_line()}\x1f\r\n\n".encode() + b' {"\xff":1}\n')
     launch = (spark, REVIEW_SCHEMA, *tables, run)
     assert replay_and_ingest(*launch, input_path=str(file), publish_topic=topic) is None
     assert not tables[0].exists()
@@ -89,11 +99,13 @@ def test_each_half_of_a_replay_runs_only_if_it_is_named(spark, tmp_path, topic,
     assert sizes(tables) == [1, 2]
 
 
-def test_a_landed_file_or_folder_is_loaded_once(spark, tmp_path, tables, run):
+def test_a_landed_file_or_folder_is_loaded_once_however_old(spark, tmp_path, tables, run):
     landing = tmp_path / "landing zone"
     for name in ("a+b c%.json", "big.json/part-0", "_uploading.json"):
         (landing / name).parent.mkdir(parents=True, exist_ok=True)
         (landing / name).write_text(review_line() + "\n")
+        if name.startswith("big"):
+            os.utime(landing / name, (1e9, 1e9))
         ingest_arriving_files(spark, str(landing), REVIEW_SCHEMA, *tables, run).awaitTermination()
     assert_rows(tables[0].read().select("source_file"), [("a+b c%.json",), ("big.json",)])
 
@@ -106,7 +118,9 @@ def test_duplicates_are_recognised_after_a_crash(spark, topic, tables, run, monk
     deliver(topic, (1, 0, review_line()), (2, 0, "{"), (2, 0, "{"))
     fail_once(monkeypatch, tables[1], "append", after_call=True)
     crashes(start())
-    deliver(topic, (3, 0, f'{{"body": {review_line(stars="4")}}}'), (4, 0, review_line(text="Fine")))
+    deliver(
+        topic, (3, 0, f'{{"body": {review_line(stars="4")}}}'), (4, 0, review_line(text="Fine"))
+    )
     start().awaitTermination()
     assert_rows(tables[0].read().select("text"), [("fine",), ("Fine",)])
     assert sizes(tables) == [2, 2]

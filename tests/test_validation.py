@@ -49,7 +49,10 @@ CASES = {
         ('" true"', BAD, False),
         ("null", None, False),
     ],
-    Field("x", "BOOLEAN", "REQUIRED"): [("false", False, SAME), ("null", "MISSING_REQUIRED at x", SAME)],
+    Field("x", "BOOLEAN", "REQUIRED"): [
+        ("false", False, SAME),
+        ("null", "MISSING_REQUIRED at x", SAME),
+    ],
     Field("x", "STRING", "REQUIRED"): [('""', "", SAME), ("null", "MISSING_REQUIRED at x", SAME)],
     Field("x", "STRING"): [
         ("12", "12", SAME),
@@ -58,7 +61,11 @@ CASES = {
         ('{"b": 1, "a": [true]}', '{"a":[true],"b":1}', SAME),
         ("null", None, "None"),
     ],
-    Field("x", "TIME"): [('" noon "', " noon ", SAME), ("true", "true", "True"), ("null", None, "None")],
+    Field("x", "TIME"): [
+        ('" noon "', " noon ", SAME),
+        ("true", "true", "True"),
+        ("null", None, "None"),
+    ],
     Field("x", "TIMESTAMP"): [
         ("1700000000.5", datetime(2023, 11, 14, 22, 13, 20, 500_000, UTC), SAME),
         ("-0.0000014", datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), SAME),
@@ -140,7 +147,7 @@ def test_a_record_is_exactly_one_strict_object(spark):
         '{"id":"a"},{"id":"b"}': "MALFORMED_JSON",
         '{"id":"a"},0] x': "MALFORMED_JSON",
         '{"id":"a","n":NaN}': "MALFORMED_JSON",
-        '﻿{"id":"a"}': "MALFORMED_JSON",
+        '\ufeff{"id":"a"}': "MALFORMED_JSON",
         "[1]": "NOT_AN_OBJECT",
         "null": "NOT_AN_OBJECT",
         '{"ID":"a"}': "MISSING_REQUIRED at id",
@@ -183,7 +190,9 @@ def test_a_field_may_not_take_the_name_of_a_kept_column(spark):
 
 def test_an_error_row_quotes_fifty_characters_of_the_first_bad_field(spark):
     line = json.dumps({"cool": "?"} | json.loads(build.review_line(stars="★" * 80, cool="?")))
-    _, rejected = route_valid_errors(validate(build.lines(spark, line), "line", build.REVIEW_SCHEMA))
+    _, rejected = route_valid_errors(
+        validate(build.lines(spark, line), "line", build.REVIEW_SCHEMA)
+    )
     before = datetime.now(UTC)
     [error] = rows_of(build_error_rows(rejected))
     assert list(error) == ["id", "error_message", "timestamp"]
@@ -193,7 +202,9 @@ def test_an_error_row_quotes_fifty_characters_of_the_first_bad_field(spark):
 
 def test_a_record_is_parsed_once_in_the_jvm_without_a_shuffle(spark, sample_data):
     lines = spark.read.parquet(f"{sample_data.path}/checkin_lines.parquet")
-    valid, _ = route_valid_errors(validate(lines, "line", Schema.parse(sample_data.fields("checkin"))))
+    valid, _ = route_valid_errors(
+        validate(lines, "line", Schema.parse(sample_data.fields("checkin")))
+    )
     plan = physical_plan(valid.where((F.col("group_size") > 1) & F.isnotnull("venue.code")))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan and "Python" not in plan
@@ -206,7 +217,9 @@ TEXTS = st.text(" \t+-.e0123456789", max_size=6) | st.from_regex(
 )
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**20), 10**20) | TEXTS,
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["sku", "qty"]), inner),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.sampled_from(["sku", "qty"]), inner
+    ),
     max_leaves=4,
 )
 
