@@ -1,14 +1,13 @@
 """The refresh of the tables behind the dashboard."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.measures import partial_means, pooled_mean, total
 from starsieve.functions.times import period_start
+from starsieve.operators.concurrency import for_each
 from starsieve.operators.stacking import stack
 from starsieve.operators.versions import current_businesses
 from starsieve.reports import panels
@@ -37,13 +36,7 @@ class Dashboard:
             "city_map": cities,
             **_charts(businesses, reviews),
         }
-
-        @inheritable_thread_target(self.spark)
-        def store(panel: str) -> None:
-            self.table(panel).replace(results[panel])
-
-        with ThreadPoolExecutor(len(results)) as pool:
-            list(pool.map(store, results))
+        for_each(self.spark, results, lambda panel: self.table(panel).replace(results[panel]))
 
     def read_charts(self) -> DataFrame:
         """The stored rows of all chart panels, told apart by ``panel``."""

@@ -9,7 +9,7 @@ without scoring all users against all businesses and without pairing a user's re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.operators.ranking import best_first, rank_in_groups
+from starsieve.operators.ranking import best_first, rank_in_groups, with_each_rank
 from starsieve.operators.skew import HotKeys, lookup_join, with_group_value
 from starsieve.sources.storage import materialize
 
@@ -83,10 +83,9 @@ def best_unreviewed(graph: VisitGraph, users: DataFrame, length: int) -> DataFra
     lists = materialize(in_circles.unionByName(overall), "lists")
     ranked = rank_in_groups(lists, "list", "weight", _BUSINESS).select(slot, _BUSINESS, "weight")
 
-    wanted = (
-        users.withColumn("list", F.explode(F.array(own_list, overall_list)))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("n_visits") + length)))
-        .select(_USER, "circle_visits", slot)
+    readers = users.withColumn("list", F.explode(F.array(own_list, overall_list)))
+    wanted = with_each_rank(readers, F.col("n_visits") + length).select(
+        _USER, "circle_visits", slot
     )
     score = F.col("weight") / (F.col("circle_visits") + PRIOR_VISITS)
     per_user = Window.partitionBy(_USER).orderBy(*best_first("score", _BUSINESS))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Rows with equal scores are split by the top bits of their tie-breaking hash, into 2**8 blocks.
 _TIE_BITS = 8
 
+_RANKS_PER_PIECE = 10_000
+
 
 def best_first(score: str, item: str) -> list[Column]:
     """The order of :func:`rank_in_groups`: by falling score, ties by a hash of the item."""
@@ -27,3 +29,12 @@ def rank_in_groups(rows: DataFrame, group: str, score: str, item: str) -> DataFr
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy(*best_first(score, item)))
     ranked = blocked.join(offsets, block).withColumn("rank", F.col("_ahead") + in_block)
     return ranked.drop("_ties", "_ahead")
+
+
+def with_each_rank(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row with every ``rank`` from 1 to ``last``; many tasks share a long run."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_PIECE)))
+    pieces = rows.withColumn("rank", first).repartition(partitions)
+    piece_end = F.least(F.col("rank") + _RANKS_PER_PIECE - 1, last)
+    return pieces.withColumn("rank", F.explode(F.sequence("rank", piece_end)))

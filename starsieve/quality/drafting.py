@@ -6,6 +6,9 @@ line to the error table, so the draft takes the type that nearly all values have
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -69,7 +72,7 @@ def field_evidence(lines: DataFrame, min_fit: float = 0.75) -> DataFrame:
 
 
 def draft_schema(lines: DataFrame, min_share: float = 0.02, required_share: float = 1.0) -> Schema:
-    """The schema that a feed's lines suggest, most frequent fields first.
+    """The schema that a feed's lines suggest, with the fields in the order they are written in.
 
     A key is declared if ``min_share`` of the objects around it give it a value, which leaves out
     typos and stray wrappers, and is REQUIRED if ``required_share`` of them do.
@@ -83,7 +86,20 @@ def draft_schema(lines: DataFrame, min_share: float = 0.02, required_share: floa
     fields = _Draft(found, min_share, required_share).members(()) if found else ()
     if not fields:
         raise SchemaError("the feed has no JSON object with a value in it")
-    return Schema(fields)
+    return Schema(_in_order(fields, _key_positions(lines, Schema(fields))))
+
+
+def _key_positions(lines: DataFrame, schema: Schema) -> dict[str, float]:
+    """How far into its line each key stands on average; parsed objects forget their order."""
+    names = sorted({path[-1] for path in schema.paths()})
+    position = F.position(F.concat(F.lit('"'), "name", F.lit('"')), "line")
+    keys = lines.withColumn("name", F.explode(F.lit(names))).select("name", position.alias("at"))
+    return dict(keys.where(F.col("at") > 0).groupBy("name").avg("at").collect())
+
+
+def _in_order(fields: tuple[Field, ...], positions: dict[str, float]) -> tuple[Field, ...]:
+    ordered = sorted(fields, key=lambda field: positions.get(field.name, math.inf))
+    return tuple(replace(field, fields=_in_order(field.fields, positions)) for field in ordered)
 
 
 class _Draft:

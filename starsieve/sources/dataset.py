@@ -51,7 +51,7 @@ TABLE_COLUMNS = {
 }
 
 # When each row is costly, this many Parquet bytes are worth a task of their own.
-_COSTLY_TASK_BYTES = 2**18
+_COSTLY_TASK_BYTES = 2**17
 # Up to this many bytes per core, a table may have too few row groups to keep all cores busy.
 _FEW_SPLITS_BYTES = 2**28
 

@@ -59,10 +59,10 @@ class AppendTable:
         self.create(rows.schema)
         with self.folder.draft() as draft:
             rows.write.parquet(draft.path)
-            draft.move_to(self._load_folder(load_id or unique_name()))
+            draft.move_to(self.folder / _load_name(load_id or unique_name()))
 
     def has_load(self, load_id: str) -> bool:
-        return self._load_folder(load_id).exists()
+        return (self.folder / _load_name(load_id)).exists()
 
     def read(self) -> DataFrame:
         """The rows that are stored now; later loads do not show up in them.
@@ -72,9 +72,6 @@ class AppendTable:
         loads = [load.path for load in self.folder.children()]
         return self.spark.read.schema(_read_columns(self.folder)).parquet(*loads)
 
-    def _load_folder(self, load_id: str) -> Location:
-        return self.folder / f"load_id={quote(load_id, safe='')}"
-
 
 class CatalogTable:
     """An append-only table of the session's catalog, in any format that the catalog offers.
@@ -111,10 +108,18 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
         self.folder = Location(spark, path)
+        self._last_seen = 0
 
     def version(self) -> int:
-        """How often the table has been written; 0 if it is absent."""
-        return max(map(_version_number, _version_folders(self.folder)), default=0)
+        """How often the table has been written; 0 if it is absent.
+
+        A stream writes a version per batch, so they are listed only once and then followed.
+        """
+        if not _version_folder(self.folder, self._last_seen).exists():
+            self._last_seen = max(map(_version_number, _version_folders(self.folder)), default=0)
+        while _version_folder(self.folder, self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -196,14 +201,22 @@ class KeyedTable(ABC):
             self.rewrite()
 
     def has_merge(self, merge_id: str) -> bool:
-        logs = reversed(_version_folders(self.folder / "merges"))
-        return any(AppendTable(self.spark, log).has_load(merge_id) for log in logs)
+        receipt = self.folder / "folded" / _load_name(merge_id)
+        return self._pending().has_load(merge_id) or receipt.exists()
 
     def rewrite(self) -> None:
         """Fold the pending merges into the stored rows, after which reading is a plain scan."""
-        if self._pending().exists():
+        pending = self._pending()
+        if pending.exists():
+            for merge in pending.folder.children():
+                (self.folder / "folded" / merge.name).make_folder()
             self._stored.replace(self._current_rows())
 
+    def superseded(self) -> list[Location]:
+        """The folders that new readers no longer need, for a retention job to expire."""
+        version, merges = self._stored.version(), _version_folders(self.folder / "merges")
+        return self._stored.superseded() + [m for m in merges if _version_number(m) < version]
+
     def read(self) -> DataFrame:
         return self._current_rows()
 
@@ -257,6 +270,10 @@ def _require_columns(table: object, stored: StructType, wanted: StructType) -> N
         raise TableError(f"{table} holds {stored.simpleString()}, not {wanted.simpleString()}")
 
 
+def _load_name(load_id: str) -> str:
+    return f"load_id={quote(load_id, safe='')}"
+
+
 def _version_folder(parent: Location, version: int) -> Location:
     return parent / f"version={version:08d}"
 

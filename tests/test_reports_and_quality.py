@@ -124,7 +124,7 @@ def test_a_feed_without_objects_has_no_draft(spark):
 def test_the_draft_of_a_real_feed_has_its_shape_and_loads_it(spark, sample_data):
     [result] = rows_of(audits.draft_schema_document(spark, sample_data.path))
     draft, declared = Schema.parse(result["document"]), Schema.parse(sample_data.fields("checkin"))
-    assert set(draft.paths()) == set(declared.paths())
+    assert list(draft.paths()) == list(declared.paths())
     for field in declared.fields:
         assert field.is_record or draft.field(field.name).column_type() == field.column_type()
     fields, lines = json.loads(result["document"])["fields"], sample_data.rows("checkin_lines")

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starsieve.operators.components import connected_components
-from starsieve.operators.ranking import best_first, rank_in_groups
+from starsieve.operators.ranking import best_first, rank_in_groups, with_each_rank
 from starsieve.operators.skew import SALT, HotKeys, lookup_join, with_group_value
 from tests.support.compare import assert_rows, clusters, rows_of
 
@@ -54,6 +54,12 @@ def test_ranks_equal_a_window(facts):
     )
 
 
+def test_a_long_run_of_ranks_is_made_by_several_tasks(spark):
+    ranks = with_each_rank(spark.createDataFrame([(1,), (80_001,)], "n int"), F.col("n"))
+    assert_rows(ranks, [(n, rank) for n in (1, 80_001) for rank in range(1, n + 1)])
+    assert ranks.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(300).select("id", (F.col("id") + 1).alias("next"))
     assert_rows(connected_components(chain), [(node, 0) for node in range(1, 301)])
