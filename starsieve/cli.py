@@ -10,15 +10,31 @@ from pyspark.sql import SparkSession
 
 from starsieve.jobs.dashboard import Dashboard
 from starsieve.jobs.launches import Launch, LaunchError, run_configured_loads
+from starsieve.jobs.upkeep import compact_reviews_by_month
+from starsieve.operators.versions import current_reviews
 from starsieve.plans.catalog import all_plans
 from starsieve.quality.drafting import draft_schema
 from starsieve.rules import RULE_SETS
 from starsieve.schema import SchemaError
-from starsieve.sources.files import scan_json_lines
-from starsieve.sources.tables import TableError, open_table
+from starsieve.sources.files import read_schema, scan_json_lines
+from starsieve.sources.tables import SnapshotTable, TableError, open_table
+from starsieve.sources.topics import open_topic
+from starsieve.streaming import monitors
+from starsieve.streaming.runner import StreamRun
+from starsieve.streaming.sessions import ReviewerSessions
 
 _TABLE = "a path, or catalog:<name>"
 _TOPIC = "a folder, or kafka://<host:port>/<name>"
+_CHECKPOINT = "the shared folder that keeps the stream's progress"
+_INTERVAL = "keep the stream running, with a batch every '10 seconds' or the like"
+
+_LIVE_RESULTS = {
+    "business-totals": monitors.BusinessTotals,
+    "daily-trend": monitors.DailyTrend,
+    "load-health": monitors.LoadHealth,
+    "rating-bursts": monitors.RatingBursts,
+    "sessions": ReviewerSessions,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,6 +66,24 @@ def _run_config(arguments: argparse.Namespace) -> None:
         raise LaunchError(f"refused {', '.join(refused)}")
 
 
+def _live(arguments: argparse.Namespace) -> None:
+    """Keep a live result over the review topic current."""
+    spark = _session()
+    schema, rules = read_schema(spark, arguments.schema_path), RULE_SETS[arguments.rules]
+    deliveries = monitors.checked_deliveries(open_topic(spark, arguments.topic), schema, rules)
+    result = _LIVE_RESULTS[arguments.result](spark, arguments.output)
+    run = StreamRun(arguments.checkpoint, arguments.interval)
+    result.follow(deliveries, run).awaitTermination()
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite the loaded reviews as a table with one folder per month."""
+    spark = _session()
+    reviews = open_table(spark, arguments.reviews).read()
+    kept = current_reviews(reviews) if arguments.latest_only else reviews
+    compact_reviews_by_month(kept, SnapshotTable(spark, arguments.output))
+
+
 def _dashboard(arguments: argparse.Namespace) -> None:
     """Refresh the dashboard's tables from the loaded businesses and reviews."""
     spark = _session()
@@ -97,14 +131,29 @@ def _parser() -> argparse.ArgumentParser:
     option("--input-path", help="the JSON-lines files to load or to publish")
     option("--publish-topic", help=f"publish the files here instead of loading them: {_TOPIC}")
     option("--read-topic", help=f"load this topic: {_TOPIC}")
-    option("--checkpoint", help="the shared folder that keeps the progress on --read-topic")
-    option("--interval", help="keep reading the topic at this interval, such as '10 seconds'")
+    option("--watch-folder", help="load each file that arrives in this folder, once")
+    option("--checkpoint", help=_CHECKPOINT)
+    option("--interval", help=_INTERVAL)
     option("--rules", choices=RULE_SETS, help="default: batch for files, stream for topics")
     option("--error-detail", action="store_true", help="also store each reject's cause and input")
     option("--load-id", help="a name that makes a load of files safe to repeat")
 
     command("run-config", _run_config)("config_path", help="the JSON configuration")
 
+    option = command("live", _live)
+    option("result", choices=_LIVE_RESULTS)
+    option("--topic", required=True, help=_TOPIC)
+    option("--schema-path", required=True, help="the review schema document")
+    option("--output", required=True, help="the folder of the result table")
+    option("--checkpoint", required=True, help=_CHECKPOINT)
+    option("--interval", help=_INTERVAL)
+    option("--rules", choices=RULE_SETS, default="stream")
+
+    option = command("compact", _compact)
+    option("--reviews", required=True, help=_TABLE)
+    option("--output", required=True, help="the folder of the new table")
+    option("--latest-only", action="store_true", help="keep one version of each review")
+
     option = command("dashboard", _dashboard)
     option("--businesses", required=True, help=_TABLE)
     option("--reviews", required=True, help=_TABLE)

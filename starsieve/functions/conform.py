@@ -66,26 +66,30 @@ def _member_outcomes(
 
 
 def _field(field: Field, value: Column, path: Column, rules: Rules) -> Column:
-    """The outcome of a field, whose mode decides what a missing value means."""
+    """The outcome of a field of any type and mode."""
+    if_null = _failure_if_null(field, value, path, rules)
     if field.repeated:
-        convert, if_null = _array, failure(EXPECTED_ARRAY, path)
+        return _array(field, value, path, rules, if_null)
+    if field.is_record:
+        return _record(field, value, path, rules, if_null)
+    converted = _converted(field.type, value, rules.keeping_nulls() if field.required else rules)
+    return let(converted, lambda typed: _outcome(typed, F.when(F.isnull(typed), if_null)))
+
+
+def _failure_if_null(field: Field, value: Column, path: Column, rules: Rules) -> Column:
+    """What is wrong, if anything, when a field converts to null."""
+    if field.repeated:
+        unfit = failure(EXPECTED_ARRAY, path)
     elif field.is_record:
-        convert, if_null = _record, failure(EXPECTED_RECORD, path)
+        unfit = failure(EXPECTED_RECORD, path)
     else:
         quoted = F.substring(F.coalesce(as_text(value), F.lit("null")), 1, QUOTED_CHARACTERS)
-        convert, if_null = _scalar, failure(BAD_VALUE, path, F.lit(f" ({field.type}): "), quoted)
+        unfit = failure(BAD_VALUE, path, F.lit(f" ({field.type}): "), quoted)
 
     if field.required:
-        if_null = F.when(is_missing(value), failure(MISSING_REQUIRED, path)).otherwise(if_null)
-        rules = rules.keeping_nulls()
-    elif rules.keep_nulls or (field.type in ("DATE", "RECORD") and not field.repeated):
-        if_null = F.when(~is_missing(value), if_null)
-    return convert(field, value, path, rules, if_null)
-
-
-def _scalar(field: Field, value: Column, path: Column, rules: Rules, if_null: Column) -> Column:
-    converted = _converted(field.type, value, rules)
-    return let(converted, lambda typed: _outcome(typed, F.when(F.isnull(typed), if_null)))
+        return F.when(is_missing(value), failure(MISSING_REQUIRED, path)).otherwise(unfit)
+    may_be_null = rules.keep_nulls or (field.type in ("DATE", "RECORD") and not field.repeated)
+    return F.when(~is_missing(value), unfit) if may_be_null else unfit
 
 
 def _record(field: Field, value: Column, path: Column, rules: Rules, if_null: Column) -> Column:

@@ -24,7 +24,7 @@ from starsieve.schema import SchemaError
 from starsieve.sources.files import read_schema
 from starsieve.sources.storage import Location
 from starsieve.sources.tables import open_table
-from starsieve.streaming.load import replay_and_ingest
+from starsieve.streaming.load import ingest_arriving_files, replay_and_ingest
 from starsieve.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class LaunchError(ValueError):
 
 @dataclass(frozen=True)
 class Launch:
-    """One load. It is a batch load unless it names a topic.
+    """One load. It is a batch load unless it names a topic or a folder to watch.
 
     Attributes:
         schema_path: The schema document, which is read at launch.
@@ -44,8 +44,10 @@ class Launch:
         error_table: The error table, likewise.
         input_path: The JSON-lines files to load, or to publish.
         publish_topic: The topic to publish ``input_path`` to.
-        read_topic: The topic to load; it needs a ``checkpoint`` folder.
-        interval: Keep loading ``read_topic`` at this interval instead of ending when it is read.
+        read_topic: The topic to load as a stream.
+        watch_folder: The folder whose arriving files to load as a stream, instead of other input.
+        checkpoint: The shared folder that keeps a stream's progress.
+        interval: Keep a stream running at this interval, instead of ending when it has caught up.
         rules: A name in ``RULE_SETS``; by default ``batch`` for files and ``stream`` for topics.
         error_detail: Store the code, field and raw input of each reject too.
         load_id: A name that makes a batch load safe to repeat.
@@ -57,6 +59,7 @@ class Launch:
     input_path: str | None = None
     publish_topic: str | None = None
     read_topic: str | None = None
+    watch_folder: str | None = None
     checkpoint: str | None = None
     interval: str | None = None
     rules: str | None = None
@@ -64,10 +67,12 @@ class Launch:
     load_id: str | None = None
 
     def __post_init__(self) -> None:
-        if not self.input_path and not self.read_topic:
-            raise LaunchError("a launch needs an input_path or a read_topic")
-        if self.read_topic and not self.checkpoint:
-            raise LaunchError("a launch that reads a topic needs a checkpoint")
+        if bool(self.input_path or self.read_topic) == bool(self.watch_folder):
+            raise LaunchError(
+                "a launch needs an input_path or a read_topic, or else a watch_folder"
+            )
+        if (self.read_topic or self.watch_folder) and not self.checkpoint:
+            raise LaunchError("a launch that reads a stream needs a checkpoint")
         if self.rules is not None and self.rules not in RULE_SETS:
             raise LaunchError(f"rules must be one of {', '.join(RULE_SETS)}")
 
@@ -78,22 +83,25 @@ class Launch:
             query.awaitTermination()
 
     def start(self, spark: SparkSession) -> StreamingQuery | None:
-        """Load or publish the files, and return the running load of the topic, if there is one."""
+        """Load or publish the files, and return the running stream, if the launch has one."""
         schema = read_schema(spark, self.schema_path)
-        streamed = bool(self.publish_topic or self.read_topic)
+        run = StreamRun(self.checkpoint, self.interval)
+        by_topic = bool(self.publish_topic or self.read_topic)
         shared = {
             "schema_document": schema,
             "table": self.table,
             "error_table": self.error_table,
-            "rules": RULE_SETS[self.rules or ("stream" if streamed else "batch")],
+            "rules": RULE_SETS[self.rules or ("stream" if by_topic else "batch")],
             "error_detail": self.error_detail,
         }
-        if not streamed:
+        if self.watch_folder:
+            return ingest_arriving_files(spark, self.watch_folder, run=run, **shared)
+        if not by_topic:
             ingest_batch(spark, self.input_path, load_id=self.load_id, **shared)
             return None
         return replay_and_ingest(
             spark,
-            run=StreamRun(self.checkpoint, self.interval),
+            run=run,
             input_path=self.input_path,
             publish_topic=self.publish_topic,
             read_topic=self.read_topic,

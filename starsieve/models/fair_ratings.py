@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.operators.caching import cached
-from starsieve.operators.skew import HotKeys
+from starsieve.operators.skew import HotKeys, lookup_join
 from starsieve.sources.storage import materialize
 
 # The effects are written out this often, which keeps plans short and recovery cheap.
@@ -16,20 +16,40 @@ def bias_adjusted_ratings(reviews: DataFrame, sweeps: int = 10, damping: float =
 
     A rating from 1 to 5 is modelled as the overall mean plus a business effect plus a user
     effect. Each sweep fits first the one and then the other, pulling both toward zero as
-    ``damping`` neutral ratings would. The ratings are laid out once by user and once by business,
-    with hot keys salted, so that a sweep shuffles only partial sums and effects.
+    ``damping`` neutral ratings would.
+    """
+    rated = reviews.where(F.col("stars").between(1, 5)).select("user_id", "business_id", "stars")
+    users, businesses = _numbered(rated, "user"), _numbered(rated, "business")
+    numbered = rated
+    for numbers, key in ((users, "user_id"), (businesses, "business_id")):
+        numbered = lookup_join(numbered, numbers, key, hot=HotKeys.find(rated, key))
+    pairs = numbered.groupBy("user", "business").agg(
+        F.count("*").alias("n"), F.sum("stars").alias("stars")
+    )
+    ratings = _fit(materialize(pairs, "pairs"), sweeps, damping)
+    return businesses.join(ratings, "business").drop("business")
+
+
+def _numbered(rated: DataFrame, name: str) -> DataFrame:
+    """A number for each id, since the sweeps join and sum much faster on numbers than on text."""
+    ids = rated.select(f"{name}_id").distinct()
+    return materialize(ids.withColumn(name, F.monotonically_increasing_id()), "numbers")
+
+
+def _fit(pairs: DataFrame, sweeps: int, damping: float) -> DataFrame:
+    """Run the sweeps over the count ``n`` and sum of ``stars`` per user and business.
+
+    The pairs are laid out once by user and once by business, with hot keys salted, so that a
+    sweep shuffles only partial sums and effects.
     """
-    rated = reviews.where(F.col("stars").between(1, 5)).groupBy("user_id", "business_id")
-    pairs = materialize(rated.agg(F.count("*").alias("n"), F.sum("stars").alias("stars")), "pairs")
     n_pairs, mean = pairs.agg(F.count("*"), F.sum("stars") / F.sum("n")).first()
     overall = F.lit(mean).cast("double")
     unexplained = F.col("stars") - F.col("n") * (overall + F.col("effect"))
     effect = F.sum(unexplained) / (F.sum("n") + damping)
 
-    users = HotKeys.find(pairs, "user_id", n_pairs)
-    businesses = HotKeys.find(pairs, "business_id", n_pairs)
-    by_user = users.scatter(pairs, F.col("business_id")).repartition(*users.join_keys)
-    by_business = businesses.scatter(pairs, F.col("user_id")).repartition(*businesses.join_keys)
+    users, businesses = (HotKeys.find(pairs, key, n_pairs) for key in ("user", "business"))
+    by_user = users.scatter(pairs, F.col("business")).repartition(*users.join_keys)
+    by_business = businesses.scatter(pairs, F.col("user")).repartition(*businesses.join_keys)
 
     def refit(explained: DataFrame, side: HotKeys, laid_out: DataFrame, write: bool) -> DataFrame:
         """Fit one side's effects to ratings that carry the other's, and attach them instead."""
@@ -39,14 +59,11 @@ def bias_adjusted_ratings(reviews: DataFrame, sweeps: int = 10, damping: float =
         return laid_out.join(side.replicate(effects).hint("shuffle_hash"), side.join_keys)
 
     with cached(by_user), cached(by_business):
-        # Spark knows how a cached table is partitioned only once it has been filled.
-        by_user.count()
-        by_business.count()
         explained = pairs.withColumn("effect", F.lit(0.0))
         for sweep in range(1, sweeps):
             explained = refit(explained, businesses, by_business, write=False)
             explained = refit(explained, users, by_user, write=sweep % _SWEEPS_PER_WRITE == 0)
-        ratings = explained.groupBy("business_id").agg(
+        ratings = explained.groupBy("business").agg(
             F.sum("n").alias("n_reviews"),
             (F.sum("stars") / F.sum("n")).alias("avg_stars"),
             (overall + effect).alias("adjusted_stars"),

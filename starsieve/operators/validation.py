@@ -182,7 +182,10 @@ def build_error_rows(
         F.current_timestamp().alias("timestamp"),
     ]
     if detail:
-        columns += [f"{ERROR}.error_code", f"{ERROR}.field_path", F.col(RAW).alias("raw"), *keep]
+        # Broken bytes in a text column would make the table unreadable for other tools.
+        is_text = dict(rejected.dtypes)[RAW] == "string"
+        raw = F.make_valid_utf8(RAW) if is_text else F.col(RAW)
+        columns += [f"{ERROR}.error_code", f"{ERROR}.field_path", raw.alias("raw"), *keep]
     return rejected.select(*columns)
 
 

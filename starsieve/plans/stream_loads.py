@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.text import percent_decode
 from starsieve.jobs.load import Destination
 from starsieve.jobs.recovery import recover_rejects
+from starsieve.operators.validation import valid_rows
 from starsieve.plans.workspace import (
     new_destination,
     new_run,
@@ -23,7 +24,6 @@ from starsieve.sources.dataset import Dataset
 from starsieve.sources.files import scan_json_lines
 from starsieve.sources.storage import new_workspace, shared_folder
 from starsieve.streaming import load, reviews
-from starsieve.streaming.monitors import live_reviews
 
 
 def ingest_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +132,8 @@ def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), new_table(spark, "enriched")
     listings = reviews.listing_lookup(data.businesses)
     with replay_messages(data) as replay:
-        live = live_reviews(replay.topic, data.schema("review"))
-        live = live.select("message_id", "review_id", "business_id", "stars", "date")
+        checked = load.validate_stream(replay.topic, data.schema("review"), keep=["message_id"])
+        live = valid_rows(checked).select("message_id", "review_id", "business_id", "stars", "date")
         replay.feed(lambda run: reviews.enrich_reviews(live, listings, table, run))
     return table.read()
 

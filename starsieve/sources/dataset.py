@@ -54,6 +54,8 @@ TABLE_COLUMNS = {
 _COSTLY_TASK_BYTES = 2**17
 # Up to this many bytes per core, a table may have too few row groups to keep all cores busy.
 _FEW_SPLITS_BYTES = 2**28
+# The same for its lines as text files, which are split anywhere.
+_FEW_TEXT_SPLITS_BYTES = 2**20
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -109,9 +111,11 @@ class Dataset:
         line, opens_file = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0
         marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
         text = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
+        name = f"{feed}_lines"
+        lines = _dealt_out(self.table(name), self._tasks_needed(name, _FEW_TEXT_SPLITS_BYTES))
         with shared_folder(self.spark).draft() as scratch:
             files = scratch / feed
-            self.lines(feed).select(text).write.text(files.path)
+            lines.select(text).write.text(files.path)
             yield files.path
 
     @contextmanager
@@ -147,11 +151,11 @@ class Dataset:
     def _location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
-    def _tasks_needed(self, name: str) -> int:
+    def _tasks_needed(self, name: str, bytes_per_core: int = _FEW_SPLITS_BYTES) -> int:
         """Into how many tasks to deal a table; 0 if its own splits will do."""
         size, cores = self._location(name).size(), self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _COSTLY_TASK_BYTES)
-        return tasks if tasks > 1 and size < cores * _FEW_SPLITS_BYTES else 0
+        return tasks if tasks > 1 and size < cores * bytes_per_core else 0
 
 
 class _ArchivedTopic(FolderTopic):

@@ -36,9 +36,11 @@ def test_files_may_be_compressed_marked_or_badly_encoded(spark, tmp_path, tables
     content = b"\xef\xbb\xbf" + good + b"\r\n" + good.replace(b"fine", b"\xff") + b"\n"
     (tmp_path / "a.json").write_bytes(content + good.replace(b",", b",\r"))
     (tmp_path / "b.json.gz").write_bytes(gzip.compress(good + b"\n\n"))
-    ingest_batch(spark, f"{tmp_path}/*.json*", REVIEW_SCHEMA, *tables)
+    ingest_batch(spark, f"{tmp_path}/*.json*", REVIEW_SCHEMA, *tables, error_detail=True)
     assert_rows(tables[0].read(), [build.REVIEW] * 3)
-    assert_rows(tables[1].read().select("error_message"), [("BAD_ENCODING",), ("MALFORMED_JSON",)])
+    readable = review_line().replace("fine", "\N{REPLACEMENT CHARACTER}")
+    errors = [("BAD_ENCODING", readable), ("MALFORMED_JSON", "")]
+    assert_rows(tables[1].read().select("error_message", "raw"), errors)
 
 
 def test_an_unusable_schema_stops_the_load_before_it_creates_tables(spark, feed, tables):

@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from starsieve import StreamRun, ingest_arriving_files, ingest_stream, replay_and_ingest
 from starsieve.jobs.load import Destination
-from starsieve.sources.tables import AppendTable
+from starsieve.sources.tables import AppendTable, open_table
 from starsieve.sources.topics import FolderTopic, KafkaTopic, open_topic
-from starsieve.streaming import monitors, reviews
+from starsieve.streaming import reviews
 from starsieve.streaming.load import validate_stream
-from starsieve.streaming.monitors import LiveResult, live_reviews
+from starsieve.streaming.monitors import BusinessTotals, RatingBursts, checked_deliveries
 from starsieve.streaming.sessions import ReviewerSessions
 from tests.support import build
 from tests.support.build import NOON, REVIEW_SCHEMA, deliver, fail_once, review_line
@@ -78,6 +78,14 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, tables, run
     assert (query.lastProgress["batchId"], sizes(tables)) == (2, [3, 0])
 
 
+def test_a_stream_loads_catalog_tables(spark, topic, run):
+    tables = [open_table(spark, f"catalog:streamed_{name}") for name in ("reviews", "errors")]
+    for n in (1, 2):
+        deliver(topic, (n, 0, review_line()), (-n, 0, "{"))
+        ingest_stream(spark, topic, REVIEW_SCHEMA, *tables, run).awaitTermination()
+        assert sizes(tables) == [n, n]
+
+
 def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp_path, topic, tables):
     deliver(topic, (1, 0, review_line()))
     for name in ("one", "two"):
@@ -138,23 +146,23 @@ def test_a_stale_edit_changes_nothing(spark, tmp_path, topic, tables, run):
 
 @pytest.mark.parametrize("after_call", [False, True])
 def test_totals_survive_a_crash(spark, tmp_path, topic, run, monkeypatch, after_call):
-    result = LiveResult(spark, tmp_path / "totals", ["business_id"])
-    totals = monitors.business_totals(live_reviews(topic, REVIEW_SCHEMA))
+    result = BusinessTotals(spark, tmp_path / "totals")
+    deliveries = checked_deliveries(topic, REVIEW_SCHEMA)
     deliver(topic, (1, 0, review_line(stars=5)))
     fail_once(monkeypatch, result, "merge", after_call)
-    crashes(result.follow(totals, run))
+    crashes(result.follow(deliveries, run))
     deliver(topic, (2, 0, review_line(stars=2)))
-    result.follow(totals, run).awaitTermination()
+    result.follow(deliveries, run).awaitTermination()
     assert_rows(result.read().select("n_reviews", "avg_stars", "last_stars"), [(2, 3.5, 5)])
 
 
 def test_late_ratings_withdraw_and_restore_a_burst(spark, tmp_path, topic, run):
-    result = LiveResult(spark, tmp_path / "bursts", ["business_id", "window_start"])
-    bursts = monitors.rating_bursts(live_reviews(topic, REVIEW_SCHEMA))
+    result = RatingBursts(spark, tmp_path / "bursts")
+    deliveries = checked_deliveries(topic, REVIEW_SCHEMA)
     for first_id, stars, expected in ((0, 1, [(5, 5)] * 6), (5, 5, []), (6, 1, [(11, 6)] * 6)):
         ids = range(first_id, first_id + 5)
         deliver(topic, *((i, 0, review_line(stars=5 if 5 <= i < 10 else stars)) for i in ids))
-        result.follow(bursts, run).awaitTermination()
+        result.follow(deliveries, run).awaitTermination()
         assert_rows(result.read().select("n_reviews", "n_low"), expected)
 
 
@@ -162,10 +170,10 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path, topic, run):
     sessions = ReviewerSessions(spark, tmp_path / "sessions")
     one_pm = NOON + timedelta(hours=1)
     deliver(topic, (1, 0, review_line()), (2, 60, review_line()))
-    sessions.follow(live_reviews(topic, REVIEW_SCHEMA), run).awaitTermination()
+    sessions.follow(checked_deliveries(topic, REVIEW_SCHEMA), run).awaitTermination()
     assert_rows(sessions.read(), [("u", NOON, NOON, 1, 4.0), ("u", one_pm, one_pm, 1, 4.0)])
     deliver(topic, (3, 30, review_line(stars=1)), (1, 0, review_line()))
-    sessions.follow(live_reviews(topic, REVIEW_SCHEMA), run).awaitTermination()
+    sessions.follow(checked_deliveries(topic, REVIEW_SCHEMA), run).awaitTermination()
     assert_rows(sessions.read(), [("u", NOON, one_pm, 3, 3.0)])
 
 
