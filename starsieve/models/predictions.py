@@ -16,6 +16,9 @@ from starsieve.sources.storage import materialize
 
 _WORD_BUCKETS = 2**16
 
+# Added to the count of every bucket. Most are empty, so the usual 1 would drown the rare ratings.
+_WORD_SMOOTHING = 0.03
+
 # A user's or business's record counts as much as the overall rate after this many reviews.
 _PRIOR_REVIEWS = {"user_id": 8, "business_id": 40}
 
@@ -44,7 +47,7 @@ def predict_review_stars(reviews: DataFrame, cutoff: date) -> DataFrame:
     ratings = sorted(row["stars"] for row in learning.select("stars").distinct().collect())
     expected = F.lit(3.0)
     if ratings:
-        model = NaiveBayes(labelCol="stars").fit(learning)
+        model = NaiveBayes(labelCol="stars", smoothing=_WORD_SMOOTHING).fit(learning)
         scored = model.transform(scored).withColumn("chances", vector_to_array("probability"))
         expected = sum(F.col("chances")[i] * stars for i, stars in enumerate(ratings))
     predicted = F.least(F.greatest(expected, F.lit(1.0)), F.lit(5.0))

@@ -45,10 +45,13 @@ def review_trend_rolling(reviews: DataFrame, spans: Sequence[int] = (7, 28)) ->
         F.count("*").alias("n"), *partial_means("stars")
     )
     first, last = (daily.select(bound("day")).scalar() for bound in (F.min, F.max))
+    pieces = F.sequence(F.lit(0), F.date_diff(last, "day"), F.lit(_CALENDAR_PIECE))
+    offset = F.col("offset")
     calendar = (
         daily.where(F.col("day") == first)
-        .select(F.explode(F.sequence("day", last, F.make_dt_interval(F.lit(_CALENDAR_PIECE)))))
-        .select(F.explode(F.sequence("col", F.date_add("col", _CALENDAR_PIECE - 1))).alias("day"))
+        .withColumn("offset", F.explode(pieces))
+        .withColumn("offset", F.explode(F.sequence(offset, offset + _CALENDAR_PIECE - 1)))
+        .select(F.date_add("day", offset).alias("day"))
     )
     aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     figures = [total(F.when(F.col("age") == 0, F.col("n"))).alias("n_reviews")]
