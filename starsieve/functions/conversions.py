@@ -37,14 +37,13 @@ def to_string(value: Column) -> Column:
 
 def to_integer(value: Column) -> Column:
     """Numbers truncated toward zero, booleans as 1 and 0, and digit strings, within 64 bits."""
-    written = _number_in_text(value, _INTEGER).try_cast("bigint")
-
-    def unless_overflown(number: Column) -> Column:
-        """The cast turns the double 2**63 into the largest bigint, which no double equals."""
-        return F.when((number < _MAX_BIGINT) | (F.schema_of_variant(value) != "DOUBLE"), number)
-
-    number = let(F.try_variant_get(value, "$", "bigint"), unless_overflown)
-    return F.when(is_string(value), written).otherwise(number)
+    kind, number = F.schema_of_variant(value), F.try_variant_get(value, "$", "bigint")
+    return (
+        F.when(~kind.isin("STRING", "DOUBLE"), number)
+        .when(kind == "STRING", _number_in_text(value, _INTEGER).try_cast("bigint"))
+        # The cast turns the double 2**63 into the largest bigint, which no double equals.
+        .when(number < _MAX_BIGINT, number)
+    )
 
 
 def to_float(value: Column) -> Column:

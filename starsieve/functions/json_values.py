@@ -14,6 +14,15 @@ from pyspark.sql import types as T
 # A key that no input can know, and so cannot forge.
 _SEAL = secrets.token_hex(8)
 
+# Deeper nesting counts as malformed. The parser allows more than Spark's other VARIANT functions
+# can walk without overflowing the stack, which would end the executor.
+MAX_DEPTH = 400
+_PARSER_DEPTH = 1000
+
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_UNPAIRED = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 # Spark's names of the JSON types. Its other names are kinds of numbers.
 _KINDS = {
     "VOID": "null",
@@ -31,7 +40,8 @@ def parse_sealed(text: Column) -> Column:
     and drops the second of two glued records. The seal comes back as the array's second element
     only if the text was exactly one value, which makes one parse enough.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
+    sealed = F.concat(F.lit("["), _mend_surrogates(text), F.lit(f',{{"{_SEAL}":0}}]'))
+    return F.when(~_is_too_deep(text), F.try_parse_json(sealed))
 
 
 def unseal(sealed: Column) -> Column:
@@ -93,3 +103,23 @@ def json_kind(value: Column) -> Column:
     kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     return F.when(F.isnotnull(value), F.coalesce(kinds[spark_type], F.lit("number")))
+
+
+def _mend_surrogates(text: Column) -> Column:
+    """Put the replacement character for each escape of an unpaired surrogate.
+
+    Left to Spark, two such keys become equal after parsing, and reading the object then raises.
+    """
+    mended = F.regexp_replace(text, _UP_TO_UNPAIRED, "$1\N{REPLACEMENT CHARACTER}")
+    return F.when(text.contains("\\u"), mended).otherwise(text)
+
+
+def _is_too_deep(text: Column) -> Column:
+    """Let the parser's own limit decide, for the rare text with enough brackets to matter."""
+    spare = _PARSER_DEPTH - MAX_DEPTH
+    padded = F.concat(F.repeat(F.lit("["), spare), text, F.repeat(F.lit("]"), spare))
+    return (
+        (F.octet_length(text) > 2 * MAX_DEPTH)
+        & (F.regexp_count(text, F.lit(r"[\[{]")) > MAX_DEPTH)
+        & F.isnull(F.json_array_length(padded))
+    )

@@ -3,16 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four information separators, U+001C to U+001F.
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-
-# The look-behind and the possessive runs keep matching linear on long runs of inner spaces.
-_OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+# Unicode white space, which ends at U+3000, and the information separators U+001C to U+001F.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space of every kind; ``trim`` removes only blanks."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def split_list(text: Column) -> Column:

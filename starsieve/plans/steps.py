@@ -16,6 +16,7 @@ from starsieve.plans.workspace import (
 )
 from starsieve.rules import STREAM_RULES
 from starsieve.sources import files, topics
+from starsieve.sources.archives import text_files
 from starsieve.sources.dataset import Dataset
 from starsieve.sources.storage import materialize
 from starsieve.streaming import load
@@ -25,7 +26,7 @@ _CAUSE = (f"{ERROR}.error_code", f"{ERROR}.field_path")
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the review files, blank and broken ones too."""
-    with Dataset(spark, data_dir).text_files("review") as path:
+    with text_files(Dataset(spark, data_dir), "review") as path:
         return materialize(files.scan_json_lines(spark, path), "lines")
 
 

@@ -20,6 +20,7 @@ from starsieve.plans.workspace import (
 from starsieve.reports import panels
 from starsieve.rules import STREAM_RULES, Rules
 from starsieve.sources import topics
+from starsieve.sources.archives import delivered_files, text_files
 from starsieve.sources.dataset import Dataset
 from starsieve.sources.files import scan_json_lines
 from starsieve.sources.storage import new_workspace, shared_folder
@@ -63,7 +64,7 @@ def ingest_any_schema_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages in a new topic after the review files were published to it."""
     topic = topics.FolderTopic(spark, new_workspace(spark, "topic"))
-    with Dataset(spark, data_dir).text_files("review") as files:
+    with text_files(Dataset(spark, data_dir), "review") as files:
         topics.publish_lines(scan_json_lines(spark, files), topic)
     return topic.read().select(
         F.col("payload").cast("string").alias("message"),
@@ -75,7 +76,7 @@ def replay_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after the review files were backfilled through a topic."""
     data, new = Dataset(spark, data_dir), new_destination(spark)
     schema = data.schema("review")
-    with data.text_files("review") as files, shared_folder(spark).draft() as scratch:
+    with text_files(data, "review") as files, shared_folder(spark).draft() as scratch:
         query = load.replay_and_ingest(
             spark,
             schema,
@@ -94,7 +95,7 @@ def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after the review files landed in a folder, half of them after a stop."""
     data, new, run = Dataset(spark, data_dir), new_destination(spark), new_run(spark)
     schema = data.schema("review")
-    with data.delivered_files("review") as files, shared_folder(spark).draft() as scratch:
+    with delivered_files(data, "review") as files, shared_folder(spark).draft() as scratch:
         landing, names = (scratch / "landing").make_folder(), list(files)
         half = len(names) // 2
         for arrivals in (names[:half], names[half:]):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsieve.jobs.load import Destination
+from starsieve.sources.archives import message_portions
 from starsieve.sources.dataset import Dataset
 from starsieve.sources.storage import Location, new_workspace, shared_folder
 from starsieve.sources.tables import AppendTable, SnapshotTable
@@ -65,5 +66,5 @@ class Replay:
 @contextmanager
 def replay_messages(data: Dataset) -> Iterator[Replay]:
     """A replay of all archived review messages; its topic is removed afterwards."""
-    with data.message_portions(PORTIONS) as portions, shared_folder(data.spark).draft() as scratch:
+    with message_portions(data, PORTIONS) as portions, shared_folder(data.spark).draft() as scratch:
         yield Replay(FolderTopic(data.spark, scratch / "topic"), portions, new_run(data.spark))

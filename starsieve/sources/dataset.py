@@ -1,19 +1,15 @@
 """A dataset: one folder with the archived feeds, stored tables and settings of a review service.
 
 Each table is ``<name>.parquet``, a file or a folder. The raw feeds are archived as tables of
-lines and deliveries; the methods here hand them back as the files and topics that loads read.
+lines and deliveries, which :mod:`starsieve.sources.archives` unpacks for the loads.
 """
 
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote, unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.schema import Schema, SchemaError
-from starsieve.sources.storage import Location, shared_folder
+from starsieve.sources.storage import Location
+from starsieve.sources.tables import TableError
 from starsieve.sources.topics import DELIVERY_COLUMNS, FolderTopic
 
 FEEDS = ("business", "review", "checkin")
@@ -54,10 +50,6 @@ TABLE_COLUMNS = {
 _COSTLY_TASK_BYTES = 2**17
 # Up to this many bytes per core, a table may have too few row groups to keep all cores busy.
 _FEW_SPLITS_BYTES = 2**28
-# The same for its lines as text files, which are split anywhere.
-_FEW_TEXT_SPLITS_BYTES = 2**20
-
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 class Dataset:
@@ -70,13 +62,13 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_COLUMNS[name]).parquet(self._location(name).path)
 
-    def spread_table(self, name: str) -> DataFrame:
+    def spread_table(self, name: str, bytes_per_core: int = _FEW_SPLITS_BYTES) -> DataFrame:
         """A table, for work that is costly per row, such as parsing.
 
-        A small table has too few row groups for all cores, and is dealt out first. A large one is
-        read as it lies, without a shuffle.
+        A table under ``bytes_per_core`` may have too few row groups for all cores, and is dealt
+        out first. A large one is read as it lies, without a shuffle.
         """
-        return _dealt_out(self.table(name), self._tasks_needed(name))
+        return _dealt_out(self.table(name), self._tasks_needed(name, bytes_per_core))
 
     @property
     def businesses(self) -> DataFrame:
@@ -104,52 +96,11 @@ class Dataset:
         name = "review_messages"
         return _ArchivedTopic(self.spark, self._location(name), self._tasks_needed(name))
 
-    @contextmanager
-    def text_files(self, feed: str) -> Iterator[str]:
-        """A feed's lines as text files, in a folder that is removed afterwards."""
-        # Readers skip a byte order mark at the start of a file, so there a line's own needs two.
-        line, opens_file = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0
-        marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
-        text = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
-        name = f"{feed}_lines"
-        lines = _dealt_out(self.table(name), self._tasks_needed(name, _FEW_TEXT_SPLITS_BYTES))
-        with shared_folder(self.spark).draft() as scratch:
-            files = scratch / feed
-            lines.select(text).write.text(files.path)
-            yield files.path
-
-    @contextmanager
-    def delivered_files(self, feed: str) -> Iterator[dict[str, Location]]:
-        """A feed's lines as the files they came in, by percent-encoded name; removed afterwards.
-
-        A file too large for one task comes as a folder of parts.
-        """
-        lines = (
-            self.table(f"{feed}_lines")
-            .select(F.col("source_file").alias("file"), "line")
-            .hint("rebalance", "file")
-            .sortWithinPartitions("file", F.col("line").startswith(_BYTE_ORDER_MARK))
-        )
-        with shared_folder(self.spark).draft() as scratch:
-            lines.write.partitionBy("file").text(scratch.path)
-            files = {}
-            for folder in scratch.children():
-                parts = folder.children()
-                name = _visible_name(unquote(folder.name.removeprefix("file=")))
-                files[name] = parts[0] if len(parts) == 1 else folder
-            yield files
-
-    @contextmanager
-    def message_portions(self, count: int) -> Iterator[list[Location]]:
-        """All review deliveries, dealt into Parquet folders that are removed afterwards."""
-        portion = F.pmod(F.monotonically_increasing_id(), F.lit(count))
-        deliveries = self.spread_table("review_messages").withColumn("portion", portion)
-        with shared_folder(self.spark).draft() as scratch:
-            deliveries.write.parquet(scratch.path, partitionBy="portion")
-            yield scratch.children()
-
     def _location(self, name: str) -> Location:
-        return self.folder / f"{name}.parquet"
+        location = self.folder / f"{name}.parquet"
+        if not location.exists():
+            raise TableError(f"there is no table at {location}")
+        return location
 
     def _tasks_needed(self, name: str, bytes_per_core: int = _FEW_SPLITS_BYTES) -> int:
         """Into how many tasks to deal a table; 0 if its own splits will do."""
@@ -169,8 +120,3 @@ class _ArchivedTopic(FolderTopic):
 
 def _dealt_out(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.repartition(tasks) if tasks else rows
-
-
-def _visible_name(name: str) -> str:
-    """A file name with escapes for what would make Spark skip the file or try to unpack it."""
-    return re.sub(r"\A_|\A\.|\.(?!json\Z)", lambda m: f"%{ord(m[0]):02X}", quote(name, safe=""))

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starsieve.functions.json_values import MAX_DEPTH
 from starsieve.operators.validation import ERROR, build_error_rows, route_valid_errors, validate
 from starsieve.rules import BATCH_RULES, STREAM_RULES
 from starsieve.schema import Field, Schema, SchemaError
@@ -183,6 +184,27 @@ def test_records_nest_fifteen_deep(spark):
     assert outcomes(spark, field, texts) == [good, "BAD_VALUE at " + "x[0]." * 15 + "x"]
 
 
+def test_absurd_nesting_is_rejected_and_does_not_stop_the_job(spark):
+    def nested(depth):
+        return '{"x":' * depth + "1" + "}" * depth
+
+    many_brackets = "[" + ",".join(['{"a":"[["}'] * 1000) + "]"
+    texts = [f'{{"x":{many_brackets}}}', *map(nested, (MAX_DEPTH, MAX_DEPTH + 1, 990, 50_000))]
+    expected = [many_brackets, nested(MAX_DEPTH - 1), *["MALFORMED_JSON"] * 3]
+    assert outcomes(spark, Field("x", "STRING"), texts) == expected
+
+
+def test_unpaired_surrogates_are_replaced_and_do_not_stop_the_job(spark):
+    cases = {
+        "😀\ud83d\n\ude00😀": "😀?\n?😀",
+        "\\ud800 \\\ud800": "\\ud800 \\?",
+        "😀\n" * 50_000 + "\ud800": "😀\n" * 50_000 + "?",
+    }
+    texts = [json.dumps({"x": value, "\ud800": 1, "\ud801": 2, "?": 3}) for value in cases]
+    expected = [text.replace("?", "\N{REPLACEMENT CHARACTER}") for text in cases.values()]
+    assert outcomes(spark, Field("x", "STRING"), texts) == expected
+
+
 def test_a_field_may_not_take_the_name_of_a_kept_column(spark):
     with pytest.raises(SchemaError):
         outcomes(spark, Field("LINE_ID", "STRING"), ["{}"])
