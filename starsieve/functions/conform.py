@@ -55,14 +55,14 @@ def _member_outcomes(
 ) -> Column:
     """The outcome of each member of an object; null if the value is no object."""
 
-    def judge(members: Column) -> Column:
+    def check(members: Column) -> Column:
         outcomes = [
             _field(f, members[f.name], F.concat(prefix, F.lit(f.name)), rules).alias(f.name)
             for f in fields
         ]
         return F.when(F.isnotnull(members), F.struct(*outcomes))
 
-    return let(json_values.as_members(value, [f.name for f in fields]), judge)
+    return let(json_values.as_members(value, [f.name for f in fields]), check)
 
 
 def _field(field: Field, value: Column, path: Column, rules: Rules) -> Column:
@@ -107,7 +107,7 @@ def _record(field: Field, value: Column, path: Column, rules: Rules, if_null: Co
 def _array(field: Field, value: Column, path: Column, rules: Rules, if_null: Column) -> Column:
     element = replace(field, mode="NULLABLE")
 
-    def judge(item: Column, index: Column) -> Column:
+    def check(item: Column, index: Column) -> Column:
         item_path = F.concat(path, F.lit("["), index.cast("string"), F.lit("]"))
         if element.is_record:
             return _record(element, item, item_path, rules, failure(EXPECTED_RECORD, item_path))
@@ -121,7 +121,7 @@ def _array(field: Field, value: Column, path: Column, rules: Rules, if_null: Col
     if field.name in rules.split_fields and not field.is_record:
         listed = split_list(as_text(value)).cast("array<variant>")
         elements = F.coalesce(elements, F.when(json_values.is_string(value), listed))
-    return let(F.transform(elements, judge), assemble)
+    return let(F.transform(elements, check), assemble)
 
 
 def _converted(declared_type: str, value: Column, rules: Rules) -> Column:

@@ -78,7 +78,7 @@ def unwrap_envelope(docs: DataFrame, key: str) -> DataFrame:
 
 
 def check_fields(docs: DataFrame, schema: Schema, rules: Rules, into: str) -> DataFrame:
-    """Judge every top-level field on its own, adding the struct column ``into``.
+    """Check every top-level field on its own, adding the struct column ``into``.
 
     It holds each field's typed ``value`` and first ``failure`` under the field's name. The
     documents stay, so one parse can serve several schemas or rule sets.
@@ -114,9 +114,9 @@ def project_to_schema(
     if clashes:
         raise SchemaError(f"the load itself uses the column name {', '.join(clashes)}")
     checked = check_fields(docs, schema, rules, "_checks")
-    judged = checked.withColumn(ERROR, first_error(schema, "_checks"))
+    decided = checked.withColumn(ERROR, first_error(schema, "_checks"))
     rejected_text = F.when(F.isnotnull(ERROR), F.col(RAW)).alias(RAW)
-    return fence(judged.select(*keep, *typed_columns(schema, "_checks"), ERROR, rejected_text))
+    return fence(decided.select(*keep, *typed_columns(schema, "_checks"), ERROR, rejected_text))
 
 
 def enforce_required(docs: DataFrame, schema: Schema) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from starsieve.plans.sql import definition
-from tests.support import judge
+from tests.support import plain
 
 
 class Data:
@@ -32,17 +32,17 @@ class Data:
         return document["fields"] if isinstance(document, dict) else document
 
     @cache
-    def judged_lines(self, feed: str, rules: judge.Rules = judge.BATCH, schema: str = "") -> list:
+    def ruled_lines(self, feed: str, rules: plain.Rules = plain.BATCH, schema: str = "") -> list:
         """Each line of a feed with its verdict."""
         fields = self.fields(schema or feed)
-        return [(r, judge.verdict(r["line"], fields, rules)) for r in self.rows(f"{feed}_lines")]
+        return [(r, plain.verdict(r["line"], fields, rules)) for r in self.rows(f"{feed}_lines")]
 
     @cache
-    def judged_messages(self, rules: judge.Rules = judge.STREAM) -> list:
+    def ruled_messages(self, rules: plain.Rules = plain.STREAM) -> list:
         """Each delivery of the review topic with its verdict."""
         fields = self.fields("review")
         return [
-            (r, judge.verdict(r["payload"], fields, rules)) for r in self.rows("review_messages")
+            (r, plain.verdict(r["payload"], fields, rules)) for r in self.rows("review_messages")
         ]
 
     def current_businesses(self) -> list[dict]:
@@ -50,15 +50,15 @@ class Data:
 
     def exported_businesses(self) -> dict[str, dict]:
         """The last valid line of each business in the pending export."""
-        in_order = sorted(self.judged_lines("business"), key=lambda pair: pair[0]["line_id"])
+        in_order = sorted(self.ruled_lines("business"), key=lambda pair: pair[0]["line_id"])
         return {row["business_id"]: row for row in accepted(in_order)}
 
     def objects(self, feed: str) -> list[tuple[int, dict]]:
         """The id and parsed content of each line that is a JSON object."""
-        parsed = ((r["line_id"], judge.read_object(r["line"])) for r in self.rows(f"{feed}_lines"))
+        parsed = ((r["line_id"], plain.read_object(r["line"])) for r in self.rows(f"{feed}_lines"))
         return [(line_id, doc) for line_id, doc in parsed if isinstance(doc, dict)]
 
 
-def accepted(judged: list, *keep: str) -> list[dict]:
-    """The typed rows among judged inputs, each with some columns of its input."""
-    return [{name: source[name] for name in keep} | v.row for source, v in judged if v.row]
+def accepted(ruled: list, *keep: str) -> list[dict]:
+    """The typed rows among inputs with verdicts, each with some columns of its input."""
+    return [{name: source[name] for name in keep} | v.row for source, v in ruled if v.row]

@@ -17,7 +17,7 @@ from starsieve.reports import estimates, panels
 from starsieve.reports.filters import ReportFilter, filter_report
 from starsieve.schema import Field, Schema, SchemaError
 from starsieve.sources.dataset import Dataset
-from tests.support import build, judge
+from tests.support import build, plain
 from tests.support.compare import assert_rows, physical_plan, rows_of
 
 
@@ -128,7 +128,7 @@ def test_the_draft_of_a_real_feed_has_its_shape_and_loads_it(spark, sample_data)
     for field in declared.fields:
         assert field.is_record or draft.field(field.name).column_type() == field.column_type()
     fields, lines = json.loads(result["document"])["fields"], sample_data.rows("checkin_lines")
-    loaded = sum(bool(judge.verdict(row["line"], fields, judge.BATCH).row) for row in lines)
+    loaded = sum(bool(plain.verdict(row["line"], fields, plain.BATCH).row) for row in lines)
     assert (result["n_lines"], result["n_accepted"]) == (len(lines), loaded)
     assert loaded > 0.8 * len(lines)
 

@@ -12,7 +12,7 @@ from starsieve.functions.json_values import MAX_DEPTH
 from starsieve.operators.validation import ERROR, build_error_rows, route_valid_errors, validate
 from starsieve.rules import BATCH_RULES, STREAM_RULES
 from starsieve.schema import Field, Schema, SchemaError
-from tests.support import build, judge
+from tests.support import build, plain
 from tests.support.compare import physical_plan, rows_of
 
 BAD = "BAD_VALUE at x"
@@ -261,7 +261,7 @@ VALUES = st.recursive(
 )
 def test_generated_input_follows_the_rules(spark, field, values, junk, streaming):
     texts = [json.dumps({field.name: value}) for value in values] + junk + ["{}" + j for j in junk]
-    rules, plain_rules = (STREAM_RULES, judge.STREAM) if streaming else (BATCH_RULES, judge.BATCH)
-    verdicts = [judge.verdict(text, [field.definition()], plain_rules) for text in texts]
+    rules, plain_rules = (STREAM_RULES, plain.STREAM) if streaming else (BATCH_RULES, plain.BATCH)
+    verdicts = [plain.verdict(text, [field.definition()], plain_rules) for text in texts]
     expected = [v.row[field.name] if v.row else " at ".join(filter(None, v[1:])) for v in verdicts]
     assert outcomes(spark, field, texts, rules) == expected
