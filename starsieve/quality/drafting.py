@@ -41,6 +41,10 @@ _NOISE_SHARE = 0.03
 MAX_FIELDS = 10_000
 
 
+class NothingToDraft(SchemaError):
+    """The feed holds nothing to draft a schema from."""
+
+
 def field_evidence(lines: DataFrame, min_fit: float = 0.75) -> DataFrame:
     """Per key ``path`` of a feed: how its values are shaped, and the ``type`` that suits them.
 
@@ -85,7 +89,7 @@ def draft_schema(lines: DataFrame, min_share: float = 0.02, required_share: floa
     found = {tuple(row["path"]): row for row in common}
     fields = _Draft(found, min_share, required_share).members(()) if found else ()
     if not fields:
-        raise SchemaError("the feed has no JSON object with a value in it")
+        raise NothingToDraft("the feed has no JSON object with a value in it")
     return Schema(_in_order(fields, _key_positions(lines, Schema(fields))))
 
 

@@ -84,7 +84,8 @@ def business_rating_history(reviews: DataFrame, recent_days: int = 90) -> DataFr
     tick = wall_micros(F.col("date"))
     hour = tick - F.pmod(tick, HOUR_MICROS)
     lane = F.when(hot.contain_row(), F.pmod(hour, cycle)).alias("lane")
-    sums = [F.count("*").alias("n"), F.sum(F.col("stars").cast("double")).alias("stars")]
+    # Exact sums, or one absurd rating would spoil every later difference.
+    sums = [F.count("*").alias("n"), F.sum(F.col("stars").cast("decimal(19,0)")).alias("stars")]
 
     in_business = _running_sums(Window.partitionBy("business_id").orderBy("tick"), cycle)
     lane_order = Window.partitionBy("business_id", "lane").orderBy("tick")
@@ -104,13 +105,14 @@ def business_rating_history(reviews: DataFrame, recent_days: int = 90) -> DataFr
     n_now, stars_now, n_then, stars_then = (
         F.col(name) + F.coalesce(F.col("elsewhere")[name], F.lit(0)) for name in in_lane
     )
+    recent_stars = (stars_now - stars_then).cast("double")
     return running.select(
         "business_id",
         "date",
         n_now.alias("n_to_date"),
-        (stars_now / n_now).alias("avg_to_date"),
+        (stars_now.cast("double") / n_now).alias("avg_to_date"),
         (n_now - n_then).alias(f"n_{recent_days}d"),
-        F.try_divide(stars_now - stars_then, n_now - n_then).alias(f"avg_{recent_days}d"),
+        F.try_divide(recent_stars, n_now - n_then).alias(f"avg_{recent_days}d"),
     )
 
 

@@ -7,7 +7,7 @@ when its block ends.
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -17,6 +17,9 @@ from starsieve.sources.storage import Location, shared_folder
 # Readers skip this at the start of a file, so a line that begins with it must not lose it there.
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# What in a file name would make Spark skip the file, unpack it or misread its path.
+_TROUBLESOME = re.compile(r"\A[_.]|\.(?!json\Z)|[%:*?\\{}\[\]]")
+
 # Text files are split anywhere, so only a tiny feed needs several to occupy all cores.
 _TINY_BYTES_PER_CORE = 2**20
 
@@ -69,5 +72,4 @@ def message_portions(data: Dataset, count: int) -> Iterator[list[Location]]:
 
 
 def _visible_name(name: str) -> str:
-    """A file name with escapes for what would make Spark skip the file or try to unpack it."""
-    return re.sub(r"\A_|\A\.|\.(?!json\Z)", lambda m: f"%{ord(m[0]):02X}", quote(name, safe=""))
+    return _TROUBLESOME.sub(lambda found: f"%{ord(found[0]):02X}", name)

@@ -34,7 +34,14 @@ VALUES = [value for row in _VALUE_TABLE.strip().splitlines() for value in row.st
 # In order of code point; UTF-16 would order them the other way.
 LAST_CHARACTERS = ("\uffff", "😀")
 
-FILE_NAMES = ["plain.json", "_hidden.json", ".dot", "a b+c%20=[1]:é*.json", "packed.json.gz"]
+FILE_NAMES = [
+    "plain.json",
+    "_hidden.json",
+    ".dot",
+    "a b+c%20=[1]:é*.json",
+    "packed.json.gz",
+    "é" * 100,
+]
 
 GOOD = {
     "business": {"business_id": "b1", "name": "Corner", "categories": "Pizza", "review_count": 1},

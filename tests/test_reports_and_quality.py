@@ -11,11 +11,11 @@ from starsieve.operators.versions import current_businesses, current_reviews
 from starsieve.plans import audits
 from starsieve.plans.catalog import all_plans
 from starsieve.plans.sql import defined_plans
-from starsieve.quality.drafting import draft_schema
+from starsieve.quality.drafting import NothingToDraft, draft_schema
 from starsieve.quality.feeds import sample_rejects
-from starsieve.reports import estimates, panels
+from starsieve.reports import estimates, panels, trends
 from starsieve.reports.filters import ReportFilter, filter_report
-from starsieve.schema import Field, Schema, SchemaError
+from starsieve.schema import Field, Schema
 from starsieve.sources.dataset import Dataset
 from tests.support import build, plain
 from tests.support.compare import assert_rows, physical_plan, rows_of
@@ -69,6 +69,12 @@ def test_reports_read_only_what_they_need(spark, sample_data):
     assert "row_number(), 3, Partial" in plan_of("top_reviews_per_business")
 
 
+def test_an_absurd_rating_leaves_the_recent_mean_after_ninety_days(spark):
+    reviews = build.reviews(spark, {"stars": 2**63 - 1, "date": datetime(2020, 1, 1)}, {"stars": 3})
+    latest = trends.business_rating_history(reviews).where("n_to_date = 2")
+    assert_rows(latest.select("avg_to_date", "n_90d", "avg_90d"), [(2.0**62, 1, 3.0)])
+
+
 def test_estimates_hold_beyond_the_size_of_their_sketches(spark):
     n = F.col("id")
     business = F.when(n % 3 == 0, "b").when(n % 190 == 1, "warm").otherwise(n.cast("string"))
@@ -116,9 +122,10 @@ def test_a_draft_takes_the_type_that_nearly_all_values_have(spark):
     }
 
 
-def test_a_feed_without_objects_has_no_draft(spark):
-    with pytest.raises(SchemaError):
+def test_a_feed_without_objects_has_no_draft(spark, empty_data):
+    with pytest.raises(NothingToDraft):
         draft_schema(build.lines(spark, "", "[1]"))
+    assert_rows(audits.draft_schema_document(spark, empty_data.path), [(None, 0, 0, 0)])
 
 
 def test_the_draft_of_a_real_feed_has_its_shape_and_loads_it(spark, sample_data):
