@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.functions.listings import distinct_categories
 from starsieve.functions.measures import partial_means, pooled_mean, total
 from starsieve.functions.times import period_start
 from starsieve.operators.concurrency import for_each
@@ -31,10 +32,13 @@ class Dashboard:
     def refresh(self, businesses: DataFrame, reviews: DataFrame) -> None:
         """Replace every panel. Readers see a panel's old rows until its new ones are complete."""
         cities = panels.geo_distribution(businesses).where(F.col("level") == "city").drop("level")
+        listed, given = _business_charts(businesses), _review_charts(reviews)
         results = {
             "business_details": panels.business_details(businesses, reviews),
             "city_map": cities,
-            **_charts(businesses, reviews),
+            **listed,
+            **given,
+            "totals": listed["totals"].unionByName(given["totals"]),
         }
         for_each(self.spark, results, lambda panel: self.table(panel).replace(results[panel]))
 
@@ -43,24 +47,36 @@ class Dashboard:
         return stack("panel", {panel: self.table(panel).read() for panel in CHART_PANELS})
 
 
-def _charts(businesses: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
-    """The chart panels. Those about reviews share one pass over the review table."""
-    groups = period_start("date", "month").alias("month"), F.col("stars").alias("rating")
-    sums = reviews.groupBy(*groups).agg(
-        F.count("*").alias("n"), *partial_means("stars", *panels.VOTES)
+def _business_charts(businesses: DataFrame) -> dict[str, DataFrame]:
+    """The charts about listings, from one pass. A null category stands for all of them."""
+    and_all = F.array_append(
+        F.coalesce(distinct_categories(), F.array()), F.lit(None).cast("string")
+    )
+    sums = (
+        current_businesses(businesses, "state", "stars", "categories")
+        .withColumn("category", F.explode(and_all))
+        .groupBy("state", "category")
+        .agg(F.count("*").alias("n"), *partial_means("stars"))
     )
-    given = materialize(sums, "review-sums")
-    listed = current_businesses(businesses, "state", "stars").groupBy("state")
-    listed = listed.agg(F.count("*").alias("n"), *partial_means("stars"))
-    categories = panels.category_breakdown(businesses).drop("share")
-    month = F.substring_index(F.col("month").cast("string"), "-", 2)
-    votes = [_overall(given, vote, f"n_{vote}", vote) for vote in panels.VOTES]
+    sums = materialize(sums, "business-sums")
+    per_state = sums.where(F.isnull("category"))
+    return {
+        "totals": _overall(per_state, "businesses"),
+        "state": _per_label(per_state, F.col("state")),
+        "category": _per_label(sums.where(F.isnotnull("category")), F.col("category")),
+    }
+
+
+def _review_charts(reviews: DataFrame) -> dict[str, DataFrame]:
+    """The charts about reviews, from one pass."""
+    groups = period_start("date", "month").alias("month"), F.col("stars").alias("rating")
+    figures = F.count("*").alias("n"), *partial_means("stars", *panels.VOTES)
+    sums = materialize(reviews.groupBy(*groups).agg(*figures), "review-sums")
+    votes = [_overall(sums, vote, f"n_{vote}", vote) for vote in panels.VOTES]
     return {
-        "totals": _overall(listed, "businesses").unionByName(_overall(given, "reviews")),
-        "state": _per_label(listed, F.col("state")),
-        "category": categories.toDF("label", "n", "avg_value"),
-        "month": _per_label(given, month),
-        "rating": _per_label(given, F.col("rating").cast("string")),
+        "totals": _overall(sums, "reviews"),
+        "month": _per_label(sums, F.substring_index(F.col("month").cast("string"), "-", 2)),
+        "rating": _per_label(sums, F.col("rating").cast("string")),
         "engagement": reduce(DataFrame.unionByName, votes),
     }
 

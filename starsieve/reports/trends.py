@@ -11,6 +11,7 @@ from starsieve.functions.measures import partial_means, pooled_mean, total
 from starsieve.functions.times import HOUR_MICROS, period_start, wall_micros
 from starsieve.operators.skew import HotKeys
 from starsieve.operators.versions import current_businesses
+from starsieve.sources.storage import materialize
 
 # The calendar is made in pieces of this many days, so that no row holds all of it.
 _CALENDAR_PIECE = 1000
@@ -41,9 +42,8 @@ def review_trend_rolling(reviews: DataFrame, spans: Sequence[int] = (7, 28)) ->
 
     Each day's sums are sent to the days whose windows hold it, which needs no global ordering.
     """
-    daily = reviews.groupBy(period_start("date", "day").alias("day")).agg(
-        F.count("*").alias("n"), *partial_means("stars")
-    )
+    days = reviews.groupBy(period_start("date", "day").alias("day"))
+    daily = materialize(days.agg(F.count("*").alias("n"), *partial_means("stars")), "daily")
     first, last = (daily.select(bound("day")).scalar() for bound in (F.min, F.max))
     pieces = F.sequence(F.lit(0), F.date_diff(last, "day"), F.lit(_CALENDAR_PIECE))
     offset = F.col("offset")

@@ -156,6 +156,15 @@ def test_totals_survive_a_crash(spark, tmp_path, topic, run, monkeypatch, after_
     assert_rows(result.read().select("n_reviews", "avg_stars", "last_stars"), [(2, 3.5, 5)])
 
 
+def test_state_is_on_disk_and_the_session_keeps_its_settings(spark, tmp_path, topic, run):
+    deliver(topic, (1, 0, review_line()))
+    deliveries, settings = checked_deliveries(topic, REVIEW_SCHEMA), spark.conf.getAll
+    query = BusinessTotals(spark, tmp_path / "totals").follow(deliveries, run)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.getAll == settings
+
+
 def test_late_ratings_withdraw_and_restore_a_burst(spark, tmp_path, topic, run):
     result = RatingBursts(spark, tmp_path / "bursts")
     deliveries = checked_deliveries(topic, REVIEW_SCHEMA)
