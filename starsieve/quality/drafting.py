@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsieve.functions import conversions
-from starsieve.functions.json_values import json_kind
+from starsieve.functions.binding import let
+from starsieve.functions.json_values import as_text, json_kind
 from starsieve.functions.measures import total
 from starsieve.operators.validation import json_objects
 from starsieve.quality.census import count_values
@@ -94,11 +95,11 @@ def draft_schema(lines: DataFrame, min_share: float = 0.02, required_share: floa
 
 
 def _key_positions(lines: DataFrame, schema: Schema) -> dict[str, float]:
-    """How far into its line each key stands on average; parsed objects forget their order."""
+    """Each key's mean place among the keys of a line; parsed objects forget their order."""
     names = sorted({path[-1] for path in schema.paths()})
-    position = F.position(F.concat(F.lit('"'), "name", F.lit('"')), "line")
-    keys = lines.withColumn("name", F.explode(F.lit(names))).select("name", position.alias("at"))
-    return dict(keys.where(F.col("at") > 0).groupBy("name").avg("at").collect())
+    written = F.regexp_extract_all("line", F.lit(r'"([^"]*+)"\s*+:'))
+    keys = lines.select(F.posexplode(written).alias("place", "name"))
+    return dict(keys.where(F.col("name").isin(names)).groupBy("name").avg("place").collect())
 
 
 def _in_order(fields: tuple[Field, ...], positions: dict[str, float]) -> tuple[Field, ...]:
@@ -139,19 +140,28 @@ class _Draft:
 
 def _shape(value: Column) -> Column:
     """The JSON kind, refined by what a number or a string looks like."""
-    kind, number = json_kind(value), F.try_variant_get(value, "$", "double")
-    whole, epoch = conversions.to_integer(value) == number, number.between(*_EPOCH_RANGE)
-    of_number = (
-        F.when(whole & epoch, "whole_epoch")
-        .when(epoch, "fractional_epoch")
-        .when(whole, "integer")
-        .otherwise("float")
-    )
+
+    def of_number(number: Column) -> Column:
+        whole = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
+        epoch = number.between(*_EPOCH_RANGE)
+        return (
+            F.when(whole & epoch, "whole_epoch")
+            .when(epoch, "fractional_epoch")
+            .when(whole, "integer")
+            .otherwise("float")
+        )
+
     of_string = (
         F.when(F.isnotnull(conversions.to_boolean(value)), "boolean")
+        .when(~as_text(value).like("____-%"), "string")
         .when(F.isnotnull(conversions.to_date(value)), "date")
         .when(F.isnotnull(conversions.to_datetime(value)), "datetime")
         .when(F.isnotnull(conversions.text_to_timestamp(value)), "instant")
         .otherwise("string")
     )
-    return F.when(kind == "number", of_number).when(kind == "string", of_string).otherwise(kind)
+
+    def refine(kind: Column) -> Column:
+        number = let(F.try_variant_get(value, "$", "double"), of_number)
+        return F.when(kind == "number", number).when(kind == "string", of_string).otherwise(kind)
+
+    return let(json_kind(value), refine)
