@@ -30,15 +30,26 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str, n_rows: int | None = None) -> HotKeys:
         """Estimate the hot keys now. There are at most about two per shuffle partition."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows)
         n_rows = rows.count() if n_rows is None else n_rows
-        limit = max(MIN_HOT_ROWS, n_rows / (2 * partitions))
+        limit = _hot_rows(n_rows, partitions)
         if n_rows < limit:
             return cls(key, (), partitions)
         glimpse = rows.select(key).dropna().sample(_SIGHTINGS / limit, seed=0)
         hot = glimpse.groupBy(key).count().where(F.col("count") >= _SIGHTINGS).collect()
         return cls(key, tuple(row[key] for row in hot), 2 * partitions)
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, count: Column) -> HotKeys:
+        """The hot keys of rows that have been counted already; ``counts`` has one row per key."""
+        partitions = shuffle_partitions(counts)
+        n_rows, most = counts.agg(F.sum(count), F.max(count)).first()
+        limit = _hot_rows(n_rows or 0, partitions)
+        if (most or 0) < limit:
+            return cls(key, (), partitions)
+        hot = counts.where(count >= limit).select(key).dropna().collect()
+        return cls(key, tuple(row[key] for row in hot), 2 * partitions)
+
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet a replicated lookup."""
@@ -63,6 +74,14 @@ class HotKeys:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_rows(n_rows: int, partitions: int) -> float:
+    return max(MIN_HOT_ROWS, n_rows / (2 * partitions))
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:

@@ -40,6 +40,10 @@ class Location:
         """The path from the file system's root, without scheme and host."""
         return self._fs.makeQualified(self._handle).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full address, which means the same to every machine and to other clients."""
+        return self._fs.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -68,9 +72,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small settings file; fails if it exists."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         stream = self._fs.create(self._handle, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
