@@ -7,13 +7,50 @@ a result can be compared with another without storing it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.llm import bpe, line_dedup, packing, quality, simhash
+from starsieve.llm import (
+    bpe,
+    embedding_dedup,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    warc,
+)
 from starsieve.llm.arrays import ID_BYTES
+from starsieve.llm.chat_layouts import canonical_turns
+from starsieve.llm.chat_template import format_conversations, parsed_turns, text_under_loss
 from starsieve.llm.tokenization import tokenizer_file
+from starsieve.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from starsieve.sources.storage import new_workspace
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
+# What archived_pages returns, in DuckDB's dialect.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha1(coalesce(html, '')) AS payload_digest
+    FROM pages
+), linked AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000
+        THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM linked
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -45,6 +82,34 @@ def piece_listing(documents: DataFrame) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's number of near copies, its group and whether it stands for that."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as compressed token files; what the files hold for each."""
+    folder = str(new_workspace(spark, "tokens"))
+    documents = read_table(spark, sf_dir, "documents")
+    token_files.write_token_files(documents, folder, tokenizer_file(WORD_TOKENIZER), end_id=1)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", _n_tokens().alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as web archives; the record that the merged index leads to for each."""
+    folder = str(new_workspace(spark, "crawl"))
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    records = warc.read_records(warc.read_index(spark, folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or through an alias."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that are similar to an earlier line of the corpus."""
     return line_dedup.dedupe_lines(read_table(spark, sf_dir, "documents"))
@@ -56,6 +121,26 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.withColumn("clean_chars", F.length("text").cast("bigint")).drop("text")
 
 
+def chat_round_trip(records: DataFrame) -> DataFrame:
+    """Format JSON chat records; digests of the turns and of the loss text that are read back."""
+    formatted = F.col("formatted")
+    read_back = format_conversations(canonical_turns(records)).select(
+        "conv_id",
+        parsed_turns(formatted).alias("turns"),
+        text_under_loss(formatted, F.col("loss_spans")).alias("loss"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
