@@ -12,6 +12,9 @@ SALT = "_salt"
 # A key with fewer rows than this does not hold a task up, whatever its share.
 MIN_HOT_ROWS = 10_000
 
+# The most narrow rows, of ids and counts, that are broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 # How many rows of a barely hot key the search for hot keys expects to see.
 _SIGHTINGS = 200
 
@@ -82,6 +85,12 @@ def _hot_rows(n_rows: int, partitions: int) -> float:
     return max(MIN_HOT_ROWS, n_rows / (2 * partitions))
 
 
+def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Narrow rows, to be broadcast if a count shows them to be few; otherwise a join shuffles."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
