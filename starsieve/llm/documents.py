@@ -32,4 +32,4 @@ def with_new_text(rows: DataFrame) -> DataFrame:
     for field in rows.schema["document"].dataType:
         if field.name == "n_chars":
             document = document.withField("n_chars", F.length("text").cast(field.dataType))
-    return rows.select(F.inline(F.array(document)))
+    return rows.select(document.alias("document")).select("document.*")
