@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsieve.llm.documents import digest, document_key, whole_text, with_new_text
 from starsieve.llm.execution import staged
 from starsieve.llm.set_similarity import JaccardJoin, Rarity
-from starsieve.operators.skew import HotKeys, lookup_join
+from starsieve.operators.skew import HotKeys, broadcast_if_few, lookup_join
 
 
 def dedupe_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -39,15 +39,15 @@ def without_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> Data
 def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFrame:
     texts = documents.select(carried, document_key().alias("key"), whole_text().alias("text"))
     line_no, is_exact = F.col("place.line_no"), F.col("is_exact")
-    removals = _repeats(_lines(texts), JaccardJoin(threshold)).groupBy("place.key")
-    per_text = removals.agg(
+    removals = staged(_repeats(_lines(texts), JaccardJoin(threshold)), "removals")
+    per_text = removals.groupBy("place.key").agg(
         F.collect_set(F.when(is_exact, line_no)).alias("exact_copies"),
         F.collect_set(F.when(~is_exact, line_no)).alias("near_copies"),
     )
     exact, near = (
         F.coalesce(F.sort_array(name), F.array()) for name in ("exact_copies", "near_copies")
     )
-    marked = texts.join(staged(per_text, "removals"), "key", "left").select(
+    marked = texts.join(broadcast_if_few(per_text, removals.count()), "key", "left").select(
         texts.columns[0],
         exact.alias("exact_copies"),
         near.alias("near_copies"),
@@ -83,16 +83,17 @@ def _repeats(lines: DataFrame, join: JaccardJoin) -> DataFrame:
     """The ``place`` of each line that must go, and whether it ``is_exact`` as a copy."""
     rarity = Rarity.count(lines, _words())
     distinct = lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("uses"))
-    profiles = distinct.select(
+    tokenized = distinct.select(
+        F.monotonically_increasing_id().alias("set_id"),
         digest(F.col("line")).alias("digest"),
         "place",
         "uses",
-        F.inline(F.array(join.profile(rarity.tokens(_words())))),
+        rarity.tokens(_words()).alias("tokens"),
     )
-    sets = staged(profiles.withColumn("set_id", F.monotonically_increasing_id()), "lines")
+    sets = staged(join.profiles(tokenized), "lines")
 
     def fetch_words(wanted: DataFrame) -> DataFrame:
-        found = lines.join(wanted, "place").select("set_id", "line").distinct()
+        found = lines.join(broadcast_if_few(wanted), "place").select("set_id", "line").distinct()
         return found.select("set_id", F.array_distinct(_words()).alias("words"))
 
     matched = join.later_matches(sets, fetch_words).withColumn("is_matched", F.lit(True))

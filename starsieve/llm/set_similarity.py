@@ -19,7 +19,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.binding import let
 from starsieve.llm.execution import staged
 from starsieve.operators.skew import HotKeys
 
@@ -75,35 +74,31 @@ class JaccardJoin:
         ratio = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
         self._part, self._whole = (F.lit(number).cast("bigint") for number in ratio)
 
-    def profile(self, tokens: Column) -> Column:
-        """All that the filters need of a set: ``size``, two bitmap halves and the ``prefix``."""
-
-        def summarize(tokens: Column) -> Column:
-            size = F.size(tokens)
-            may_differ = F.floor(size * (self._whole - self._part) / self._whole)
-            prefix = F.slice(tokens, 1, (may_differ + 1 + _extra_matches(size)).cast("int"))
-            return F.struct(
-                size.alias("size"),
-                _bitmap(tokens, 0).alias("low_bits"),
-                _bitmap(tokens, 64).alias("high_bits"),
-                prefix.alias("prefix"),
-            )
-
-        return let(tokens, summarize)
+    def profiles(self, sets: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by what the filters need: ``size``, a bitmap and the ``prefix``."""
+        tokens, size = F.col("tokens"), F.size("tokens")
+        may_differ = F.floor(size * (self._whole - self._part) / self._whole)
+        profile = {
+            "size": size,
+            "low_bits": _bitmap(tokens, 0),
+            "high_bits": _bitmap(tokens, 64),
+            "prefix": F.slice(tokens, 1, (may_differ + 1 + _extra_matches(size)).cast("int")),
+        }
+        return sets.withColumns(profile).drop("tokens")
 
     def later_matches(
         self, sets: DataFrame, fetch_words: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """The ``set_id`` of each set that is similar to one with a lesser ``place``.
 
-        ``sets`` is a stored table of a unique ``set_id``, a unique ``place`` and the fields of
-        :meth:`profile`. ``fetch_words`` adds the distinct ``words`` to some ids and places.
+        ``sets`` is a stored table of a unique ``set_id``, a unique ``place`` and the columns of
+        :meth:`profiles`. ``fetch_words`` adds the distinct ``words`` to some ids and places.
         """
         filtered_by = ("set_id", "size", "low_bits", "high_bits")
         postings = sets.select(*filtered_by, F.posexplode("prefix").alias("position", "token"))
         hot = HotKeys.find(postings, "token")
-        places = sets.select("set_id", "place")
-        paired = staged(self._with_partner(postings, hot).join(places, "set_id"), "postings")
+        with_partner = staged(self._with_partner(postings, hot), "postings")
+        paired = staged(with_partner.join(sets.select("set_id", "place"), "set_id"), "postings")
         words = staged(fetch_words(paired.select("set_id", "place").distinct()), "set-words")
 
         # Nearly every member of a group matches the first set under one of its tokens. Only those
@@ -120,8 +115,10 @@ class JaccardJoin:
     def _with_partner(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
         """Drop the postings that pair with no other, which is most. Hot tokens pass unexamined."""
         ordinary = postings.where(~hot.contain_row())
-        meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.set_id") != F.col("b.set_id"))
-        paired = ordinary.alias("a").join(ordinary.alias("b"), meet & self._may_match(), "left_semi")
+        # Spark infers no filters from one opaque condition, so both sides can share one shuffle.
+        fit = F.equal_null(self._may_match() & (F.col("a.set_id") != F.col("b.set_id")), F.lit(True))
+        meet = (F.col("a.token") == F.col("b.token")) & fit
+        paired = ordinary.alias("a").join(ordinary.alias("b"), meet, "left_semi")
         return paired.unionByName(postings.where(hot.contain_row()))
 
     def _may_match(self) -> Column:
