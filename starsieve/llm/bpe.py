@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.arrays import ID_BYTES, ID_TYPE, buffers, byte_lengths, glued, portions
 from starsieve.llm.documents import document_key, ids_and_texts
-from starsieve.llm.execution import Batches, map_batches, ship_library, staged
+from starsieve.llm.execution import Batches, map_batches, prepare_workers, staged
 from starsieve.llm.tokenization import encoder_for, share_tokenizer
 from starsieve.sources.storage import Location
 
@@ -104,7 +104,7 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     tokens to put the texts together again. Null gives an empty text, unknown ids are skipped, and
     bytes that are not UTF-8 become U+FFFD.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     vocabulary = spark.sparkContext.broadcast(piece_table(spark, tokenizer_path))
 
     @F.arrow_udf("string")

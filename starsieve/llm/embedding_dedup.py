@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.arrays import binary_as_rows, rows_as_binary
 from starsieve.llm.documents import digest
-from starsieve.llm.execution import ship_library, staged
+from starsieve.llm.execution import prepare_workers, staged
 from starsieve.llm.neighbours import compare_in_tiles, local_components, with_component_id
 from starsieve.llm.quantizer import Quantizer
 from starsieve.operators.skew import HotKeys, lookup_join
@@ -106,7 +106,7 @@ def _listed(nodes: DataFrame, quantizer: Broadcast) -> DataFrame:
         fields = [pa.array(list(lists)), rows_as_binary(codes), pa.array(errors)]
         return pa.StructArray.from_arrays(fields, ["lists", "code", "error"])
 
-    ship_library(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     indexed = nodes.select("node", "n_rows", "embedding", index("embedding").alias("entry"))
     entries = staged(indexed.select("*", "entry.*").drop("entry"), "vector-index")
     members = entries.withColumns({"cell": F.col("lists")[0], "is_probe": F.lit(False)})

@@ -17,6 +17,7 @@ from starsieve.sources.storage import new_workspace
 Batches = Iterator[pa.RecordBatch]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -41,11 +42,14 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python tasks.
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session, once, for Python tasks that call into this library.
 
-    If it runs from an archive, ``--py-files`` has done that already.
+    Unless the session sets their size, batches become small enough for whole texts. The library
+    is sent to the executors; if it runs from an archive, ``--py-files`` has done that already.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     package = Path(starsieve.__file__).parent
     if not package.is_dir():
         return
@@ -61,7 +65,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """``mapInArrow`` for a task that calls into this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm.documents import whole_text, with_new_text
-from starsieve.llm.execution import ship_library
+from starsieve.llm.execution import prepare_workers
 
 # Characters that are rare in prose and common in markup and spam.
 SYMBOLS = "#*$%&|<>"
@@ -105,7 +105,7 @@ def _judged(documents: DataFrame, carried: Column, rules: QualityRules) -> DataF
             rule = rule.when(holds(line), name)
         return F.struct(line_no.alias("line_no"), rule.alias("rule"), line.alias("line"))
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(carried, whole_text().alias("text"))
     lines = F.transform(F.split("text", "\n"), ruled)
     # Exploding keeps later filters from being pushed down, which would run the rules twice.

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from starsieve.llm.arrays import binary_as_rows, rows_as_binary
 from starsieve.llm.documents import document_key, whole_text
-from starsieve.llm.execution import ship_library, staged
+from starsieve.llm.execution import prepare_workers, staged
 from starsieve.llm.neighbours import compare_in_tiles, local_components, with_component_id
 from starsieve.operators.skew import HotKeys, lookup_join
 
@@ -85,7 +85,7 @@ def pivot_table(rows: DataFrame, row_id: Column) -> DataFrame:
     def distances(fingerprints: pa.Array) -> pa.Array:
         return rows_as_binary(np.bitwise_count(_unsigned(fingerprints)[:, None] ^ _PIVOTS))
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     nodes = rows.groupBy("node").agg(F.min(row_id).alias("first_id"), F.count("*").alias("n_rows"))
     return staged(nodes.withColumn("distances", distances("node")), "pivot-table")
 
@@ -137,7 +137,7 @@ def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([_simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     node = fingerprint(whole_text().cast("binary"))
     return documents.select(document_key().alias("key"), node.alias("node"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm import urls
 from starsieve.llm.documents import whole_text
-from starsieve.llm.execution import ship_library, staged
+from starsieve.llm.execution import prepare_workers, staged
 from starsieve.operators.components import connected_components
 from starsieve.operators.skew import lookup_join
 
@@ -88,7 +88,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
         found = [list(_targets(url.as_py(), text.as_py())) for url, text in zip(page_urls, markups)]
         return pa.array(found, pa.list_(pa.string()))
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     texts = pages.select(whole_text("url").alias("url"), whole_text("html").alias("html"))
     linking = texts.where(F.col("html").rlike(_MAY_LINK))
     return linking.select("url", F.explode_outer(targets("url", "html")).alias("target"))
