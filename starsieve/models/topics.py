@@ -1,74 +1,101 @@
 """What reviews talk about."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.functions.conform import NULL_TEXT
 from starsieve.functions.text import words
 from starsieve.sources.storage import materialize
 
-_VOCABULARY_SIZE = 10_000
+# Every word is hashed into one of these buckets, so no vocabulary has to be kept or cut.
+_WORD_BUCKETS = 2**17
+
+_PASSES = 15
 _TERMS_SHOWN = 8
 
-# A word must occur in this many reviews and in this share of them at least ...
-_MIN_REVIEWS, _MIN_SHARE = 2, 0.001
-# ... and is filler if it occurs in more than this share.
-_MAX_SHARE = 0.05
+# How much a word counts that is tied to no business at all; one that is fully tied counts 1.
+_LEAST_FOCUS = 0.003
 
-# Online learning takes this many steps, each over its part of the reviews or this many at least.
-_STEPS, _MIN_STEP_REVIEWS = 20, 2_000
+# A word's tie to businesses is half believed once this many use it, which mutes proper names.
+_PRIOR_BUSINESSES = 10
 
 
 def review_topics(reviews: DataFrame, n_topics: int = 10, seed: int = 7) -> DataFrame:
     """Per ``topic``: its leading ``terms``, and the count, share and mean stars of its reviews.
 
-    Topics are learned by online latent Dirichlet allocation over whole texts. Every review counts
-    under its strongest topic, or under a null topic if it has no telling word.
+    Topics are clusters of reviews by the cosine of their weighted words, and every pass of the fit
+    sees every review. No word is dropped, but one weighs less the more reviews use it, and the
+    less it recurs among the reviews of one business. That sets subjects apart from turns of phrase.
+    Reviews without a word, or with just the placeholder of a null text, have a null topic.
     """
-    n_reviews = reviews.count()
-    worded = reviews.select("stars", F.array_distinct(words(F.col("text"))).alias("words"))
-    vocabulary = _vocabulary(worded, n_reviews)
-    if vocabulary:
-        assigned, terms = _assign_topics(worded, vocabulary, n_reviews, n_topics, seed)
-    else:
-        assigned, terms = worded.withColumn("topic", F.lit(None).cast("int")), [""]
-    return assigned.groupBy("topic", F.get(F.lit(terms), "topic").alias("terms")).agg(
+    text = F.nullif("text", F.lit(NULL_TEXT))
+    worded = reviews.select("business_id", "stars", F.array_distinct(words(text)).alias("words"))
+    worded = materialize(worded, "review-words")
+    telling = worded.where(F.size("words") > 0)
+    assigned, terms = worded.where(F.size("words") == 0).select("stars", F.lit(None).cast("int")), [""]
+    if n_telling := telling.count():
+        clustered, terms = _clustered(telling, _word_weights(telling, n_telling), n_topics, seed)
+        assigned = assigned.union(clustered)
+    topics = assigned.toDF("stars", "topic")
+    return topics.groupBy("topic", F.get(F.lit(terms), "topic").alias("terms")).agg(
         F.count("*").alias("n_reviews"),
-        (F.count("*") / n_reviews).alias("share"),
+        (F.count("*") / worded.count()).alias("share"),
         F.avg("stars").alias("avg_stars"),
     )
 
 
-def _vocabulary(worded: DataFrame, n_reviews: int) -> list[str]:
-    fewest = max(_MIN_REVIEWS, n_reviews * _MIN_SHARE)
-    word = F.col("word")
-    commonest = (
-        worded.select(F.explode_outer("words").alias("word"))
-        .groupBy("word")
+def _bucket(word: str) -> Column:
+    """Where ``HashingTF`` puts a word's hash. It hashes numbers as SQL does, but not strings."""
+    return F.pmod(F.hash(F.hash(word)), _WORD_BUCKETS).alias("bucket")
+
+
+def _word_weights(telling: DataFrame, n_reviews: int) -> np.ndarray:
+    """Per bucket, its inverse document frequency times its correlation within businesses."""
+    uses, size = F.col("count"), F.col("size")
+    per_business = (
+        telling.select("business_id", F.explode("words").alias("word"))
+        .groupBy("business_id", _bucket("word"))
         .count()
-        .where(F.col("count").between(fewest, n_reviews * _MAX_SHARE))
-        .where((F.length(word) > 2) & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .orderBy(F.desc("count"), "word")
-        .take(_VOCABULARY_SIZE)
+        .join(telling.groupBy("business_id").agg(F.count("*").alias("size")), "business_id", "left")
     )
-    return [row["word"] for row in commonest]
+    share = F.least(F.sum(uses), F.lit(n_reviews)) / (n_reviews + 1)
+    recurrence = F.sum(F.try_divide(uses * (uses - 1.0), size - 1)) / F.sum(uses)
+    belief = F.count("*") / (F.count("*") + _PRIOR_BUSINESSES)
+    focus = F.greatest(belief * (recurrence - share) / (1 - share), F.lit(_LEAST_FOCUS))
+    found = per_business.groupBy("bucket").agg((-F.log(share) * focus).alias("weight")).toArrow()
+    weights = np.zeros(_WORD_BUCKETS)
+    weights[found["bucket"].to_numpy()] = found["weight"].to_numpy()
+    return weights
 
 
-def _assign_topics(
-    worded: DataFrame, vocabulary: list[str], n_reviews: int, n_topics: int, seed: int
+def _clustered(
+    telling: DataFrame, weights: np.ndarray, n_topics: int, seed: int
 ) -> tuple[DataFrame, list[str]]:
-    """The reviews with their strongest ``topic``, and the leading terms of each topic."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = materialize(counter.transform(worded).drop("words"), "word-counts")
-    part = min(1.0, max(1 / _STEPS, _MIN_STEP_REVIEWS / n_reviews))
-    model = LDA(
-        k=n_topics, maxIter=_STEPS, subsamplingRate=part, learningOffset=2.0, seed=seed
-    ).fit(counted)
-    described = sorted(model.describeTopics(_TERMS_SHOWN).collect())
-    terms = [", ".join(vocabulary[i] for i in row["termIndices"]) for row in described]
-
-    mixed = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    strongest = F.array_position("mix", F.array_max("mix")).cast("int") - 1
-    return mixed.withColumn("topic", F.when(F.array_max("mix") > 0, strongest)), terms
+    """The ``stars`` and ``topic`` of each review, and the leading terms of each topic."""
+    hashing = HashingTF(numFeatures=_WORD_BUCKETS, inputCol="hashes", outputCol="buckets")
+    weighing = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="buckets", outputCol="features"
+    )
+    hashed = telling.withColumn("hashes", F.transform("words", lambda word: F.hash(word)))
+    vectors = weighing.transform(hashing.transform(hashed))
+    model = KMeans(
+        k=n_topics, maxIter=_PASSES, distanceMeasure="cosine", predictionCol="topic", seed=seed
+    ).fit(vectors)
+    leading = [
+        [bucket for bucket in np.argsort(-centre)[:_TERMS_SHOWN].tolist() if centre[bucket] > 0]
+        for centre in model.clusterCenters()
+    ]
+    names = _commonest_words(telling, {bucket for buckets in leading for bucket in buckets})
+    terms = [", ".join(names[bucket] for bucket in buckets) for buckets in leading]
+    return model.transform(vectors).select("stars", "topic"), terms
+
+
+def _commonest_words(telling: DataFrame, buckets: set[int]) -> dict[int, str]:
+    used = telling.select(F.explode("words").alias("word")).where(_bucket("word").isin(buckets))
+    counts = used.groupBy("word").count()
+    commonest = F.max_by("word", F.struct("count", "word"))
+    return dict(counts.groupBy(_bucket("word")).agg(commonest).collect())
