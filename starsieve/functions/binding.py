@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside one expression."""
+"""Names for values: of columns, and inside one expression."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, in which dots and backquotes mean nothing."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it.
 

@@ -7,6 +7,7 @@ The outcomes are computed inside higher-order functions, which keeps them out of
 generated code. There, even nine fields make a method too large for the JIT compiler.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions import conversions, json_values
 from starsieve.functions.binding import let
-from starsieve.functions.json_values import as_array, as_text, is_missing
+from starsieve.functions.json_values import as_array, as_text, full_text, is_missing
 from starsieve.functions.text import split_list
 from starsieve.rules import BAD_VALUE, EXPECTED_ARRAY, EXPECTED_RECORD, MISSING_REQUIRED, Rules
 from starsieve.schema import Field, Schema
@@ -50,6 +51,40 @@ def failure(code: str, path: Column | None = None, *detail: Column) -> Column:
     )
 
 
+def missing_paths(fields: tuple[Field, ...], value: Column, prefix: Column) -> Column:
+    """The path of every required field that an object lacks, at any depth, in schema order.
+
+    Nothing is converted. A value that is no object lacks nothing.
+    """
+
+    def lacking(field: Field, member: Column) -> Iterator[Column]:
+        path = F.concat(prefix, F.lit(field.name))
+
+        def in_element(item: Column, index: Column) -> Column:
+            return missing_paths(field.fields, item, F.format_string("%s[%d].", path, index))
+
+        if field.required:
+            yield F.when(is_missing(member), F.array(path)).otherwise(nothing)
+        if field.is_record and field.repeated:
+            yield F.coalesce(F.flatten(F.transform(as_array(member), in_element)), nothing)
+        elif field.is_record:
+            yield missing_paths(field.fields, member, F.concat(path, F.lit(".")))
+
+    def check(members: Column) -> Column:
+        found = [paths for field in demanding for paths in lacking(field, members[field.name])]
+        return F.when(F.isnotnull(members), F.concat(*found)).otherwise(nothing)
+
+    nothing = F.array().cast("array<string>")
+    demanding = [field for field in fields if _demands_something(field)]
+    if not demanding:
+        return nothing
+    return let(json_values.as_members(value, [field.name for field in demanding]), check)
+
+
+def _demands_something(field: Field) -> bool:
+    return field.required or any(map(_demands_something, field.fields))
+
+
 def _member_outcomes(
     fields: tuple[Field, ...], value: Column, prefix: Column, rules: Rules
 ) -> Column:
@@ -83,7 +118,7 @@ def _failure_if_null(field: Field, value: Column, path: Column, rules: Rules) ->
     elif field.is_record:
         unfit = failure(EXPECTED_RECORD, path)
     else:
-        quoted = F.substring(F.coalesce(as_text(value), F.lit("null")), 1, QUOTED_CHARACTERS)
+        quoted = F.substring(F.coalesce(full_text(value), F.lit("null")), 1, QUOTED_CHARACTERS)
         unfit = failure(BAD_VALUE, path, F.lit(f" ({field.type}): "), quoted)
 
     if field.required:
@@ -120,7 +155,7 @@ def _array(field: Field, value: Column, path: Column, rules: Rules, if_null: Col
     elements = as_array(value)
     if field.name in rules.split_fields and not field.is_record:
         listed = split_list(as_text(value)).cast("array<variant>")
-        elements = F.coalesce(elements, F.when(json_values.is_string(value), listed))
+        elements = F.coalesce(elements, F.when(json_values.json_kind(value) == "string", listed))
     return let(F.transform(elements, check), assemble)
 
 
@@ -141,7 +176,7 @@ def _converted(declared_type: str, value: Column, rules: Rules) -> Column:
             return flag if rules.keep_nulls else F.when(is_missing(value), False).otherwise(flag)
         case _:
             like_string = declared_type == "STRING" or rules.unknown_as_string
-            text = conversions.to_string(value) if like_string else as_text(value)
+            text = conversions.to_string(value) if like_string else full_text(value)
             return text if rules.keep_nulls else F.coalesce(text, F.lit(NULL_TEXT))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsieve.functions.binding import let
-from starsieve.functions.json_values import as_text, is_boolean, is_string
+from starsieve.functions.json_values import as_text, full_text, is_boolean, is_string, shelved_number
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -31,25 +31,30 @@ _MAX_BIGINT = 2**63 - 1
 
 def to_string(value: Column) -> Column:
     """Strings unchanged, booleans as ``True`` and ``False``, other values as JSON text."""
-    text = as_text(value)
-    return F.when(is_boolean(value), F.translate(text, "tf", "TF")).otherwise(text)
+
+    def capitalize_boolean(text: Column) -> Column:
+        is_flag = text.isin("true", "false") & is_boolean(value)
+        return F.when(is_flag, F.translate(text, "tf", "TF")).otherwise(text)
+
+    return full_text(value, capitalize_boolean)
 
 
 def to_integer(value: Column) -> Column:
     """Numbers truncated toward zero, booleans as 1 and 0, and digit strings, within 64 bits."""
-    kind, number = F.schema_of_variant(value), F.try_variant_get(value, "$", "bigint")
-    return (
-        F.when(~kind.isin("STRING", "DOUBLE"), number)
-        .when(kind == "STRING", _number_in_text(value, _INTEGER).try_cast("bigint"))
-        # The cast turns the double 2**63 into the largest bigint, which no double equals.
-        .when(number < _MAX_BIGINT, number)
-    )
+
+    def convert(kind: Column) -> Column:
+        written = _number_in_text(value, _INTEGER).try_cast("bigint")
+        exact = F.try_variant_get(value, "$", "bigint")
+        return F.when(kind == "STRING", written).when(kind != "DOUBLE", exact)
+
+    # The cast turns the double 2**63 into the largest bigint, which no double equals.
+    truncated = let(_number(value).try_cast("bigint"), lambda n: F.when(n < _MAX_BIGINT, n))
+    return F.coalesce(let(F.schema_of_variant(value), convert), truncated)
 
 
 def to_float(value: Column) -> Column:
     """Numbers, booleans as 1 and 0, and decimal strings."""
-    written = _number_in_text(value, _DECIMAL).try_cast("double")
-    return F.when(is_string(value), written).otherwise(F.try_variant_get(value, "$", "double"))
+    return F.coalesce(_number(value), _number_in_text(value, _DECIMAL).try_cast("double"))
 
 
 def to_boolean(value: Column, lenient: bool = False) -> Column:
@@ -81,7 +86,7 @@ def epoch_to_timestamp(value: Column) -> Column:
         micros = whole * 1_000_000 + F.rint((seconds - whole) * 1e6).cast("bigint")
         return F.when(_in_calendar(seconds), F.timestamp_micros(micros))
 
-    return F.when(~is_string(value), let(F.try_variant_get(value, "$", "double"), instant))
+    return let(_number(value), instant)
 
 
 def text_to_timestamp(value: Column, plain_only: bool = False) -> Column:
@@ -99,6 +104,12 @@ def to_timestamp(value: Column, plain_only: bool = False) -> Column:
     return F.coalesce(epoch_to_timestamp(value), text_to_timestamp(value, plain_only))
 
 
+def _number(value: Column) -> Column:
+    """A number or boolean as a double; null for a string."""
+    plain = F.try_variant_get(value, "$", "double")
+    return F.when(is_string(value), shelved_number(value)).otherwise(plain)
+
+
 def _in_calendar(seconds: Column) -> Column:
     return (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
 

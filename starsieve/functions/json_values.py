@@ -2,36 +2,60 @@
 
 A VARIANT keeps apart what a typed ``from_json`` merges: an absent key, a null, and values of the
 wrong JSON type, such as ``4.0`` and ``"4.0"``.
+
+It cannot hold a number beyond a double, nor nesting of any depth. In the rare text with such a
+value, that value is *shelved* before parsing: turned into a marked string of its own spelling.
+:func:`full_text`, :func:`shelved_number` and :func:`json_kind` see through the marks.
 """
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsieve.functions.binding import let, named
+
 # A key that no input can know, and so cannot forge.
-_SEAL = secrets.token_hex(8)
+_SEAL = f"seal{secrets.token_hex(8)}"
+
+# What encloses a shelved value, and what stands for its quotes and backslashes.
+_SHELF, _SHELF_END, _QUOTE, _BACKSLASH = (_SEAL + letter for letter in "<>qx")
 
-# Deeper nesting counts as malformed. The parser allows more than Spark's other VARIANT functions
-# can walk without overflowing the stack, which would end the executor.
+# Deeper containers are shelved. Spark's VARIANT functions would overflow the stack on them.
 MAX_DEPTH = 400
-_PARSER_DEPTH = 1000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+
+# The start of a number that may not survive as a decimal of 38 digits or as a double.
+_UNWIELDY = r"-?(?:[\d.]{39}|[\d.]{16,}+[eE]|[\d.]++[eE][-+]?\d{3})"
+_MAY_BE_UNWIELDY = r"\d(?:[\d.]{15}|[eE][-+]?\d{3})"
+_UP_TO_UNWIELDY = (
+    rf'\G((?:{_STRING}|(?!{_UNWIELDY})[-+.\w]++|[^-+.\w"]++)*+)({_NUMBER})(?![-+.\w]|\s*+:)'
+)
+
+_UP_TO_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})*+(?:[\[\]{{}}]|.++)'
 
 _SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _UP_TO_UNPAIRED = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
 
-# Spark's names of the JSON types. Its other names are kinds of numbers.
+# Spark's names of the JSON types. Apart from STRING, its other names are kinds of numbers.
 _KINDS = {
     "VOID": "null",
     "BOOLEAN": "boolean",
-    "STRING": "string",
     "ARRAY": "array",
     "OBJECT": "object",
 }
 
+_FULL_PRECISION = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse ``[<text>,<seal>]``; null if that is no JSON.
@@ -40,8 +64,14 @@ def parse_sealed(text: Column) -> Column:
     and drops the second of two glued records. The seal comes back as the array's second element
     only if the text was exactly one value, which makes one parse enough.
     """
-    sealed = F.concat(F.lit("["), _mend_surrogates(text), F.lit(f',{{"{_SEAL}":0}}]'))
-    return F.when(~_is_too_deep(text), F.try_parse_json(sealed))
+    seal = F.lit(f',{{"{_SEAL}":0}}')
+    mended = _shelve_numbers(_mend_surrogates(text))
+    may_be_deep = (F.octet_length(text) > 2 * MAX_DEPTH) & (
+        F.regexp_count(text, F.lit(r"[\[{]")) > MAX_DEPTH
+    )
+    shallow = let(mended, lambda whole: _shelve_depths(whole, seal))
+    elements = F.when(may_be_deep, shallow).otherwise(F.concat(mended, seal))
+    return F.try_parse_json(F.concat(F.lit("["), elements, F.lit("]")))
 
 
 def unseal(sealed: Column) -> Column:
@@ -50,6 +80,11 @@ def unseal(sealed: Column) -> Column:
     return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
+def exact_json(names: Iterable[str]) -> Column:
+    """The named columns as a JSON object from which a load gets exactly these values back."""
+    return F.to_json(F.struct(*map(named, names)), _FULL_PRECISION)
+
+
 def as_members(value: Column, names: Iterable[str]) -> Column:
     """The named members of an object, matched case-sensitively; null for any other value."""
     return value.try_cast(T.StructType([T.StructField(name, T.VariantType()) for name in names]))
@@ -70,6 +105,23 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def full_text(value: Column, adjust: Callable[[Column], Column] = lambda text: text) -> Column:
+    """:func:`as_text` with what was shelved as it was written. Other text is passed to ``adjust``."""
+
+    def unshelve(text: Column) -> Column:
+        quoted = F.replace(F.replace(text, F.lit(_QUOTE), F.lit('"')), F.lit(_BACKSLASH), F.lit("\\"))
+        unmarked = F.regexp_replace(quoted, f'"?{_SHELF}|{_SHELF_END}"?', "")
+        return F.when(text.contains(_SEAL), unmarked).otherwise(adjust(text))
+
+    return let(as_text(value), unshelve)
+
+
+def shelved_number(value: Column) -> Column:
+    """The double nearest to a shelved number; null for any other value."""
+    spelling = F.regexp_extract(as_text(value), rf"\A{_SHELF}({_NUMBER}){_SHELF_END}", 1)
+    return spelling.try_cast("double")
+
+
 def member(value: Column, name: str) -> Column:
     """One member of an object; null if it is absent or the value is no object."""
     return as_members(value, [name])[name]
@@ -102,7 +154,14 @@ def json_kind(value: Column) -> Column:
     """The JSON type's name: null, boolean, number, string, array or object."""
     kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(F.isnotnull(value), F.coalesce(kinds[spark_type], F.lit("number")))
+    first = F.regexp_extract(as_text(value), rf"\A{_SHELF}(.)", 1)
+    of_string = (
+        F.when(~as_text(value).startswith(_SHELF), "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+    )
+    kind = let(spark_type, lambda name: F.when(name == "STRING", of_string).otherwise(kinds[name]))
+    return F.when(F.isnotnull(value), F.coalesce(kind, F.lit("number")))
 
 
 def _mend_surrogates(text: Column) -> Column:
@@ -114,12 +173,67 @@ def _mend_surrogates(text: Column) -> Column:
     return F.when(text.contains("\\u"), mended).otherwise(text)
 
 
-def _is_too_deep(text: Column) -> Column:
-    """Let the parser's own limit decide, for the rare text with enough brackets to matter."""
-    spare = _PARSER_DEPTH - MAX_DEPTH
-    padded = F.concat(F.repeat(F.lit("["), spare), text, F.repeat(F.lit("]"), spare))
-    return (
-        (F.octet_length(text) > 2 * MAX_DEPTH)
-        & (F.regexp_count(text, F.lit(r"[\[{]")) > MAX_DEPTH)
-        & F.isnull(F.json_array_length(padded))
+def _shelve_numbers(text: Column) -> Column:
+    shelved = F.regexp_replace(text, _UP_TO_UNWIELDY, f'$1"{_SHELF}$2{_SHELF_END}"')
+    return F.when(text.rlike(_MAY_BE_UNWIELDY), shelved).otherwise(text)
+
+
+def _shelve_depths(text: Column, seal: Column) -> Column:
+    """The text with its deep containers shelved, then the seal, then those containers in layers.
+
+    A layer holds ``MAX_DEPTH`` levels, with an empty array for whatever lies deeper. The layers are
+    parsed only to have their syntax checked.
+    """
+
+    def shelved(stretch: Column) -> Column:
+        plain = F.translate(stretch["text"], "\t\r\n", "   ")
+        hidden = F.replace(F.replace(plain, F.lit("\\"), F.lit(_BACKSLASH)), F.lit('"'), F.lit(_QUOTE))
+        opens = F.when(stretch["before"] == 0, f'"{_SHELF}')
+        closes = F.when(stretch["after"] == 0, f'{_SHELF_END}"')
+        deep = F.concat_ws("", opens, hidden, closes)
+        return F.when(stretch["layer"] == 0, stretch["text"]).otherwise(deep)
+
+    def layered(stretch: Column) -> Column:
+        comma = F.when(stretch["before"] < stretch["layer"], ",")
+        stand_in = F.when(stretch["after"] > stretch["layer"], "[]")
+        return F.when(stretch["layer"] > 0, F.concat_ws("", comma, stretch["text"], stand_in))
+
+    def assemble(stretches: Column) -> Column:
+        layers = F.transform(F.sort_array(stretches), layered)
+        return F.concat_ws("", F.transform(stretches, shelved), seal, layers)
+
+    return let(_stretches(text), assemble)
+
+
+def _stretches(text: Column) -> Column:
+    """The text cut wherever it enters or leaves a ``layer``, with those ``before`` and ``after``."""
+
+    def cut(at: Column, before: Column, layer: Column) -> Column:
+        return F.struct(at.alias("at"), before.alias("before"), layer.alias("layer"))
+
+    def progress(at: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(at.alias("at"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def advance(so_far: Column, piece: Column) -> Column:
+        opens = F.right(piece, F.lit(1)).isin("[", "{").cast("int")
+        at, depth = so_far["at"] + F.octet_length(piece), so_far["depth"] + 2 * opens - 1
+        old, new = (F.greatest((d - 1) / MAX_DEPTH, zero).cast("int") for d in (so_far["depth"], depth))
+        with_cut = F.array_append(so_far["cuts"], cut(at - opens, old, new))
+        return progress(at, depth, F.when(old != new, with_cut).otherwise(so_far["cuts"]))
+
+    def between(start: Column, end: Column) -> Column:
+        length = F.coalesce(end["at"], F.octet_length(text)) - start["at"]
+        return F.struct(
+            *(start[name].alias(name) for name in ("layer", "at", "before")),
+            end["layer"].alias("after"),
+            F.substring(text.cast("binary"), start["at"] + 1, length).cast("string").alias("text"),
+        )
+
+    def finish(found: Column) -> Column:
+        return F.zip_with(found["cuts"], F.slice(found["cuts"], 2, F.size(found["cuts"])), between)
+
+    zero = F.lit(0)
+    start = progress(zero, zero, F.array(cut(zero, zero, zero))).cast(
+        "struct<at: int, depth: int, cuts: array<struct<at: int, before: int, layer: int>>>"
     )
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), start, advance, finish)

@@ -6,12 +6,14 @@ the parsed object; and ``_error``, the first reason to reject the row, or null.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions import json_values
-from starsieve.functions.conform import failure, field_outcomes
+from starsieve.functions.binding import let
+from starsieve.functions.conform import failure, field_outcomes, missing_paths
 from starsieve.rules import (
     BAD_ENCODING,
     BATCH_RULES,
@@ -26,6 +28,9 @@ RAW = "_raw"
 DOC = "_doc"
 ERROR = "_error"
 
+# The entry in a typed column's metadata that holds its declared mode.
+_MODE = "mode"
+
 _ERROR_TYPE = "struct<error_code: string, field_path: string, error_message: string>"
 
 # Spark resolves nested lambdas one per pass, and by default gives up on deeply nested records.
@@ -51,6 +56,13 @@ def parse_json_records(records: DataFrame, column: str) -> DataFrame:
     keeps its last value; Spark offers that only as a session setting, which is switched on here.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sealed, document, error = _parsing_steps()
+    parsed = records.withColumnRenamed(column, RAW).withColumn(DOC, sealed)
+    return parsed.withColumn(DOC, document).withColumn(ERROR, error)
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
     text = F.col(RAW).cast("string")
     decodable = F.is_valid_utf8(text)
     reason = (
@@ -59,10 +71,9 @@ def parse_json_records(records: DataFrame, column: str) -> DataFrame:
         .otherwise(failure(BAD_ENCODING))
     )
     return (
-        records.withColumnRenamed(column, RAW)
-        .withColumn(DOC, F.when(decodable, json_values.parse_sealed(text)))
-        .withColumn(DOC, json_values.unseal(F.col(DOC)))
-        .withColumn(ERROR, F.when(~json_values.is_object(F.col(DOC)), reason.cast(_ERROR_TYPE)))
+        F.when(decodable, json_values.parse_sealed(text)),
+        json_values.unseal(F.col(DOC)),
+        F.when(~json_values.is_object(F.col(DOC)), reason.cast(_ERROR_TYPE)),
     )
 
 
@@ -98,7 +109,15 @@ def first_error(schema: Schema, checks: str) -> Column:
 def typed_columns(schema: Schema, checks: str) -> list[Column]:
     """The typed row, given the :func:`check_fields` column named ``checks``."""
     outcomes = F.col(checks)
-    return [outcomes[name]["value"].alias(name) for name in schema.names]
+    return [
+        outcomes[field.name]["value"].alias(field.name, metadata={_MODE: field.mode})
+        for field in schema.fields
+    ]
+
+
+def required_columns(checked: DataFrame) -> list[str]:
+    """The columns of checked rows that their schema requires, so that no valid row lacks them."""
+    return [column.name for column in checked.schema if column.metadata.get(_MODE) == "REQUIRED"]
 
 
 def project_to_schema(
@@ -120,22 +139,20 @@ def project_to_schema(
 
 
 def enforce_required(docs: DataFrame, schema: Schema) -> DataFrame:
-    """Reject the documents that lack a required top-level field, without converting anything.
+    """Reject the documents that lack a required field at any depth, without converting anything.
 
-    This is a cheap pre-check of a feed; :func:`project_to_schema` enforces REQUIRED at every
-    depth. An empty string, 0 and false are values.
+    This is a cheap pre-check of a feed. An empty string, 0 and false are values, and a nested
+    requirement applies only where its parent is an object.
     """
-    names = [field.name for field in schema.fields if field.required]
-    members = F.col("_required")
-    missing = [
-        F.when(json_values.is_missing(members[name]), failure(MISSING_REQUIRED, F.lit(name)))
-        for name in names
-    ]
-    return (
-        docs.withColumn("_required", json_values.as_members(F.col(DOC), names))
-        .withColumn(ERROR, F.coalesce(F.col(ERROR), *missing))
-        .drop("_required")
-    )
+    first = F.get(missing_paths(schema.fields, F.col(DOC), F.lit("")), 0)
+    reason = let(first, lambda path: F.when(F.isnotnull(path), failure(MISSING_REQUIRED, path)))
+    return docs.withColumn(ERROR, F.coalesce(F.col(ERROR), reason))
+
+
+def missing_required_fields(docs: DataFrame, schema: Schema) -> DataFrame:
+    """Each document once per ``field_path`` for which :func:`enforce_required` could reject it."""
+    paths = missing_paths(schema.fields, F.col(DOC), F.lit(""))
+    return docs.withColumn("field_path", F.explode(paths)).drop(DOC)
 
 
 def convert_field(docs: DataFrame, field: Field, rules: Rules, prefix: str = "") -> DataFrame:

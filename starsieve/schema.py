@@ -92,6 +92,10 @@ class Schema:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def required_names(self) -> list[str]:
+        return [field.name for field in self.fields if field.required]
+
     def field(self, name: str) -> Field:
         """The top-level field of that name."""
         if name not in self.names:
@@ -106,7 +110,7 @@ class Schema:
                 yield (field.name, *inner)
 
     def struct_type(self) -> T.StructType:
-        """The typed table's columns. All are nullable: validation enforces REQUIRED."""
+        """The typed table's columns. A table is told its ``required_names`` separately."""
         return T.StructType([T.StructField(f.name, f.column_type()) for f in self.fields])
 
     def to_json(self, indent: int | None = None) -> str:

@@ -184,14 +184,38 @@ def test_records_nest_fifteen_deep(spark):
     assert outcomes(spark, field, texts) == [good, "BAD_VALUE at " + "x[0]." * 15 + "x"]
 
 
-def test_absurd_nesting_is_rejected_and_does_not_stop_the_job(spark):
-    def nested(depth):
-        return '{"x":' * depth + "1" + "}" * depth
+def nested(depth, core="1"):
+    return '{"x":' * depth + core + "}" * depth
 
+
+def test_nesting_of_any_depth_is_kept_as_text_or_dropped_if_undeclared(spark):
     many_brackets = "[" + ",".join(['{"a":"[["}'] * 1000) + "]"
-    texts = [f'{{"x":{many_brackets}}}', *map(nested, (MAX_DEPTH, MAX_DEPTH + 1, 990, 50_000))]
-    expected = [many_brackets, nested(MAX_DEPTH - 1), *["MALFORMED_JSON"] * 3]
-    assert outcomes(spark, Field("x", "STRING"), texts) == expected
+    forked = nested(MAX_DEPTH - 3, f'[{nested(900, json.dumps(["]", chr(34), chr(92)]))},[[1e400]],2]')
+    values = [many_brackets, forked, *map(nested, (MAX_DEPTH - 1, MAX_DEPTH, 990, 50_000))]
+    texts = [f'{{"x":{value},"y":"é"}}' for value in values]
+    assert outcomes(spark, Field("x", "STRING"), texts) == values
+    assert outcomes(spark, Field("y", "STRING"), texts) == ["é"] * len(values)
+
+
+def test_broken_deep_nesting_is_rejected_and_does_not_stop_the_job(spark):
+    cores = ["", "tru", "1,", "[1}", "1[]", "[][]", '"\t"', "'a'", "{[]:1}", '"open']
+    texts = [nested(depth, core) for core in cores for depth in (MAX_DEPTH, 2 * MAX_DEPTH, 5000)]
+    texts += [nested(5000)[:-1], nested(5000) + "}", nested(5000) + " x", "[" * 50_000, "]" * 999 + "[" * 999]
+    assert outcomes(spark, Field("y", "STRING"), texts) == ["MALFORMED_JSON"] * len(texts)
+
+
+def test_numbers_of_any_size_keep_their_value(spark):
+    spellings = ["1234567890" * 4, "-" + "9" * 1001, "1e400", "1E-400", "1." + "0" * 50 + "1"]
+    texts = [f'{{"a":"1e400 \\" 1e400","x":{number} }}' for number in spellings]
+    broken = ['{1e400:1}', '{"x":01e400}', '{"x":1e400e1}', '{"x":1e400 1}']
+    assert outcomes(spark, Field("x", "TIME"), [*texts, '{"x":[1e400,"1e400"]}', *broken]) == [
+        *spellings,
+        '[1e400,"1e400"]',
+        *["MALFORMED_JSON"] * 4,
+    ]
+    assert outcomes(spark, Field("a", "STRING"), texts) == ['1e400 " 1e400'] * 5
+    assert outcomes(spark, Field("x", "NUMERIC"), texts) == list(map(float, spellings))
+    assert outcomes(spark, Field("x", "INTEGER"), texts) == [BAD, BAD, BAD, 0, 1]
 
 
 def test_unpaired_surrogates_are_replaced_and_do_not_stop_the_job(spark):
