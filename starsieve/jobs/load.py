@@ -7,16 +7,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starsieve.operators.caching import cached
-from starsieve.operators.validation import build_error_rows, route_valid_errors, validate
+from pyspark.sql import functions as F
+
+from starsieve.operators.validation import (
+    ERROR,
+    RAW,
+    build_error_rows,
+    required_columns,
+    validate,
+)
 from starsieve.rules import BATCH_RULES, Rules
 from starsieve.schema import Schema, SchemaDocument
 from starsieve.sources.files import scan_json_lines
-from starsieve.sources.tables import LoadTable, TableName, open_table
+from starsieve.sources.storage import shared_folder, unique_name
+from starsieve.sources.tables import AppendTable, LoadTable, TableName, open_table
 
 log = logging.getLogger(__name__)
 
+# The column that parts a draft. Its name is random, so that no declared field can have it.
+_IS_VALID = f"valid_{unique_name()}"
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -37,22 +47,38 @@ class Destination:
 
     def create(self, checked: DataFrame) -> None:
         """Create the absent tables, and refuse one with other columns, before any row is read."""
-        valid, errors = self._split(checked)
-        self.table.create(valid.schema)
-        self.error_table.create(errors.schema)
+        self.table.create(checked.drop(ERROR, RAW).schema, required_columns(checked))
+        create_error_table(self.error_table, self._error_rows(checked))
 
     def append(self, checked: DataFrame, load_id: str | None = None) -> None:
-        """Append each checked row to one of the tables, validating it only once."""
-        with cached(checked):
-            valid, errors = self._split(checked)
-            self.table.append(valid, load_id)
-            self.error_table.append(errors, load_id)
+        """Append each checked row to one of the tables, which exist, in one pass over the input.
+
+        The rows are written once, to a draft with a folder per verdict. That of the valid rows
+        becomes the load, and only the rejects are read again. Nothing is kept on the executors.
+        """
+        spark, table, load_id = checked.sparkSession, self.table, load_id or unique_name()
+        is_proven = set(table.required()) <= set(required_columns(checked))
+        can_move = is_proven and isinstance(table, AppendTable)
+        with (table.folder if can_move else shared_folder(spark)).draft() as draft:
+            judged = checked.withColumn(_IS_VALID, F.isnull(ERROR))
+            judged.write.parquet(draft.path, partitionBy=_IS_VALID)
+            good, bad = ((draft / f"{_IS_VALID}={flag}").make_folder() for flag in ("true", "false"))
+            valid, rejected = (spark.read.schema(checked.schema).parquet(f.path) for f in (good, bad))
             if log.isEnabledFor(logging.INFO):
-                log.info("checked %d records, rejected %d", checked.count(), errors.count())
+                log.info("load %s: %d valid, %d rejected", load_id, valid.count(), rejected.count())
+            if can_move:
+                table.append(valid.drop(ERROR, RAW), load_id, written=good)
+            else:
+                table.append(valid.drop(ERROR, RAW), load_id)
+            self.error_table.append(self._error_rows(rejected), load_id)
+
+    def _error_rows(self, rejected: DataFrame) -> DataFrame:
+        return build_error_rows(rejected, self.error_detail, self.keep)
+
 
-    def _split(self, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-        valid, rejected = route_valid_errors(checked)
-        return valid, build_error_rows(rejected, self.error_detail, self.keep)
+def create_error_table(table: LoadTable, error_rows: DataFrame) -> None:
+    """Create a table for such rows if it is absent; it will refuse a null ``id``."""
+    table.create(error_rows.schema, required=["id"])
 
 
 def ingest_batch(

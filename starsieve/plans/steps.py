@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.functions.json_values import is_object, member
+from starsieve.functions.json_values import full_text, is_object, member
 from starsieve.operators import validation
 from starsieve.operators.stacking import stack
 from starsieve.operators.validation import DOC, ERROR, RAW
@@ -33,7 +33,7 @@ def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review line as a normalised JSON document, or the reason why it is none."""
     docs = validation.parse_json_records(Dataset(spark, data_dir).lines("review"), "line")
-    document = F.when(F.isnull(ERROR), F.to_json(DOC))
+    document = F.when(F.isnull(ERROR), full_text(F.col(DOC)))
     return docs.select("line_id", document.alias("document"), f"{ERROR}.error_code")
 
 
@@ -45,14 +45,21 @@ def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = validation.unwrap_envelope(
         docs.withColumn("wrapped", is_object(member(F.col(DOC), key))), key
     )
-    return docs.select("message_id", "wrapped", F.to_json(DOC).alias("document"))
+    return docs.select("message_id", "wrapped", full_text(F.col(DOC)).alias("document"))
 
 
 def enforce_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review line with the first required field that it lacks, if it parses at all."""
+    """Each check-in line with the first required field that it lacks, if it parses at all."""
     data = Dataset(spark, data_dir)
-    docs = validation.parse_json_records(data.lines("review"), "line")
-    return validation.enforce_required(docs, data.schema("review")).select("line_id", *_CAUSE)
+    docs = validation.parse_json_records(data.lines("checkin"), "line")
+    return validation.enforce_required(docs, data.schema("checkin")).select("line_id", *_CAUSE)
+
+
+def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every required field that a check-in line lacks, inside records and their arrays too."""
+    data = Dataset(spark, data_dir)
+    docs = validation.json_objects(data.lines("checkin").select("line_id", "line"), "line")
+    return validation.missing_required_fields(docs, data.schema("checkin"))
 
 
 def project_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +87,8 @@ def build_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listings, moved into a table that was created from the business schema."""
     data, table = Dataset(spark, data_dir), new_table(spark, "businesses")
-    table.create(data.schema("business").struct_type())
+    schema = data.schema("business")
+    table.create(schema.struct_type(), schema.required_names)
     table.append(data.businesses)
     return table.read()
 

@@ -55,7 +55,11 @@ class Location:
         """The entries that Spark would read, in order of name; none if the folder is absent."""
         if not self.exists():
             return []
-        names = sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._handle))
+        # All paths come from the JVM in one string, as a call per entry takes a millisecond.
+        jvm, entries = self.spark._jvm, self._fs.listStatus(self._handle)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
     def make_folder(self) -> Location:

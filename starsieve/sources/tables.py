@@ -9,13 +9,19 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import compress
+from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from starsieve.functions.binding import named
+from starsieve.operators.skew import broadcast_if_few
 from starsieve.sources.storage import Location, unique_name
 
 CATALOG_PREFIX = "catalog:"
@@ -24,12 +30,26 @@ CATALOG_PREFIX = "catalog:"
 MERGE_ORDER = "_merge_order"
 
 _COLUMNS_FILE = "_columns.json"
+_SIZE_FILE = "_bytes"
+_WITHDRAWN = "_withdrawn"
+_LOAD_PREFIX = "load_id="
+_NULL_FOUND = "a required column was offered a null"
 
 
 class TableError(ValueError):
     """A table is absent, or is not what a job was told to write to."""
 
 
+class NullsRefused(TableError):
+    """An append held a null in a required column, so none of its rows were stored."""
+
+    def __init__(self, n_offered: int, n_violating: int, columns: list[str]):
+        super().__init__(f"{n_violating} of {n_offered} rows lack {' or '.join(columns)}")
+        self.n_offered = n_offered
+        self.n_violating = n_violating
+        self.columns = columns
+
+
 class AppendTable:
     """An append-only Parquet table with one ``load_id=<id>`` folder per load."""
 
@@ -40,36 +60,65 @@ class AppendTable:
     def exists(self) -> bool:
         return (self.folder / _COLUMNS_FILE).exists()
 
-    def create(self, columns: StructType) -> None:
-        """Create the table if it is absent. An existing one must have the same columns."""
+    def create(self, columns: StructType, required: Sequence[str] = ()) -> None:
+        """Create the table if it is absent; it will refuse nulls in the ``required`` columns.
+
+        An existing table must have the same columns, and keeps its own requirements.
+        """
         if self.exists():
             _require_columns(self.folder, _read_columns(self.folder), columns)
         elif self.folder.children():
             raise TableError(f"{self.folder} holds other data; register it as a catalog table")
         else:
+            declared = [StructField(c.name, c.dataType, c.name not in required) for c in columns]
             with self.folder.draft() as draft:
-                draft.write_text(columns.json())
+                draft.write_text(StructType(declared).json())
                 draft.move_to(self.folder / _COLUMNS_FILE)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows, creating the table if need be. A ``load_id`` is stored at most once."""
+    def required(self) -> list[str]:
+        return [column.name for column in _read_columns(self.folder) if not column.nullable]
+
+    def append(
+        self, rows: DataFrame, load_id: str | None = None, written: Location | None = None
+    ) -> None:
+        """Add rows, creating the table if need be. A ``load_id`` is stored at most once.
+
+        Raises :class:`NullsRefused` if a required column has a null. Rows that are known to have
+        none, and are already ``written`` to a draft in the table's folder, are just moved in.
+        """
         if load_id and self.has_load(load_id):
-            _compute_only(rows)
+            if not written:
+                _compute_only(rows)
             return
         self.create(rows.schema)
-        with self.folder.draft() as draft:
-            rows.write.parquet(draft.path)
-            draft.move_to(self.folder / _load_name(load_id or unique_name()))
+        target = self.folder / _load_name(load_id or unique_name())
+        if written:
+            written.move_to(target)
+            return
+        with self.folder.draft() as draft, _refusing_nulls(rows, self.required()) as guarded:
+            guarded.write.parquet(draft.path)
+            draft.move_to(target)
 
     def has_load(self, load_id: str) -> bool:
-        return (self.folder / _load_name(load_id)).exists()
+        """Whether the load was stored, even if it has been withdrawn since."""
+        name = _load_name(load_id)
+        return (self.folder / name).exists() or (self.folder / _WITHDRAWN / name).exists()
+
+    def load_ids(self) -> list[str]:
+        return [unquote(load.name.removeprefix(_LOAD_PREFIX)) for load in self.folder.children()]
+
+    def withdraw(self, chosen: Callable[[str], bool]) -> None:
+        """Hide the loads with chosen ids from readers. Their files stay, under ``_withdrawn``."""
+        aside = (self.folder / _WITHDRAWN).make_folder()
+        for name in map(_load_name, filter(chosen, self.load_ids())):
+            (self.folder / name).move_to(aside / name)
 
     def read(self) -> DataFrame:
         """The rows that are stored now; later loads do not show up in them.
 
-        The loads are named one by one, since Spark takes two reads of one folder for the same.
+        Spark finds the loads by a pattern, since it takes two reads of one folder for the same.
         """
-        loads = [load.path for load in self.folder.children()]
+        loads = [f"{self.folder}/{_LOAD_PREFIX}*"] if self.folder.children() else []
         return self.spark.read.schema(_read_columns(self.folder)).parquet(*loads)
 
 
@@ -86,16 +135,24 @@ class CatalogTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def create(self, columns: StructType) -> None:
-        """Create the table if it is absent. An existing one must have the same columns."""
+    def create(self, columns: StructType, required: Sequence[str] = ()) -> None:
+        """As for :class:`AppendTable`. Spark's own formats forget NOT NULL, but keep metadata."""
         if self.exists():
             _require_columns(self.name, self.spark.table(self.name).schema, columns)
         else:
-            self.spark.catalog.createTable(self.name, schema=columns)
+            declared = [
+                StructField(c.name, c.dataType, metadata={"required": c.name in required})
+                for c in columns
+            ]
+            self.spark.catalog.createTable(self.name, schema=StructType(declared))
+
+    def required(self) -> list[str]:
+        return [c.name for c in self.spark.table(self.name).schema if c.metadata.get("required")]
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         self.create(rows.schema)
-        rows.to(self.spark.table(self.name).schema).write.insertInto(self.name)
+        with _refusing_nulls(rows, self.required()) as guarded:
+            guarded.to(self.spark.table(self.name).schema).write.insertInto(self.name)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
@@ -134,9 +191,15 @@ class SnapshotTable:
         with self.folder.draft() as draft:
             rows.write.parquet(draft.path, partitionBy=list(partition_by))
             (draft / _COLUMNS_FILE).write_text(rows.schema.json())
+            (draft / _SIZE_FILE).write_text(str(draft.size()))
             draft.move_to(successor)
         return self
 
+    def size(self) -> int:
+        """The bytes of the current rows, as noted when they were written."""
+        note = self.current_folder() / _SIZE_FILE
+        return int(note.read_text()) if note.exists() else 0
+
     def columns(self) -> StructType:
         return _read_columns(self.current_folder())
 
@@ -156,8 +219,10 @@ class KeyedTable(ABC):
     Keys such as review ids are spread over all files, so a rewrite per merge would cost the whole
     table each time. A merge therefore stores only its own rows, which readers resolve against the
     older ones, and the table is rewritten once the merges reach ``rewrite_share`` of its size.
+    Only stored rows whose ``keys`` occur in a merge are resolved; the others are a plain scan.
     """
 
+    keys: tuple[str, ...]
     rewrite_share = 0.2
 
     def __init__(self, spark: SparkSession, path: str | Location):
@@ -169,8 +234,9 @@ class KeyedTable(ABC):
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Reduce stored and merged rows to the table's rows, with the same columns.
 
-        The result must not depend on whether merges are resolved one by one or all at once. The
-        column ``MERGE_ORDER`` tells later merges from earlier ones, and need not be returned.
+        Rows may affect each other only if their ``keys`` are equal, and the result must not depend
+        on whether merges are resolved one by one or all at once. The column ``MERGE_ORDER`` tells
+        later merges from earlier ones, and need not be returned.
         """
 
     def exists(self) -> bool:
@@ -197,7 +263,7 @@ class KeyedTable(ABC):
         pending = self._pending()
         order = len(pending.folder.children()) + 1
         pending.append(rows.withColumn(MERGE_ORDER, F.lit(order)), merge_id)
-        if pending.folder.size() >= self.rewrite_share * self._stored.current_folder().size():
+        if pending.folder.size() >= self.rewrite_share * self._stored.size():
             self.rewrite()
 
     def has_merge(self, merge_id: str) -> bool:
@@ -225,10 +291,15 @@ class KeyedTable(ABC):
         pending = self._merges_after(version)
         if not pending.exists():
             return self._stored.read(version)
-        rows = pending.read()
-        if version:
-            rows = self._stored.read(version).withColumn(MERGE_ORDER, F.lit(0)).unionByName(rows)
-        return self._resolved(rows)
+        merged = pending.read()
+        if not version:
+            return self._resolved(merged)
+        stored = self._stored.read(version)
+        touched = broadcast_if_few(merged.select(*self.keys).distinct(), merged.count())
+        same_keys = [stored[key].eqNullSafe(touched[key]) for key in self.keys]
+        affected = stored.join(touched, same_keys, "left_semi").withColumn(MERGE_ORDER, F.lit(0))
+        resolved = self._resolved(affected.unionByName(merged))
+        return stored.join(touched, same_keys, "left_anti").unionByName(resolved)
 
     def _pending(self) -> AppendTable:
         return self._merges_after(self._stored.version())
@@ -253,6 +324,22 @@ def open_table(spark: SparkSession, table: TableName) -> LoadTable:
     return AppendTable(spark, table)
 
 
+@contextmanager
+def _refusing_nulls(rows: DataFrame, required: list[str]) -> Iterator[DataFrame]:
+    """Rows whose write fails at a null in a required column. Only then are the nulls counted."""
+    failing = F.raise_error(_NULL_FOUND)
+    try:
+        yield rows.withColumns({name: F.coalesce(named(name), failing) for name in required})
+    except (PySparkException, Py4JJavaError) as error:
+        if _NULL_FOUND not in str(error):
+            raise
+        is_null = [F.isnull(named(name)) for name in required]
+        violates = F.array_contains(F.array(*is_null), True)
+        figures = F.count("*"), F.count_if(violates), *map(F.bool_or, is_null)
+        n_rows, n_violating, *found = rows.agg(*figures).first()
+        raise NullsRefused(n_rows, n_violating, list(compress(required, found))) from None
+
+
 def _compute_only(rows: DataFrame) -> None:
     """Read rows that are already stored: a replayed streaming batch rebuilds its state that way."""
     rows.write.format("noop").mode("append").save()
@@ -271,7 +358,7 @@ def _require_columns(table: object, stored: StructType, wanted: StructType) -> N
 
 
 def _load_name(load_id: str) -> str:
-    return f"load_id={quote(load_id, safe='')}"
+    return f"{_LOAD_PREFIX}{quote(load_id, safe='')}"
 
 
 def _version_folder(parent: Location, version: int) -> Location:

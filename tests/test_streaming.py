@@ -134,6 +134,17 @@ def test_duplicates_are_recognised_after_a_crash(spark, topic, tables, run, monk
     assert sizes(tables) == [2, 2]
 
 
+def test_rejects_enter_no_state_and_the_topic_is_read_once(spark, topic, tables, run):
+    deliver(topic, *((i, 0, "{") for i in range(20)))
+    checked = validate_stream(topic, REVIEW_SCHEMA)
+    query = reviews.load_distinct(checked, REVIEW_SCHEMA, Destination(*tables), run)
+    query.awaitTermination()
+    assert sizes(tables) == [0, 20]
+    assert {state["numRowsUpdated"] for state in query.lastProgress["stateOperators"]} == {0}
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("parseJson") == 1 and "Arrow" not in plan
+
+
 def test_a_stale_edit_changes_nothing(spark, tmp_path, topic, tables, run):
     target = reviews.CurrentReviews(spark, tmp_path / "current")
     target.start_with(build.reviews(spark, {}))
