@@ -9,10 +9,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from starsieve.operators.skew import broadcast_if_few
 from starsieve.sources.dataset import Dataset
-from starsieve.sources.storage import Location, shared_folder
+from starsieve.sources.storage import Location, materialize, shared_folder
 
 # Readers skip this at the start of a file, so a line that begins with it must not lose it there.
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -23,6 +25,9 @@ _TROUBLESOME = re.compile(r"\A[_.]|\.(?!json\Z)|[%:*?\\{}\[\]]")
 # Text files are split anywhere, so only a tiny feed needs several to occupy all cores.
 _TINY_BYTES_PER_CORE = 2**20
 
+# A larger file is delivered in parts of about this size.
+_PART_BYTES = 2**27
+
 # Spark numbers the rows of a task in the low bits of a monotonically increasing id.
 _IDS_PER_TASK = 2**33
 
@@ -30,9 +35,7 @@ _IDS_PER_TASK = 2**33
 @contextmanager
 def text_files(data: Dataset, feed: str) -> Iterator[str]:
     """The path of a folder of text files with all lines of a feed."""
-    line, opens_file = F.col("line"), F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    marked_twice = F.concat(F.lit(_BYTE_ORDER_MARK), line)
-    text = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked_twice).otherwise(line)
+    text = _written_line(opens_file=F.monotonically_increasing_id() % _IDS_PER_TASK == 0)
     with shared_folder(data.spark).draft() as scratch:
         files = scratch / feed
         data.spread_table(f"{feed}_lines", _TINY_BYTES_PER_CORE).select(text).write.text(files.path)
@@ -45,19 +48,20 @@ def delivered_files(data: Dataset, feed: str) -> Iterator[dict[str, Location]]:
 
     A file too large for one task comes as a folder of parts.
     """
-    lines = (
-        data.table(f"{feed}_lines")
-        .select(F.col("source_file").alias("file"), "line")
-        .hint("rebalance", "file")
-        .sortWithinPartitions("file", F.col("line").startswith(_BYTE_ORDER_MARK))
-    )
+    lines = data.table(f"{feed}_lines").withColumnRenamed("source_file", "file")
+    n_parts = F.ceil(F.sum(F.octet_length("line") + 1) / _PART_BYTES).alias("n_parts")
+    large = materialize(lines.groupBy("file").agg(n_parts).where("n_parts > 1"), "large-files")
+    part = F.pmod(F.xxhash64("line_id"), F.coalesce("n_parts", F.lit(1)))
+    parted = lines.join(broadcast_if_few(large), "file", "left").withColumn("part", part)
+    position = F.row_number().over(Window.partitionBy("file", "part").orderBy("line_id"))
+    texts = parted.select("file", "part", _written_line(opens_file=position == 1))
     with shared_folder(data.spark).draft() as scratch:
-        lines.write.partitionBy("file").text(scratch.path)
+        texts.write.partitionBy("file", "part").text(scratch.path)
         files = {}
         for folder in scratch.children():
             parts = folder.children()
             name = _visible_name(unquote(folder.name.removeprefix("file=")))
-            files[name] = parts[0] if len(parts) == 1 else folder
+            files[name] = parts[0].children()[0] if len(parts) == 1 else folder
         yield files
 
 
@@ -71,5 +75,11 @@ def message_portions(data: Dataset, count: int) -> Iterator[list[Location]]:
         yield scratch.children()
 
 
+def _written_line(opens_file: Column) -> Column:
+    line = F.col("line")
+    marked_twice = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+    return F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked_twice).otherwise(line)
+
+
 def _visible_name(name: str) -> str:
     return _TROUBLESOME.sub(lambda found: f"%{ord(found[0]):02X}", name)

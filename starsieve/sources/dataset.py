@@ -48,8 +48,8 @@ TABLE_COLUMNS = {
 
 # When each row is costly, this many Parquet bytes are worth a task of their own.
 _COSTLY_TASK_BYTES = 2**17
-# Up to this many bytes per core, a table may have too few row groups to keep all cores busy.
-_FEW_SPLITS_BYTES = 2**28
+# A Parquet file can be split only between its row groups, which are usually this large.
+_ROW_GROUP_BYTES = 2**27
 
 
 class Dataset:
@@ -62,13 +62,13 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_COLUMNS[name]).parquet(self._location(name).path)
 
-    def spread_table(self, name: str, bytes_per_core: int = _FEW_SPLITS_BYTES) -> DataFrame:
+    def spread_table(self, name: str, bytes_per_split: int = _ROW_GROUP_BYTES) -> DataFrame:
         """A table, for work that is costly per row, such as parsing.
 
-        A table under ``bytes_per_core`` may have too few row groups for all cores, and is dealt
-        out first. A large one is read as it lies, without a shuffle.
+        A table whose files and splits would leave half the cores idle is dealt out first. Any
+        other is read as it lies, without a shuffle.
         """
-        return _dealt_out(self.table(name), self._tasks_needed(name, bytes_per_core))
+        return _dealt_out(self.table(name), self._tasks_needed(name, bytes_per_split))
 
     @property
     def businesses(self) -> DataFrame:
@@ -102,11 +102,13 @@ class Dataset:
             raise TableError(f"there is no table at {location}")
         return location
 
-    def _tasks_needed(self, name: str, bytes_per_core: int = _FEW_SPLITS_BYTES) -> int:
+    def _tasks_needed(self, name: str, bytes_per_split: int = _ROW_GROUP_BYTES) -> int:
         """Into how many tasks to deal a table; 0 if its own splits will do."""
-        size, cores = self._location(name).size(), self.spark.sparkContext.defaultParallelism
+        location, cores = self._location(name), self.spark.sparkContext.defaultParallelism
+        size = location.size()
+        splits = max(1, len(location.children()), size // bytes_per_split)
         tasks = min(cores, size // _COSTLY_TASK_BYTES)
-        return tasks if tasks > 1 and size < cores * bytes_per_core else 0
+        return tasks if tasks >= 2 * splits else 0
 
 
 class _ArchivedTopic(FolderTopic):
