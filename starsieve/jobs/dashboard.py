@@ -31,10 +31,12 @@ class Dashboard:
 
     def refresh(self, businesses: DataFrame, reviews: DataFrame) -> None:
         """Replace every panel. Readers see a panel's old rows until its new ones are complete."""
-        cities = panels.geo_distribution(businesses).where(F.col("level") == "city").drop("level")
-        listed, given = _business_charts(businesses), _review_charts(reviews)
+        shown = (*panels.DETAILS, "latitude", "longitude", "categories")
+        current = materialize(current_businesses(businesses, *shown), "listings")
+        cities = panels.places_of(current).where(F.col("level") == "city").drop("level")
+        listed, given = _business_charts(current), _review_charts(reviews)
         results = {
-            "business_details": panels.business_details(businesses, reviews),
+            "business_details": panels.details_of(current, reviews),
             "city_map": cities,
             **listed,
             **given,
@@ -47,23 +49,14 @@ class Dashboard:
         return stack("panel", {panel: self.table(panel).read() for panel in CHART_PANELS})
 
 
-def _business_charts(businesses: DataFrame) -> dict[str, DataFrame]:
-    """The charts about listings, from one pass. A null category stands for all of them."""
-    and_all = F.array_append(
-        F.coalesce(distinct_categories(), F.array()), F.lit(None).cast("string")
-    )
-    sums = (
-        current_businesses(businesses, "state", "stars", "categories")
-        .withColumn("category", F.explode(and_all))
-        .groupBy("state", "category")
-        .agg(F.count("*").alias("n"), *partial_means("stars"))
-    )
-    sums = materialize(sums, "business-sums")
-    per_state = sums.where(F.isnull("category"))
+def _business_charts(listed: DataFrame) -> dict[str, DataFrame]:
+    """The charts about listings that have one row per business."""
+    figures = F.count("*").alias("n"), F.avg("stars").alias("avg_value")
+    memberships = listed.withColumn("label", F.explode(distinct_categories()))
     return {
-        "totals": _overall(per_state, "businesses"),
-        "state": _per_label(per_state, F.col("state")),
-        "category": _per_label(sums.where(F.isnotnull("category")), F.col("category")),
+        "totals": listed.agg(F.lit("businesses").alias("label"), *figures),
+        "state": listed.groupBy(F.col("state").alias("label")).agg(*figures),
+        "category": memberships.groupBy("label").agg(*figures),
     }
 
 

@@ -44,7 +44,7 @@ def suggest_business_categories(
     listed = listed.withColumn("lists", F.array(*lists).cast("array<int>")).withColumns(
         {"labelled": F.array_max("lists") == 1, "fold": F.pmod(F.hash("business_id"), _FOLDS)}
     )
-    usage = _word_usage(listed, reviews)
+    usage = materialize(_word_usage(listed, reviews), "word-usage")
     model = _word_votes(usage.where("labelled"), len(candidates))
     tally = [F.sum(F.col("weight") * F.col("votes")[i]) for i in range(len(candidates))]
     scores = (
@@ -58,7 +58,7 @@ def suggest_business_categories(
 
 
 def _word_usage(listed: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per distinct word of a text. A name weighs as much as all its reviews together."""
+    """The ``weight`` of each business's words. Its name weighs as much as all its reviews."""
     about = ["business_id", "labelled", "fold", "lists"]
 
     def per_word(rows: DataFrame, text: str, weight: Column) -> DataFrame:
@@ -72,6 +72,8 @@ def _word_usage(listed: DataFrame, reviews: DataFrame) -> DataFrame:
         listed.select(*about, F.lit(1.0).alias("weight"), F.lit(_EVERYONE).alias("word"))
         .unionByName(per_word(listed, "name", F.lit(1.0)))
         .unionByName(per_word(texts, "text", 1 / F.col("n_reviews")))
+        .groupBy(*about, "word")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.listings import distinct_categories
 from starsieve.functions.times import midnight, period_start
-from starsieve.operators.skew import lookup_join
+from starsieve.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few, lookup_join
 from starsieve.operators.versions import current_businesses
-from starsieve.reports.panels import business_details
+from starsieve.reports.panels import details_of
+from starsieve.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,24 @@ class ReportFilter:
         return bool(self.cities or self.states or self.categories)
 
     def businesses(self, businesses: DataFrame) -> DataFrame:
-        """The businesses whose current row is selected."""
-        kept = current_businesses(businesses)
+        """The businesses whose current row is selected.
+
+        Only those with some selected row are reduced, and a filtered scan finds them.
+        """
+        if not self.narrows_businesses:
+            return current_businesses(businesses)
+        candidates = broadcast_if_few(self._listings(businesses).select("business_id"))
+        versions = businesses.join(candidates, "business_id", "left_semi")
+        return self._listings(current_businesses(versions.select(*businesses.columns)))
+
+    def _listings(self, rows: DataFrame) -> DataFrame:
         if self.cities:
-            kept = kept.where(F.col("city").isin(*self.cities))
+            rows = rows.where(F.col("city").isin(*self.cities))
         if self.states:
-            kept = kept.where(F.col("state").isin(*self.states))
+            rows = rows.where(F.col("state").isin(*self.states))
         if self.categories:
-            kept = kept.where(F.arrays_overlap("categories", F.lit(list(self.categories))))
-        return kept
+            rows = rows.where(F.arrays_overlap("categories", F.lit(list(self.categories))))
+        return rows
 
     def reviews(self, reviews: DataFrame) -> DataFrame:
         """The reviews with a selected rating and date, of whatever business."""
@@ -64,8 +74,12 @@ def filter_report(
     """
     kept_businesses, kept_reviews = selection.businesses(businesses), selection.reviews(reviews)
     if selection.narrows_businesses:
+        kept_businesses = materialize(kept_businesses, "selected")
         kept_ids = kept_businesses.select("business_id")
-        kept_reviews = lookup_join(kept_reviews, kept_ids, "business_id")
+        if kept_ids.count() <= MAX_BROADCAST_ROWS:
+            kept_reviews = kept_reviews.join(F.broadcast(kept_ids), "business_id")
+        else:
+            kept_reviews = lookup_join(kept_reviews, kept_ids, "business_id")
     return kept_businesses, kept_reviews.select(*reviews.columns)
 
 
@@ -73,7 +87,7 @@ def filtered_business_details(
     businesses: DataFrame, reviews: DataFrame, selection: ReportFilter
 ) -> DataFrame:
     """The details table under a selection. A business stays even if none of its reviews do."""
-    return business_details(selection.businesses(businesses), selection.reviews(reviews))
+    return details_of(selection.businesses(businesses), selection.reviews(reviews))
 
 
 def saved_filter_metrics(
@@ -82,12 +96,18 @@ def saved_filter_metrics(
     """The headline figures for each row of a table of saved selections, even if nothing matches.
 
     Selections are joined to businesses on the values that they name, and through the businesses
-    to daily review counts, so the work does not repeat per selection.
+    to daily review counts, so the work does not repeat per selection. Those that name no business
+    condition take the overall figures. Each of the two tables is read once.
     """
-    matches = _matching_businesses(businesses, _anchored(selections))
-    business_figures = matches.groupBy("filter_id").agg(
+    listed = current_businesses(businesses, "city", "state", "stars", "categories")
+    listed = materialize(listed.withColumnRenamed("stars", "listed_stars"), "listings")
+    matches = _matching_businesses(listed, _anchored(selections.where(_narrows_businesses())))
+    figures = F.struct(
         F.count("*").alias("total_businesses"), F.avg("listed_stars").alias("avg_business_stars")
-    )
+    ).alias("figures")
+    of_all = selections.where(~_narrows_businesses()).select("filter_id", listed.agg(figures).scalar())
+    of_matches = matches.groupBy("filter_id").agg(figures)
+    business_figures = of_matches.union(of_all).select("filter_id", "figures.*")
     n_reviews, stars = F.sum("count"), F.sum(F.col("stars").cast("double") * F.col("count"))
     review_figures = (
         _candidate_reviews(reviews, selections, matches)
@@ -107,46 +127,36 @@ def saved_filter_metrics(
 
 def _candidate_reviews(reviews: DataFrame, selections: DataFrame, matches: DataFrame) -> DataFrame:
     """Each selection with the daily ``count`` of reviews that meet all but its dates."""
-    narrows_businesses = _is_set("cities") | _is_set("states") | _is_set("categories")
-    dated = reviews.withColumn("day", period_start("date", "day"))
-    of_matches = (
-        dated.groupBy("business_id", "stars", "day")
-        .count()
-        .join(matches.where(narrows_businesses), "business_id")
-        .where(~_is_set("ratings") | F.array_contains("ratings", F.col("stars")))
+    day = period_start("date", "day").alias("day")
+    daily = materialize(reviews.groupBy("business_id", "stars", day).count(), "daily-reviews")
+    of_matches = daily.join(matches, "business_id").where(
+        ~_is_set("ratings") | F.array_contains("ratings", F.col("stars"))
     )
 
     named = F.array_distinct("ratings").cast("array<string>")
     wanted = F.explode(F.when(_is_set("ratings"), named).otherwise(F.lit(["any"])))
     of_all = (
-        dated.groupBy("stars", "day")
-        .count()
+        daily.groupBy("stars", "day")
+        .agg(F.sum("count").alias("count"))
         .withColumn("rating", F.explode(F.array(F.col("stars").cast("string"), F.lit("any"))))
-        .join(selections.where(~narrows_businesses).withColumn("rating", wanted), "rating")
+        .join(selections.where(~_narrows_businesses()).withColumn("rating", wanted), "rating")
     )
     return of_matches.unionByName(of_all, allowMissingColumns=True)
 
 
 def _anchored(selections: DataFrame) -> DataFrame:
     """Each selection once per ``value`` of its narrowest business condition, its ``facet``."""
-    facet, values = F.lit("any"), F.array(F.lit(""))
+    facet = values = F.lit(None)
     for name in ("categories", "states", "cities"):
         facet = F.when(_is_set(name), name).otherwise(facet)
         values = F.when(_is_set(name), F.array_distinct(name)).otherwise(values)
     return selections.withColumn("facet", facet).withColumn("value", F.explode(values))
 
 
-def _matching_businesses(businesses: DataFrame, anchored: DataFrame) -> DataFrame:
+def _matching_businesses(listed: DataFrame, anchored: DataFrame) -> DataFrame:
     """One row per selection and business that it matches."""
-    listed = current_businesses(businesses, "city", "state", "stars", "categories").select(
-        "business_id",
-        "city",
-        "state",
-        F.col("stars").alias("listed_stars"),
-        distinct_categories().alias("listed_in"),
-    )
+    listed = listed.withColumn("listed_in", distinct_categories()).drop("categories")
     facets = F.create_map(
-        *(F.lit("any"), F.array(F.lit(""))),
         *(F.lit("cities"), F.array("city")),
         *(F.lit("states"), F.array("state")),
         *(F.lit("categories"), F.col("listed_in")),
@@ -155,12 +165,16 @@ def _matching_businesses(businesses: DataFrame, anchored: DataFrame) -> DataFram
     return (
         listed.select("*", F.explode(facets).alias("facet", "value"))
         .withColumn("value", F.explode("value"))
-        .join(anchored, ["facet", "value"])
+        .join(broadcast_if_few(anchored), ["facet", "value"])
         .where(~_is_set("states") | F.array_contains("states", F.col("state")))
         .where(~_is_set("categories") | F.isnotnull(first_shared))
         .where((F.col("facet") != "categories") | (F.col("value") == first_shared))
     )
 
 
+def _narrows_businesses() -> Column:
+    return _is_set("cities") | _is_set("states") | _is_set("categories")
+
+
 def _is_set(values: str) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0)) > 0
