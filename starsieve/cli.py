@@ -13,7 +13,7 @@ from starsieve.jobs.launches import Launch, LaunchError, run_configured_loads
 from starsieve.jobs.upkeep import compact_reviews_by_month
 from starsieve.operators.versions import current_reviews
 from starsieve.plans.catalog import all_plans
-from starsieve.quality.drafting import draft_schema
+from starsieve.quality.drafting import dotted_path, draft_schema, field_evidence, with_left_out
 from starsieve.rules import RULE_SETS
 from starsieve.schema import SchemaError
 from starsieve.sources.files import read_schema, scan_json_lines
@@ -92,8 +92,14 @@ def _dashboard(arguments: argparse.Namespace) -> None:
 
 
 def _draft(arguments: argparse.Namespace) -> None:
-    """Print a schema document drafted from JSON-lines files."""
-    print(draft_schema(scan_json_lines(_session(), arguments.input_path)).to_json(indent=2))
+    """Print a schema document drafted from JSON-lines files, and warn of keys it leaves out."""
+    lines = scan_json_lines(_session(), arguments.input_path)
+    evidence = field_evidence(lines)
+    draft = draft_schema(lines, evidence)
+    print(draft.to_json(indent=2))
+    left_out = with_left_out(evidence, draft).where("left_out").select(dotted_path(), "n_values")
+    for path, n_values in left_out.toLocalIterator():
+        print(f"starsieve: left out {path!r}, which has {n_values} values", file=sys.stderr)
 
 
 def _list_plans(arguments: argparse.Namespace) -> None:

@@ -7,6 +7,8 @@ line to the error table, so the draft takes the type that nearly all values have
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -35,10 +37,10 @@ _TYPE_EVIDENCE = {
 # Numbers that may be epoch seconds: from the year 2000 to the year 2100.
 _EPOCH_RANGE = (946_684_800, 4_102_444_800)
 
-# A narrower type wins unless a wider one fits this much more of the values.
+# This share of values may be dirt: it neither widens a type nor makes a field optional.
 _NOISE_SHARE = 0.03
 
-# No table should have more columns; it also bounds what is collected to write the document.
+# No table should have more columns. Any rarer keys are reported as left out.
 MAX_FIELDS = 10_000
 
 
@@ -76,24 +78,53 @@ def field_evidence(lines: DataFrame, min_fit: float = 0.75) -> DataFrame:
     )
 
 
-def draft_schema(lines: DataFrame, min_share: float = 0.02, required_share: float = 1.0) -> Schema:
+def draft_schema(
+    lines: DataFrame, evidence: DataFrame | None = None, required_share: float = 1 - _NOISE_SHARE
+) -> Schema:
     """The schema that a feed's lines suggest, with the fields in the order they are written in.
 
-    A key is declared if ``min_share`` of the objects around it give it a value, which leaves out
-    typos and stray wrappers, and is REQUIRED if ``required_share`` of them do.
+    Every key is declared, however rare, unless :func:`with_left_out` reports it. A key is REQUIRED
+    if ``required_share`` of the objects around it give it a value. Pass the lines'
+    :func:`field_evidence` if it is at hand.
     """
-    evidence = field_evidence(lines)
-    n_documents = evidence.where(F.size("path") == 0).select("n_values").scalar()
-    common = evidence.where(F.col("n_values") >= n_documents * min_share**2).take(MAX_FIELDS + 1)
-    if len(common) > MAX_FIELDS:
-        raise SchemaError(f"the feed has over {MAX_FIELDS} common keys; raise min_share")
-    found = {tuple(row["path"]): row for row in common}
-    fields = _Draft(found, min_share, required_share).members(()) if found else ()
+    evidence = field_evidence(lines) if evidence is None else evidence
+    commonest = evidence.orderBy(F.size("path") > 0, F.desc("n_values"), "path").take(MAX_FIELDS + 1)
+    found = {tuple(row["path"]): row for row in commonest}
+    fields = _Draft(found, required_share).members(()) if found else ()
     if not fields:
-        raise NothingToDraft("the feed has no JSON object with a value in it")
+        raise NothingToDraft("the feed has no JSON object with a key in it")
     return Schema(_in_order(fields, _key_positions(lines, Schema(fields))))
 
 
+def with_left_out(evidence: DataFrame, schema: Schema) -> DataFrame:
+    """:func:`field_evidence` per key, and whether a load under the schema has it ``left_out``.
+
+    A draft leaves out a key that is empty, or equals a commoner one but for case, since neither
+    can name a column; one that contradicts its parent's mode; and those beyond ``MAX_FIELDS``.
+    What lies inside a key that is left out, or inside a field that is no record, is not marked.
+    """
+
+    def places(fields: tuple[Field, ...], parent: tuple) -> Iterator[tuple[list, list]]:
+        yield list(parent), [field.name for field in fields]
+        for record in (field for field in fields if field.is_record):
+            element = (None,) if record.repeated else ()
+            yield from places(record.fields, (*parent, record.name, *element))
+
+    columns = "parent array<string>, declared array<string>"
+    records = evidence.sparkSession.createDataFrame(list(places(schema.fields, ())), columns)
+    keys = evidence.where(F.size("path") > 0)
+    placed = keys.withColumn("parent", F.slice("path", 1, F.greatest(F.size("path") - 1, F.lit(0))))
+    is_declared = F.array_contains("declared", F.try_element_at("path", F.lit(-1)))
+    return placed.join(F.broadcast(records), "parent", "left").select(
+        *evidence.columns, F.coalesce(~is_declared, F.lit(False)).alias("left_out")
+    )
+
+
+def dotted_path() -> Column:
+    """The ``path`` of some evidence as text, such as ``venue.areas[].seats``."""
+    return F.replace(F.array_join("path", ".", "[]"), F.lit(".[]"), F.lit("[]"))
+
+
 def _key_positions(lines: DataFrame, schema: Schema) -> dict[str, float]:
     """Each key's mean place among the keys of a line; parsed objects forget their order."""
     names = sorted({path[-1] for path in schema.paths()})
@@ -108,21 +139,22 @@ def _in_order(fields: tuple[Field, ...], positions: dict[str, float]) -> tuple[F
 
 
 class _Draft:
-    """Nests the evidence on paths into fields."""
+    """Nests the evidence on paths, which comes commonest first, into fields."""
 
-    def __init__(self, found: dict[tuple, Row], min_share: float, required_share: float):
+    def __init__(self, found: dict[tuple, Row], required_share: float):
         self.found = found
-        self.min_share = min_share
         self.required_share = required_share
+        self.keys_under = defaultdict(list)
+        for path in found:
+            if path and path[-1]:
+                self.keys_under[path[:-1]].append(path)
 
     def members(self, parent: tuple) -> tuple[Field, ...]:
         n_parents = self.found[parent]["n_fitting"]
-        paths = [path for path in self.found if path[:-1] == parent and path and path[-1]]
         fields: dict[str, Field] = {}
-        for path in sorted(paths, key=lambda path: (-self.found[path]["n_values"], path[-1])):
+        for path in self.keys_under[parent]:
             share = self.found[path]["n_values"] / n_parents
-            if share >= self.min_share:
-                fields.setdefault(path[-1].lower(), self._field(path, share))
+            fields.setdefault(path[-1].lower(), self._field(path, share))
         return tuple(fields.values())
 
     def _field(self, path: tuple, share: float) -> Field:

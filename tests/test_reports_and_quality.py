@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date, datetime
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from starsieve.operators.versions import current_businesses, current_reviews
 from starsieve.plans import audits
 from starsieve.plans.catalog import all_plans
 from starsieve.plans.sql import defined_plans
-from starsieve.quality.drafting import NothingToDraft, draft_schema
+from starsieve.quality.drafting import NothingToDraft, draft_schema, field_evidence, with_left_out
 from starsieve.quality.feeds import sample_rejects
 from starsieve.reports import estimates, panels, trends
 from starsieve.reports.filters import ReportFilter, filter_report
@@ -95,6 +96,16 @@ def test_estimates_hold_beyond_the_size_of_their_sketches(spark):
     assert abs(found["b"] - 100_000) <= 750 and abs(found["busy"] - 1_508) <= 750
 
 
+def test_business_filters_reach_the_scan_and_judge_the_current_row(spark, tmp_path):
+    versions = [("left", "A", 1), ("left", "B", 2), ("came", "B", 1), ("came", "A", 2)]
+    rows = [{"business_id": i, "city": c, "state": "S", "review_count": n} for i, c, n in versions]
+    build.table(spark, "businesses", rows).write.parquet(f"{tmp_path}/businesses.parquet")
+    kept = ReportFilter(cities=["A"], states=["S"]).businesses(Dataset(spark, str(tmp_path)).businesses)
+    assert "EqualTo(city,A), EqualTo(state,S)" in physical_plan(kept)
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 1
+    assert_rows(kept.select("business_id", "review_count"), [("came", 2)])
+
+
 def test_a_draw_of_rejects_is_repeatable_and_even(spark):
     lines = build.lines(spark, *["{"] * 400)
 
@@ -111,13 +122,18 @@ def test_a_draw_of_rejects_is_repeatable_and_even(spark):
 def test_a_draft_takes_the_type_that_nearly_all_values_have(spark):
     record = {"id": 1, "zip": "04123", "at": "2025-01-01T10:00:00Z", "tags": [{"weight": 0.5}]}
     records = [record | {"id": i, "open": i % 2 == 0 or None} for i in range(99)]
-    records.append(record | {"id": "?", "tags": "none", "typo": 1})
-    draft = draft_schema(build.lines(spark, "{", *map(json.dumps, records)))
+    records.append(record | {"id": "?", "zip": None, "tags": "none", "refund": 1, "ID": {"a": 1}})
+    lines = build.lines(spark, "{", *map(json.dumps, records))
+    evidence = field_evidence(lines)
+    draft = draft_schema(lines, evidence)
+    left_out = with_left_out(evidence, draft).where("left_out")
+    assert_rows(left_out.select("path", "n_values"), [(["ID"], 1)])
     assert set(draft.fields) == {
         Field("id", "INTEGER", "REQUIRED"),
         Field("zip", "STRING", "REQUIRED"),
         Field("at", "TIMESTAMP", "REQUIRED"),
         Field("open", "BOOLEAN"),
+        Field("refund", "INTEGER"),
         Field("tags", "RECORD", "REPEATED", (Field("weight", "FLOAT", "REQUIRED"),)),
     }
 
@@ -125,15 +141,28 @@ def test_a_draft_takes_the_type_that_nearly_all_values_have(spark):
 def test_a_feed_without_objects_has_no_draft(spark, empty_data):
     with pytest.raises(NothingToDraft):
         draft_schema(build.lines(spark, "", "[1]"))
-    assert_rows(audits.draft_schema_document(spark, empty_data.path), [(None, 0, 0, 0)])
+    assert_rows(audits.draft_schema_document(spark, empty_data.path), [(None, 0, 0, 0, 0, 0)])
+
+
+def field_at(schema: Schema, path: tuple[str, ...]) -> Field:
+    return reduce(lambda parent, name: Schema(parent.fields).field(name), path, schema)
 
 
 def test_the_draft_of_a_real_feed_has_its_shape_and_loads_it(spark, sample_data):
     [result] = rows_of(audits.draft_schema_document(spark, sample_data.path))
     draft, declared = Schema.parse(result["document"]), Schema.parse(sample_data.fields("checkin"))
-    assert list(draft.paths()) == list(declared.paths())
-    for field in declared.fields:
-        assert field.is_record or draft.field(field.name).column_type() == field.column_type()
+    known = set(declared.paths())
+    assert [path for path in draft.paths() if path in known] == list(declared.paths())
+    retyped = {}
+    for path in known:
+        drafted, field = field_at(draft, path), field_at(declared, path)
+        assert drafted.repeated == field.repeated and drafted.required >= field.required
+        if not field.is_record and drafted.column_type() != field.column_type():
+            retyped[path] = drafted.type
+    # Many quantities are sent with a fraction, which the declared integer cuts off.
+    assert retyped == {("purchases", "qty"): "FLOAT"}
+    sent = {key.lower() for _, doc in sample_data.objects("checkin") for key in doc}
+    assert {name.lower() for name in draft.names} == sent
     fields, lines = json.loads(result["document"])["fields"], sample_data.rows("checkin_lines")
     loaded = sum(bool(plain.verdict(row["line"], fields, plain.BATCH).row) for row in lines)
     assert (result["n_lines"], result["n_accepted"]) == (len(lines), loaded)
