@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from starsieve.jobs.dashboard import Dashboard
 from starsieve.plans.workspace import new_snapshot
-from starsieve.reports import cube, estimates, filters, panels, places, profiles, rankings, trends
+from starsieve.reports import (
+    competitors,
+    cube,
+    estimates,
+    filters,
+    panels,
+    places,
+    profiles,
+    rankings,
+    trends,
+)
 from starsieve.reports.filters import ReportFilter
 from starsieve.sources.dataset import Dataset
 from starsieve.sources.storage import new_workspace
@@ -112,6 +122,16 @@ def business_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.business_rating_history(Dataset(spark, data_dir).reviews)
 
 
+def reviewer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first reviewed in a month come back in each later month."""
+    return trends.reviewer_cohort_retention(Dataset(spark, data_dir).reviews)
+
+
+def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's five nearest of a shared category within 5 km, with both ratings."""
+    return competitors.nearest_competitors(Dataset(spark, data_dir).businesses)
+
+
 def geo_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review volume, distinct reviewers, stars and votes per city."""
     return places.geo_review_metrics(*_stored(spark, data_dir))

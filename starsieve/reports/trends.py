@@ -125,3 +125,22 @@ def _running_sums(order: WindowSpec, lag: int) -> dict[str, Column]:
         for moment, back in (("now", 0), ("then", lag))
         for name in ("n", "stars")
     }
+
+
+def reviewer_cohort_retention(reviews: DataFrame) -> DataFrame:
+    """Of the users who first reviewed in the month ``cohort``, those active ``months_since`` then.
+
+    Reviews are counted per user and month first, so no window holds more than a row per month.
+    """
+    monthly = reviews.groupBy("user_id", period_start("date", "month").alias("month")).count()
+    months_since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    activity = (
+        monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("cohort", months_since)
+        .agg(
+            F.max(F.count("*")).over(Window.partitionBy("cohort")).alias("cohort_size"),
+            F.count("*").alias("n_active"),
+            F.sum("count").alias("n_reviews"),
+        )
+    )
+    return activity.withColumn("retention", F.col("n_active") / F.col("cohort_size"))

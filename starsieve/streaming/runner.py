@@ -1,5 +1,6 @@
 """Starting a stream whose batches are written under ids that survive restarts."""
 
+import json
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -49,6 +50,10 @@ class StreamRun:
         stream_id.set_result(query.id)
         return query
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id of the stream that has run with this checkpoint, which starts its batches' ids."""
+        return json.loads((Location(spark, self.checkpoint) / "metadata").read_text())["id"]
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:

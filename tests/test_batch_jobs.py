@@ -7,12 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsieve import SchemaError, StreamRun, TableError, ingest_batch, ingest_stream
-from starsieve.jobs import upkeep
+from starsieve.jobs import transfers, upkeep
 from starsieve.jobs.dashboard import Dashboard
+from starsieve.jobs.history import ListingHistory
+from starsieve.jobs.launches import Launch, LaunchError
+from starsieve.jobs.load import Destination, load_lines
 from starsieve.jobs.recovery import recover_rejects
+from starsieve.operators.validation import valid_rows, validate
 from starsieve.reports import panels
-from starsieve.schema import Schema
+from starsieve.schema import Field, Schema
+from starsieve.sources import archives
 from starsieve.sources.dataset import Dataset
+from starsieve.sources.files import read_schema, scan_json_lines
 from starsieve.sources.tables import AppendTable, SnapshotTable
 from starsieve.sources.topics import FolderTopic
 from tests.support import build
@@ -70,6 +76,86 @@ def test_a_named_load_can_be_repeated_after_a_failure(spark, feed, tables, monke
     assert [table.read().count() for table in tables] == [1, 1]
 
 
+def test_a_load_reads_its_input_once_and_caches_nothing(spark, tables, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize([review_line(), "{"]).map(lambda x: (n_read.add(1) or x,))
+    lines = spark.createDataFrame(counted, "line string")
+    monkeypatch.setattr(type(lines), "persist", None)
+    load_lines(lines, REVIEW_SCHEMA, Destination(*tables))
+    assert (n_read.value, *(table.read().count() for table in tables)) == (2, 1, 1)
+    assert [table.required() for table in tables] == [REVIEW_SCHEMA.required_names, ["id"]]
+
+
+def test_a_load_id_is_refused_where_it_would_have_no_effect():
+    with pytest.raises(LaunchError, match="load_id"):
+        Launch("schema", "table", "errors", input_path="files", publish_topic="topic", load_id="a")
+
+
+def test_a_rollback_takes_out_one_launch_and_can_be_repeated(spark, feed, tables, monkeypatch):
+    for load_id in ("week", "week-9"):
+        ingest_batch(spark, feed, REVIEW_SCHEMA, *tables, load_id=load_id)
+    build.fail_once(monkeypatch, tables[1], "withdraw")
+    with pytest.raises(OSError):
+        transfers.rollback_load(*tables, "week")
+    for _ in range(2):
+        transfers.rollback_load(*tables, "week")
+    assert [(table.load_ids(), table.read().count()) for table in tables] == [(["week-9"], 1)] * 2
+
+
+def test_a_failed_migration_can_be_run_again_and_quarantines_with_reasons(spark, tables, monkeypatch):
+    changes = {"text": Field("text", "INTEGER", "REQUIRED"), "cool": Field("added", "DATE")}
+    new = Schema(tuple(changes.get(field.name, field) for field in REVIEW_SCHEMA.fields))
+    rows = build.reviews(spark, {"text": "7"}, {"text": "fine"}, {"text": None})
+    build.fail_once(monkeypatch, tables[0], "append")
+    with pytest.raises(OSError):
+        transfers.migrate_table(rows, REVIEW_SCHEMA, new, *tables)
+    transfers.migrate_table(rows, REVIEW_SCHEMA, new, *tables)
+    assert_rows(tables[0].read().select("stars", "text", "added"), [(4, 7, None)])
+    reasons = [("fine", 0, "BAD_VALUE"), (None, 0, "MISSING_REQUIRED")]
+    assert_rows(tables[1].read().select("text", "cool", "error_code"), reasons)
+
+
+def test_an_export_of_every_type_loads_back_unchanged(spark, tmp_path, tables, sample_data):
+    schema = Schema.parse(sample_data.fields("checkin"))
+    typed = valid_rows(validate(Dataset(spark, sample_data.path).lines("checkin"), "line", schema))
+    transfers.export_feed(typed, schema, tmp_path / "export")
+    exported = read_schema(spark, f"{tmp_path}/export/schema.json")
+    ingest_batch(spark, f"{tmp_path}/export/lines", exported, *tables)
+    assert_rows(tables[0].read(), rows_of(typed))
+
+
+def test_a_history_skips_repeats_and_takes_a_delivery_once(spark, tmp_path, tables):
+    schema = Schema((Field("business_id", "STRING", "REQUIRED"), Field("review_count", "INTEGER")))
+    history = ListingHistory(spark, tmp_path / "history")
+    history.start_with_listings(spark.createDataFrame([("b", 1)], schema.struct_type()))
+    far = 10**9
+    counts = {1: 1, 2: 2, far: 2, far + 1: "[]", 2 * far: 1, 2 * far + 1: "null"}
+    texts = [(i, f'{{"business_id":"b","review_count":{n}}}') for i, n in counts.items()]
+    for _ in range(2):
+        lines = spark.createDataFrame(texts, "line_id bigint, line string")
+        history.add_delivery("monday", lines, schema, tables[1])
+    assert tables[1].read().count() == 1
+    assert_rows(
+        history.read(),
+        [
+            ("b", 1, None, 2, False, 1),
+            ("b", 2, 2, 2 * far, False, 2),
+            ("b", 3, 2 * far, 2 * far + 1, False, 1),
+            ("b", 4, 2 * far + 1, None, True, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("part_bytes", [100, 10**6])
+def test_a_delivered_file_keeps_a_mark_on_its_first_line(spark, tmp_path, monkeypatch, part_bytes):
+    monkeypatch.setattr(archives, "_PART_BYTES", part_bytes)
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}" + review_line()
+    rows = [(0, "plain.json", review_line()), *((i, "marked.json", marked) for i in (1, 2, 3))]
+    build.table(spark, "review_lines", rows).write.parquet(f"{tmp_path}/review_lines.parquet")
+    with archives.delivered_files(Dataset(spark, str(tmp_path)), "review") as files:
+        assert_rows(scan_json_lines(spark, files["marked.json"].path), [(marked,)] * 3)
+
+
 def test_later_exports_win_and_may_be_merged_again(spark, tmp_path, tables, sample_data):
     schema = Schema.parse(sample_data.fields("business"))
     stored = [{"business_id": i, "name": "old", "review_count": 9} for i in ("a", "b")]
@@ -78,8 +164,9 @@ def test_later_exports_win_and_may_be_merged_again(spark, tmp_path, tables, samp
     listings.start_with(build.table(spark, "businesses", stored))
     first = ['{"business_id":"b","name":"z"}', '{"business_id":"c","name":"z"}']
     second = ['{"business_id":"b","name":"y"}', '{"business_id":"b"}', '{"business_id":"a"']
-    for export in (first, second, second):
-        upkeep.upsert_businesses(build.lines(spark, *export), schema, listings, tables[1])
+    for name, export in (("first", first), ("second", second), ("second", second)):
+        upkeep.upsert_businesses(build.lines(spark, *export), schema, listings, tables[1], name)
+    assert tables[1].read().count() == 1
     expected = [("a", "old", 9), ("b", None, None), ("c", "z", None)]
     assert_rows(listings.read().select("business_id", "name", "review_count"), expected)
 
