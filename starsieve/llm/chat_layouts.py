@@ -73,7 +73,9 @@ class TurnList:
                 text = F.coalesce(joined, text)
             return _turn(role, text)
 
-        return F.coalesce(F.transform(_get(record, self.path, "array<variant>"), read_item), F.array())
+        return F.coalesce(
+            F.transform(_get(record, self.path, "array<variant>"), read_item), F.array()
+        )
 
 
 @dataclass(frozen=True)
@@ -185,7 +187,9 @@ def _children(node: Column) -> Column:
         return F.struct(path.alias("path"), entry["value"].alias("value"))
 
     def item(value: Column) -> Column:
-        return F.struct(F.concat_ws("", node["path"], F.lit("[]")).alias("path"), value.alias("value"))
+        return F.struct(
+            F.concat_ws("", node["path"], F.lit("[]")).alias("path"), value.alias("value")
+        )
 
     members = F.map_entries(F.try_variant_get(node["value"], "$", "map<string, variant>"))
     items = F.try_variant_get(node["value"], "$", "array<variant>")
@@ -201,4 +205,6 @@ def _get(value: Column, path: str, kind: str = "string") -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(
+        F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text")
+    )

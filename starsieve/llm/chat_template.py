@@ -99,7 +99,9 @@ def _loss_spans(formatted: Column) -> Column:
     opener, closer = MARKERS[ASSISTANT]
 
     def step(starts: Column, stretch: Column) -> Column:
-        return F.array_append(starts, F.element_at(starts, -1) + F.octet_length(stretch) + len(opener))
+        return F.array_append(
+            starts, F.element_at(starts, -1) + F.octet_length(stretch) + len(opener)
+        )
 
     def span(start: Column, stretch: Column) -> Column:
         length = F.octet_length(F.substring_index(stretch, closer, 1))

@@ -54,7 +54,9 @@ def near_duplicate_vectors(
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     content = F.when(is_finite & F.exists(vector, lambda value: value != 0), vector.cast("string"))
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), vector, digest(content).alias("digest"))
+    rows = embeddings.select(
+        F.col("vec_id").cast("bigint"), vector, digest(content).alias("digest")
+    )
     distinct = (
         rows.dropna(subset="digest")
         .groupBy("digest", "embedding")

@@ -42,7 +42,9 @@ class Quantizer:
         codebooks = np.stack([_k_means(part, _CODEWORDS, random) for part in residuals])
         if recall >= 1:
             return cls(centroids, codebooks, len(centroids))
-        needed = _probes_needed(random.choice(points, _CALIBRATION_PAIRS), centroids, cosine, random)
+        needed = _probes_needed(
+            random.choice(points, _CALIBRATION_PAIRS), centroids, cosine, random
+        )
         return cls(centroids, codebooks, int(np.quantile(needed, recall, method="higher")))
 
     def points(self, units: list[np.ndarray] | np.ndarray) -> np.ndarray:

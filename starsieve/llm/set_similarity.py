@@ -116,7 +116,9 @@ class JaccardJoin:
         """Drop the postings that pair with no other, which is most. Hot tokens pass unexamined."""
         ordinary = postings.where(~hot.contain_row())
         # Spark infers no filters from one opaque condition, so both sides can share one shuffle.
-        fit = F.equal_null(self._may_match() & (F.col("a.set_id") != F.col("b.set_id")), F.lit(True))
+        fit = F.equal_null(
+            self._may_match() & (F.col("a.set_id") != F.col("b.set_id")), F.lit(True)
+        )
         meet = (F.col("a.token") == F.col("b.token")) & fit
         paired = ordinary.alias("a").join(ordinary.alias("b"), meet, "left_semi")
         return paired.unionByName(postings.where(hot.contain_row()))

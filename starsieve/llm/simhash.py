@@ -96,7 +96,9 @@ def fingerprint_links(table: DataFrame, max_distance: int, tile_side: int) -> Da
         raise ValueError(f"max_distance must be from 0 to {_N_CONTRASTS - _AGREEING_GROUPS}")
 
     def compare(probes: pa.RecordBatch, members: pa.RecordBatch) -> pa.RecordBatch | None:
-        here, there = (binary_as_rows(side["distances"]).view(np.int8) for side in (probes, members))
+        here, there = (
+            binary_as_rows(side["distances"]).view(np.int8) for side in (probes, members)
+        )
         i, j = np.nonzero(np.abs(here[:, None] - there).max(axis=2) <= max_distance)
         left, right = _unsigned(probes["node"])[i], _unsigned(members["node"])[j]
         linked = (left < right) & (np.bitwise_count(left ^ right) <= max_distance)

@@ -34,7 +34,7 @@ _MAGIC = b"REPAIR 1\n"
 
 @dataclass(frozen=True)
 class Shard:
-    """Whole documents in a row; ``bounds`` says where each begins among the ids, and the last ends."""
+    """Whole documents in a row, each lying between two neighbouring ``bounds`` of the ids."""
 
     grammar: Grammar
     doc_ids: pa.Array
@@ -89,7 +89,8 @@ def write_token_files(
 
     order = ("doc_id", "edition")
     texts = ids_and_texts(documents).withColumn("edition", F.xxhash64("text"))
-    in_order = texts.repartitionByRange(shuffle_partitions(texts), *order).sortWithinPartitions(*order)
+    ranges = texts.repartitionByRange(shuffle_partitions(texts), *order)
+    in_order = ranges.sortWithinPartitions(*order)
     columns = "file string, part bigint, position bigint, size bigint, doc_ids array<bigint>"
     store(map_batches(in_order, write, columns), str(folder / "manifest"))
 

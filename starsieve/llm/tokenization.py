@@ -53,7 +53,8 @@ class Encoder:
         self._words = self._ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int32)
         expected = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
-        if buffers(self.encode_texts(pa.array([_TRIAL_TEXT])))[1].view(ID_TYPE).tolist() != expected:
+        _, by_words = buffers(self.encode_texts(pa.array([_TRIAL_TEXT])))
+        if by_words.view(ID_TYPE).tolist() != expected:
             raise ValueError("this tokenizer does not encode words independently of each other")
 
     def encode_words(self, words: pa.Array) -> pa.BinaryArray:

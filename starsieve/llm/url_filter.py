@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm import urls
@@ -99,7 +99,9 @@ def _aliases_of_blocked(followers: DataFrame, rules: Sequence[UrlRule]) -> DataF
     roots = followers.select(F.col("component").alias("node"), "component").distinct()
     members = followers.union(roots)
     blocked = _ruled(members, "node", rules).where(F.col("verdict") == BLOCK)
-    causes = blocked.groupBy("component").agg(F.min(F.concat("host", "path")).alias("blocked_alias"))
+    causes = blocked.groupBy("component").agg(
+        F.min(F.concat("host", "path")).alias("blocked_alias")
+    )
     return lookup_join(members, causes, "component").select("node", "blocked_alias")
 
 

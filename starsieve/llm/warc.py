@@ -153,7 +153,9 @@ def _captures(pages: DataFrame, time_column: str | None) -> DataFrame:
 def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` page to each capture whose payload is large enough and repeats."""
     large = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
-    groups = large.groupBy("payload_digest").agg(F.max("page").alias("original"), F.count("*").alias("n"))
+    groups = large.groupBy("payload_digest").agg(
+        F.max("page").alias("original"), F.count("*").alias("n")
+    )
     shared = staged(groups.where(F.col("n") > 1), "shared-payloads")
     hot = HotKeys.from_counts(shared, "payload_digest", F.col("n"))
     return lookup_join(captures, shared.drop("n"), "payload_digest", "left", hot)

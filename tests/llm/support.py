@@ -37,7 +37,9 @@ ODD_TEXTS = [
 def prose(seed: int, n_words: int) -> str:
     """One line of invented words that ends like a sentence."""
     chance = random.Random(seed)
-    words = ("".join(chance.choices("aeioubdklmnrst", k=chance.randint(2, 8))) for _ in range(n_words))
+    words = (
+        "".join(chance.choices("aeioubdklmnrst", k=chance.randint(2, 8))) for _ in range(n_words)
+    )
     return " ".join(words) + "."
 
 

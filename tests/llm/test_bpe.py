@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from starsieve.llm import bpe, queries, tokenization
 from starsieve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from starsieve.llm.tokenization import Encoder, tokenizer_file
-from tests.llm.support import frame, id_bytes, in_order, odd_rows, prose, token_ids, tokenizer, tuples
+from tests.llm.support import (
+    frame,
+    id_bytes,
+    in_order,
+    odd_rows,
+    prose,
+    token_ids,
+    tokenizer,
+    tuples,
+)
 
 FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\u1680\u205f\u3000\x1faZé\u0301Σ日7'!", "'s", "<|endoftext|>"]
 
@@ -32,7 +41,9 @@ def test_forgetting_words_changes_no_id(encoder, monkeypatch):
     name, by_words = encoder
     monkeypatch.setattr(tokenization, "_MEMORY_BYTES", 2000)
     for text in (prose(seed % 3, 300) for seed in range(6)):
-        assert by_words.encode_texts(pa.array([text])).to_pylist() == [id_bytes(token_ids(name, text))]
+        assert by_words.encode_texts(pa.array([text])).to_pylist() == [
+            id_bytes(token_ids(name, text))
+        ]
 
 
 def test_a_tokenizer_that_depends_on_context_is_refused():
@@ -47,7 +58,8 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, broadcast_words):
     path = tokenizer_file(BYTE_TOKENIZER)
     encoded = bpe.encode_documents(frame(spark, odd_rows()), path, broadcast_words)
     assert tuples(encoded.withColumn("text", bpe.decoded(spark, F.col("ids"), path))) == in_order(
-        (doc_id, id_bytes(token_ids(BYTE_TOKENIZER, text)), text or "") for doc_id, text in odd_rows()
+        (doc_id, id_bytes(token_ids(BYTE_TOKENIZER, text)), text or "")
+        for doc_id, text in odd_rows()
     )
 
 
@@ -66,7 +78,9 @@ def test_no_documents_give_no_rows(spark):
 def test_the_round_trip_of_the_sample(spark, sample_data):
     def expected(row):
         ids, text = token_ids(BYTE_TOKENIZER, row["text"]), (row["text"] or "").encode()
-        return row["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in (id_bytes(ids), text))
+        return row["doc_id"], len(ids), *(
+            hashlib.sha256(x).hexdigest() for x in (id_bytes(ids), text)
+        )
 
     found = tuples(queries.bpe_round_trip(spark, sample_data.path))
     assert found == in_order(map(expected, sample_data.rows("documents")))

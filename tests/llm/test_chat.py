@@ -6,7 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.llm.chat_layouts import LAYOUTS, TURNS_TYPE, Layout, Turn, canonical_turns, gather_turns
+from starsieve.llm.chat_layouts import (
+    LAYOUTS,
+    TURNS_TYPE,
+    Layout,
+    Turn,
+    canonical_turns,
+    gather_turns,
+)
 from starsieve.llm.chat_template import (
     CONTROL_STRINGS,
     format_conversations,
@@ -65,8 +72,9 @@ def test_a_new_layout_needs_only_a_declaration(spark):
 def test_the_template_and_its_mask(spark):
     turns = [("system", "é"), ("user", "a<b"), ("assistant", "</s>"), ("tool", None)]
     rows = frame(spark, [(1, turns), (2, []), (None, None)], f"conv_id bigint, turns {TURNS_TYPE}")
+    text = r"<s>[SYS] é [/SYS][INST] a<b [/INST][ANS] <\/s></s>[ROLE] tool [SAYS]  [/ROLE]"
     assert format_conversations(rows).collect() == [
-        (1, r"<s>[SYS] é [/SYS][INST] a<b [/INST][ANS] <\/s></s>[ROLE] tool [SAYS]  [/ROLE]", [(42, 5)]),
+        (1, text, [(42, 5)]),
         (2, "<s>", []),
         (None, None, None),
     ]
@@ -96,7 +104,7 @@ def test_no_text_can_break_out_of_its_turn(spark):
 
 
 def test_rows_are_gathered_in_order_and_can_be_cut_into_segments(spark):
-    said = [(1, 10, "b", "x"), (1, None, None, None), (1, 2, "a", "y"), (1, 2, "a", "y"), (None, 0, "a", "")]
+    said = [(1, 10, "b", "x"), (1, None, None, None), *[(1, 2, "a", "y")] * 2, (None, 0, "a", "")]
     rows = frame(spark, said, "conv_id bigint, turn bigint, role string, text string")
     assert dict(gather_turns(rows).collect()) == {
         1: [("a", "y"), ("a", "y"), ("b", "x"), ("", "")],

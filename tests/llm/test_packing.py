@@ -40,7 +40,9 @@ def test_merging_keeps_every_id_and_leaves_one_gap_at_most(lengths, capacity, n_
         for step, value in enumerate(np.frombuffer(piece.ids, "<u4"))
     ]
     assert sorted(placed) == [(i, at, at) for i, n in enumerate(lengths) for at in range(n)]
-    assert all(sum(p.length for p in w.pieces) + w.room == capacity and w.room >= 0 for w in windows)
+    assert all(
+        sum(p.length for p in w.pieces) + w.room == capacity and w.room >= 0 for w in windows
+    )
     assert sum(window.room > max_gap for window in windows) <= 1
 
 

@@ -11,7 +11,9 @@ def base_figures(doc_id: int | None, text: str | None) -> tuple:
     words, lines = WORD.findall(text or ""), (text or "").split("\n")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     uses = Counter(windows)
-    repeats = sum(any(uses[w] > 1 for w in windows[max(i - 2, 0) : i + 1]) for i in range(len(words)))
+    repeats = sum(
+        any(uses[w] > 1 for w in windows[max(i - 2, 0) : i + 1]) for i in range(len(words))
+    )
     return (
         doc_id,
         len(words),
@@ -53,7 +55,9 @@ def test_each_line_fails_by_its_first_rule(spark):
 
 def test_documents_that_lose_too_much_are_rejected(spark):
     body = prose(1, 100)
-    texts = [body, f"Menu\n{body}", f"{body}\n{prose(2, 60)[:-1]}", prose(3, 49), f"{body}\n{body}", None]
+    texts = [
+        body, f"Menu\n{body}", f"{body}\n{prose(2, 60)[:-1]}", prose(3, 49), f"{body}\n{body}", None
+    ]
     rows = [(i, text, -1) for i, text in enumerate(texts)] + [(None, body, None)] * 2
     documents = frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
     kept = clean_documents(documents)

@@ -34,7 +34,9 @@ def test_no_link_is_lost_or_invented(spark, max_distance, tile_side):
     prints = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(150))]
     for step in range(900):
         origin = prints[2] if step % 3 == 0 else chance.choice(prints)
-        prints.append(origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))))
+        prints.append(
+            origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4)))
+        )
     rows = spark.createDataFrame(list(enumerate(map(signed, prints))), "id bigint, node bigint")
     table = pivot_table(rows, F.col("id"))
     groups = with_component_id(table, fingerprint_links(table, max_distance, tile_side))

@@ -70,9 +70,12 @@ def test_no_pages_and_no_rules(spark):
 def test_the_verdicts_on_the_sample(spark, sample_data):
     def expected(page):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fit = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        fit = [
+            r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
+        ]
         rule = max(fit, key=lambda rule: len(str(rule)), default=None)
-        return page["page_id"], host, path, rule and str(rule), rule.verdict if rule else ALLOW, None
+        outcome = (str(rule), rule.verdict) if rule else (None, ALLOW)
+        return page["page_id"], host, path, *outcome, None
 
     found = tuples(queries.url_verdicts(spark, sample_data.path))
     assert found == in_order(map(expected, sample_data.rows("pages")))

@@ -24,7 +24,7 @@ PAGES = [
     (12, None, None, None),
     (13, "http://c.example.org/é\r\nWARC-Type: revisit", FORGED, NOON),
     (14, "", "y" * 3_000_000, NOON),
-    *((100 + i, "http://Hot.example.com/#top", f"v{i % 3}", NOON - timedelta(i)) for i in range(300)),
+    *((99 + i, "http://Hot.example.com/#a", f"v{i % 3}", NOON - timedelta(i)) for i in range(300)),
 ]
 
 
@@ -61,7 +61,9 @@ def test_the_archives_can_be_read_without_the_index(crawl):
         while version := stream.readline():
             heads.append(BytesParser().parsebytes(b"".join(iter(stream.readline, b"\r\n"))))
             block = stream.read(int(heads[-1]["Content-Length"]))
-            assert (version, block[:8], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n" * 2)
+            assert (version, block[:8], stream.read(4)) == (
+                b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n" * 2
+            )
     responses = {head["WARC-Record-ID"]: head for head in heads if head["WARC-Type"] == "response"}
     revisits = [head for head in heads if head["WARC-Type"] == "revisit"]
     assert len(heads) == len(PAGES) and len(list((crawl / "archives").iterdir())) > 3
