@@ -9,7 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsieve.functions.binding import let
-from starsieve.functions.json_values import as_text, full_text, is_boolean, is_string, shelved_number
+from starsieve.functions.json_values import (
+    as_text,
+    full_text,
+    is_boolean,
+    is_string,
+    shelved_number,
+)
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"

@@ -106,10 +106,12 @@ def as_text(value: Column) -> Column:
 
 
 def full_text(value: Column, adjust: Callable[[Column], Column] = lambda text: text) -> Column:
-    """:func:`as_text` with what was shelved as it was written. Other text is passed to ``adjust``."""
+    """:func:`as_text` with shelved values as written. Text without any is passed to ``adjust``."""
 
     def unshelve(text: Column) -> Column:
-        quoted = F.replace(F.replace(text, F.lit(_QUOTE), F.lit('"')), F.lit(_BACKSLASH), F.lit("\\"))
+        quoted = F.replace(
+            F.replace(text, F.lit(_QUOTE), F.lit('"')), F.lit(_BACKSLASH), F.lit("\\")
+        )
         unmarked = F.regexp_replace(quoted, f'"?{_SHELF}|{_SHELF_END}"?', "")
         return F.when(text.contains(_SEAL), unmarked).otherwise(adjust(text))
 
@@ -187,7 +189,9 @@ def _shelve_depths(text: Column, seal: Column) -> Column:
 
     def shelved(stretch: Column) -> Column:
         plain = F.translate(stretch["text"], "\t\r\n", "   ")
-        hidden = F.replace(F.replace(plain, F.lit("\\"), F.lit(_BACKSLASH)), F.lit('"'), F.lit(_QUOTE))
+        hidden = F.replace(
+            F.replace(plain, F.lit("\\"), F.lit(_BACKSLASH)), F.lit('"'), F.lit(_QUOTE)
+        )
         opens = F.when(stretch["before"] == 0, f'"{_SHELF}')
         closes = F.when(stretch["after"] == 0, f'{_SHELF_END}"')
         deep = F.concat_ws("", opens, hidden, closes)
@@ -206,7 +210,7 @@ def _shelve_depths(text: Column, seal: Column) -> Column:
 
 
 def _stretches(text: Column) -> Column:
-    """The text cut wherever it enters or leaves a ``layer``, with those ``before`` and ``after``."""
+    """The text cut wherever its ``layer`` changes, with the layers ``before`` and ``after``."""
 
     def cut(at: Column, before: Column, layer: Column) -> Column:
         return F.struct(at.alias("at"), before.alias("before"), layer.alias("layer"))
@@ -217,7 +221,9 @@ def _stretches(text: Column) -> Column:
     def advance(so_far: Column, piece: Column) -> Column:
         opens = F.right(piece, F.lit(1)).isin("[", "{").cast("int")
         at, depth = so_far["at"] + F.octet_length(piece), so_far["depth"] + 2 * opens - 1
-        old, new = (F.greatest((d - 1) / MAX_DEPTH, zero).cast("int") for d in (so_far["depth"], depth))
+        old, new = (
+            F.greatest((d - 1) / MAX_DEPTH, zero).cast("int") for d in (so_far["depth"], depth)
+        )
         with_cut = F.array_append(so_far["cuts"], cut(at - opens, old, new))
         return progress(at, depth, F.when(old != new, with_cut).otherwise(so_far["cuts"]))
 

@@ -50,12 +50,15 @@ class ListingHistory(KeyedTable):
     def _changes(self, sent: DataFrame) -> DataFrame:
         """The versions that the lines open, and those that they close."""
         state = F.struct(*sent.drop("line_id", "business_id").columns).alias("state")
-        current = self.read().where("is_current").join(sent.select("business_id").distinct(), "business_id")
+        current = self.read().where("is_current").join(
+            sent.select("business_id").distinct(), "business_id"
+        )
         states = current.select("business_id", "from_line", "version", state).unionByName(
             sent.select("business_id", F.col("line_id").alias("from_line"), state),
             allowMissingColumns=True,
         )
-        line, step = F.coalesce("from_line", F.lit(_BEFORE_ALL_LINES)), F.coalesce("version", F.lit(1))
+        line = F.coalesce("from_line", F.lit(_BEFORE_ALL_LINES))
+        step = F.coalesce("version", F.lit(1))
         compared = in_sequence(states, "business_id", line, F.col("state"), step)
         differing = compared.where(~F.equal_null("state", "previous")).select(*states.columns)
         numbered = in_sequence(materialize(differing, "versions"), "business_id", line, line, step)

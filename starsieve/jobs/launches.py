@@ -74,7 +74,9 @@ class Launch:
         if (self.read_topic or self.watch_folder) and not self.checkpoint:
             raise LaunchError("a launch that reads a stream needs a checkpoint")
         if self.load_id and (self.publish_topic or self.read_topic or self.watch_folder):
-            raise LaunchError("only a batch load takes a load_id; a topic would get the lines again")
+            raise LaunchError(
+                "only a batch load takes a load_id; a topic would get the lines again"
+            )
         if self.rules is not None and self.rules not in RULE_SETS:
             raise LaunchError(f"rules must be one of {', '.join(RULE_SETS)}")
 

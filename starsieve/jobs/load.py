@@ -62,8 +62,12 @@ class Destination:
         with (table.folder if can_move else shared_folder(spark)).draft() as draft:
             judged = checked.withColumn(_IS_VALID, F.isnull(ERROR))
             judged.write.parquet(draft.path, partitionBy=_IS_VALID)
-            good, bad = ((draft / f"{_IS_VALID}={flag}").make_folder() for flag in ("true", "false"))
-            valid, rejected = (spark.read.schema(checked.schema).parquet(f.path) for f in (good, bad))
+            good, bad = (
+                (draft / f"{_IS_VALID}={flag}").make_folder() for flag in ("true", "false")
+            )
+            valid, rejected = (
+                spark.read.schema(checked.schema).parquet(f.path) for f in (good, bad)
+            )
             if log.isEnabledFor(logging.INFO):
                 log.info("load %s: %d valid, %d rejected", load_id, valid.count(), rejected.count())
             if can_move:

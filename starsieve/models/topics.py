@@ -36,7 +36,9 @@ def review_topics(reviews: DataFrame, n_topics: int = 10, seed: int = 7) -> Data
     worded = reviews.select("business_id", "stars", F.array_distinct(words(text)).alias("words"))
     worded = materialize(worded, "review-words")
     telling = worded.where(F.size("words") > 0)
-    assigned, terms = worded.where(F.size("words") == 0).select("stars", F.lit(None).cast("int")), [""]
+    assigned, terms = worded.where(F.size("words") == 0).select(
+        "stars", F.lit(None).cast("int")
+    ), [""]
     if n_telling := telling.count():
         clustered, terms = _clustered(telling, _word_weights(telling, n_telling), n_topics, seed)
         assigned = assigned.union(clustered)

@@ -8,16 +8,14 @@ from starsieve.sources.storage import materialize
 _BLOCK_BITS = 18
 
 
-def in_sequence(
-    rows: DataFrame, key: str, order: Column, value: Column, step: Column, block_bits: int = _BLOCK_BITS
-) -> DataFrame:
+def in_sequence(rows: DataFrame, key: str, order: Column, value: Column, step: Column) -> DataFrame:
     """Add the ``previous`` and ``following`` ``value`` in each key's rows, and their ``position``.
 
     The position is the running total of ``step``. ``order`` is a whole number that is never null
     and unique within a key, and ``value`` is never null. A window spans only one block of
-    ``2**block_bits`` numbers; what lies beyond comes from a summary with one row per block.
+    neighbouring numbers; what lies beyond comes from a summary with one row per block.
     """
-    blocked = rows.withColumn("_block", F.shiftright(order, block_bits))
+    blocked = rows.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
     blocks = Window.partitionBy(key).orderBy("_block")
     around = blocked.groupBy(key, "_block").agg(
         F.lag(F.max_by(value, order)).over(blocks).alias("_previous"),

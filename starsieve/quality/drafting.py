@@ -88,8 +88,8 @@ def draft_schema(
     :func:`field_evidence` if it is at hand.
     """
     evidence = field_evidence(lines) if evidence is None else evidence
-    commonest = evidence.orderBy(F.size("path") > 0, F.desc("n_values"), "path").take(MAX_FIELDS + 1)
-    found = {tuple(row["path"]): row for row in commonest}
+    commonest = evidence.orderBy(F.size("path") > 0, F.desc("n_values"), "path")
+    found = {tuple(row["path"]): row for row in commonest.take(MAX_FIELDS + 1)}
     fields = _Draft(found, required_share).members(()) if found else ()
     if not fields:
         raise NothingToDraft("the feed has no JSON object with a key in it")

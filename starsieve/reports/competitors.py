@@ -66,7 +66,9 @@ def _nearest_within(seekers: DataFrame, rivals: DataFrame, n: int, metres: int)
     return (
         pairs.where(F.col("distance_m") <= metres)
         .distinct()
-        .select("business_id", F.row_number().over(by_distance).alias("position"), *pairs.columns[1:])
+        .select(
+            "business_id", F.row_number().over(by_distance).alias("position"), *pairs.columns[1:]
+        )
         .where(F.col("position") <= n)
     )
 
@@ -78,6 +80,9 @@ def _in_space() -> list[Column]:
 
 
 def _distance_m(other: Column) -> Column:
-    north, east = (F.sin(F.radians(other[c] - F.col(c)) / 2) ** 2 for c in ("latitude", "longitude"))
+    north, east = (
+        F.sin(F.radians(other[c] - F.col(c)) / 2) ** 2 for c in ("latitude", "longitude")
+    )
     haversine = north + F.cos(F.radians("latitude")) * F.cos(F.radians(other["latitude"])) * east
-    return F.round(2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))).cast("bigint")
+    angle = 2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return F.round(EARTH_RADIUS_M * angle).cast("bigint")

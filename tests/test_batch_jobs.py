@@ -78,7 +78,9 @@ def test_a_named_load_can_be_repeated_after_a_failure(spark, feed, tables, monke
 
 def test_a_load_reads_its_input_once_and_caches_nothing(spark, tables, monkeypatch):
     n_read = spark.sparkContext.accumulator(0)
-    counted = spark.sparkContext.parallelize([review_line(), "{"]).map(lambda x: (n_read.add(1) or x,))
+    counted = spark.sparkContext.parallelize([review_line(), "{"]).map(
+        lambda x: (n_read.add(1) or x,)
+    )
     lines = spark.createDataFrame(counted, "line string")
     monkeypatch.setattr(type(lines), "persist", None)
     load_lines(lines, REVIEW_SCHEMA, Destination(*tables))
@@ -102,7 +104,7 @@ def test_a_rollback_takes_out_one_launch_and_can_be_repeated(spark, feed, tables
     assert [(table.load_ids(), table.read().count()) for table in tables] == [(["week-9"], 1)] * 2
 
 
-def test_a_failed_migration_can_be_run_again_and_quarantines_with_reasons(spark, tables, monkeypatch):
+def test_a_migration_quarantines_with_reasons_and_survives_a_crash(spark, tables, monkeypatch):
     changes = {"text": Field("text", "INTEGER", "REQUIRED"), "cool": Field("added", "DATE")}
     new = Schema(tuple(changes.get(field.name, field) for field in REVIEW_SCHEMA.fields))
     rows = build.reviews(spark, {"text": "7"}, {"text": "fine"}, {"text": None})

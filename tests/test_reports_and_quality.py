@@ -100,7 +100,9 @@ def test_business_filters_reach_the_scan_and_judge_the_current_row(spark, tmp_pa
     versions = [("left", "A", 1), ("left", "B", 2), ("came", "B", 1), ("came", "A", 2)]
     rows = [{"business_id": i, "city": c, "state": "S", "review_count": n} for i, c, n in versions]
     build.table(spark, "businesses", rows).write.parquet(f"{tmp_path}/businesses.parquet")
-    kept = ReportFilter(cities=["A"], states=["S"]).businesses(Dataset(spark, str(tmp_path)).businesses)
+    kept = ReportFilter(cities=["A"], states=["S"]).businesses(
+        Dataset(spark, str(tmp_path)).businesses
+    )
     assert "EqualTo(city,A), EqualTo(state,S)" in physical_plan(kept)
     assert physical_plan(kept).count("Exchange hashpartitioning") == 1
     assert_rows(kept.select("business_id", "review_count"), [("came", 2)])

@@ -190,7 +190,9 @@ def nested(depth, core="1"):
 
 def test_nesting_of_any_depth_is_kept_as_text_or_dropped_if_undeclared(spark):
     many_brackets = "[" + ",".join(['{"a":"[["}'] * 1000) + "]"
-    forked = nested(MAX_DEPTH - 3, f'[{nested(900, json.dumps(["]", chr(34), chr(92)]))},[[1e400]],2]')
+    forked = nested(
+        MAX_DEPTH - 3, f'[{nested(900, json.dumps(["]", chr(34), chr(92)]))},[[1e400]],2]'
+    )
     values = [many_brackets, forked, *map(nested, (MAX_DEPTH - 1, MAX_DEPTH, 990, 50_000))]
     texts = [f'{{"x":{value},"y":"é"}}' for value in values]
     assert outcomes(spark, Field("x", "STRING"), texts) == values
@@ -200,7 +202,8 @@ def test_nesting_of_any_depth_is_kept_as_text_or_dropped_if_undeclared(spark):
 def test_broken_deep_nesting_is_rejected_and_does_not_stop_the_job(spark):
     cores = ["", "tru", "1,", "[1}", "1[]", "[][]", '"\t"', "'a'", "{[]:1}", '"open']
     texts = [nested(depth, core) for core in cores for depth in (MAX_DEPTH, 2 * MAX_DEPTH, 5000)]
-    texts += [nested(5000)[:-1], nested(5000) + "}", nested(5000) + " x", "[" * 50_000, "]" * 999 + "[" * 999]
+    texts += [nested(5000)[:-1], nested(5000) + "}", nested(5000) + " x"]
+    texts += ["[" * 50_000, "]" * 999 + "[" * 999]
     assert outcomes(spark, Field("y", "STRING"), texts) == ["MALFORMED_JSON"] * len(texts)
 
 
