@@ -31,19 +31,21 @@ class Quantizer:
         """Learn centroids and codewords, and how many lists to probe.
 
         The probes suffice to find the share ``recall`` of pairs that have exactly this ``cosine``;
-        closer pairs are easier to find. A ``recall`` of 1 probes every list.
+        closer pairs are easier to find. That is tried on vectors which the centroids have not seen.
+        A ``recall`` of 1 probes every list.
         """
         random = np.random.default_rng(0)
         width = -(-max(map(len, sample)) // _SUBSPACE_WIDTH) * _SUBSPACE_WIDTH
-        points = _stacked(sample, width)
+        shuffled = random.permutation(_stacked(sample, width))
+        unseen, points = np.split(shuffled, [min(_CALIBRATION_PAIRS, len(sample) // 4)])
         centroids = _k_means(points, n_lists, random)
-        some = random.permutation(points)[: _CODEWORDS * _SAMPLES_PER_CODEWORD]
+        some = points[: _CODEWORDS * _SAMPLES_PER_CODEWORD]
         residuals = _subspaces(some - centroids[_nearest(some, centroids)[:, 0]])
         codebooks = np.stack([_k_means(part, _CODEWORDS, random) for part in residuals])
-        if recall >= 1:
+        if recall >= 1 or not len(unseen):
             return cls(centroids, codebooks, len(centroids))
         needed = _probes_needed(
-            random.choice(points, _CALIBRATION_PAIRS), centroids, cosine, random
+            random.choice(unseen, _CALIBRATION_PAIRS), centroids, cosine, random
         )
         return cls(centroids, codebooks, int(np.quantile(needed, recall, method="higher")))
 
