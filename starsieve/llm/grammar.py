@@ -18,8 +18,11 @@ from starsieve.llm.arrays import ID_TYPE
 # A rule and its length take the space of four symbols, so it pays from the fifth use on.
 _MIN_USES = 5
 
-# A pass takes the pairs whose frequency is within this factor of the top one.
-_FREQUENCY_BAND = 8
+# Each pass also takes pairs that are this many times rarer than those of the pass before.
+_FREQUENCY_BAND = 6
+
+# Once all pairs that pay are taken, a pass that saves less of the sequence than this is the last.
+_MIN_GAIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -36,19 +39,22 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        """Replace pairs until none is frequent enough to pay for its rule."""
+        """Replace ever rarer pairs, until they hardly pay for their rules any more."""
         is_used = np.bincount(ids) > 0
         terminals = np.flatnonzero(is_used).astype(ID_TYPE)
         sequence = (np.cumsum(is_used) - 1).astype(_symbol_type(len(terminals)))[ids]
         rules, lengths = np.zeros((0, 2), np.int64), np.ones(len(terminals), np.uint32)
-        while len(pairs := _frequent_pairs(keys := _pair_keys(sequence, len(lengths)))):
+        least_uses, n_replaced = len(ids), len(ids)
+        while least_uses > _MIN_USES or n_replaced > _MIN_GAIN * len(sequence):
+            keys = _pair_keys(sequence, len(lengths))
+            pairs, least_uses = _frequent_pairs(keys, least_uses)
             places, ranks = _occurrences(keys, pairs)
             is_made = np.bincount(ranks, minlength=len(pairs)) > 1
             places, ranks = places[is_made[ranks]], ranks[is_made[ranks]]
             made = np.column_stack(np.divmod(pairs[is_made].astype(np.int64), len(lengths)))
             sequence = sequence.astype(_symbol_type(len(lengths) + len(made)), copy=False)
             sequence[places] = (len(lengths) - 1 + np.cumsum(is_made))[ranks]
-            sequence = np.delete(sequence, places + 1)
+            sequence, n_replaced = np.delete(sequence, places + 1), len(places)
             rules = np.concatenate([rules, made])
             lengths = np.concatenate([lengths, lengths[made].sum(axis=1, dtype=np.uint32)])
         return cls(terminals, rules.astype(sequence.dtype), lengths[len(terminals) :], sequence)
@@ -87,11 +93,12 @@ def _pair_keys(sequence: np.ndarray, n_symbols: int) -> np.ndarray:
     return wide[:-1] * n_symbols + wide[1:]
 
 
-def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
-    """The pairs for one pass, the most frequent first."""
+def _frequent_pairs(keys: np.ndarray, uses_before: int) -> tuple[np.ndarray, int]:
+    """The pairs for one pass, the most frequent first, and the uses that they have at least."""
     pairs, counts = np.unique(keys, return_counts=True)
-    chosen = counts >= max(_MIN_USES, counts.max(initial=0) // _FREQUENCY_BAND)
-    return pairs[chosen][np.argsort(-counts[chosen], kind="stable")]
+    least_uses = max(_MIN_USES, min(uses_before, counts.max(initial=0)) // _FREQUENCY_BAND)
+    chosen = np.flatnonzero(counts >= least_uses)
+    return pairs[chosen[np.argsort(-counts[chosen], kind="stable")]], least_uses
 
 
 def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
