@@ -36,7 +36,7 @@ _UP_TO_UNWIELDY = (
     rf'\G((?:{_STRING}|(?!{_UNWIELDY})[-+.\w]++|[^-+.\w"]++)*+)({_NUMBER})(?![-+.\w]|\s*+:)'
 )
 
-_UP_TO_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})*+(?:[\[\]{{}}]|.++)'
+_UP_TO_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})*+(?:[\[\]{{}}]|.*+)'
 
 _SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"

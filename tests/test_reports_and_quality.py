@@ -163,8 +163,9 @@ def test_the_draft_of_a_real_feed_has_its_shape_and_loads_it(spark, sample_data)
             retyped[path] = drafted.type
     # Many quantities are sent with a fraction, which the declared integer cuts off.
     assert retyped == {("purchases", "qty"): "FLOAT"}
-    sent = {key.lower() for _, doc in sample_data.objects("checkin") for key in doc}
-    assert {name.lower() for name in draft.names} == sent
+    sent = {key for _, doc in sample_data.objects("checkin") for key in doc}
+    assert {name.lower() for name in draft.names} == {key.lower() for key in sent if key}
+    assert result["n_keys_left_out"] == len(sent) - len(draft.names)
     fields, lines = json.loads(result["document"])["fields"], sample_data.rows("checkin_lines")
     loaded = sum(bool(plain.verdict(row["line"], fields, plain.BATCH).row) for row in lines)
     assert (result["n_lines"], result["n_accepted"]) == (len(lines), loaded)

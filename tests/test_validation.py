@@ -196,7 +196,9 @@ def test_nesting_of_any_depth_is_kept_as_text_or_dropped_if_undeclared(spark):
     values = [many_brackets, forked, *map(nested, (MAX_DEPTH - 1, MAX_DEPTH, 990, 50_000))]
     texts = [f'{{"x":{value},"y":"é"}}' for value in values]
     assert outcomes(spark, Field("x", "STRING"), texts) == values
-    assert outcomes(spark, Field("y", "STRING"), texts) == ["é"] * len(values)
+    bracket_string = json.dumps("[" * 1000)
+    found = outcomes(spark, Field("y", "STRING"), [*texts, bracket_string])
+    assert found == ["é"] * len(values) + ["NOT_AN_OBJECT"]
 
 
 def test_broken_deep_nesting_is_rejected_and_does_not_stop_the_job(spark):
