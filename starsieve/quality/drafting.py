@@ -7,6 +7,7 @@ line to the error table, so the draft takes the type that nearly all values have
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
@@ -40,6 +41,8 @@ _EPOCH_RANGE = (946_684_800, 4_102_444_800)
 # This share of values may be dirt: it neither widens a type nor makes a field optional.
 _NOISE_SHARE = 0.03
 
+_IDENTIFIER = re.compile(r"(?i:(\A|_)(id|key))\Z|[a-z](Id|ID)\Z")
+
 # No table should have more columns. Any rarer keys are reported as left out.
 MAX_FIELDS = 10_000
 
@@ -84,8 +87,9 @@ def draft_schema(
     """The schema that a feed's lines suggest, with the fields in the order they are written in.
 
     Every key is declared, however rare, unless :func:`with_left_out` reports it. A key is REQUIRED
-    if ``required_share`` of the objects around it give it a value. Pass the lines'
-    :func:`field_evidence` if it is at hand.
+    if ``required_share`` of the objects around it give it a value. Where the gaps of such keys add
+    up to more than that allows, gaps are normal for the feed, and only identifiers are held to be
+    dirty for having them. Pass the lines' :func:`field_evidence` if it is at hand.
     """
     evidence = field_evidence(lines) if evidence is None else evidence
     commonest = evidence.orderBy(F.size("path") > 0, F.desc("n_values"), "path")
@@ -151,10 +155,16 @@ class _Draft:
 
     def members(self, parent: tuple) -> tuple[Field, ...]:
         n_parents = self.found[parent]["n_fitting"]
-        fields: dict[str, Field] = {}
+        fields, gaps = {}, {}
         for path in self.keys_under[parent]:
-            share = self.found[path]["n_values"] / n_parents
-            fields.setdefault(path[-1].lower(), self._field(path, share))
+            if (name := path[-1].lower()) not in fields:
+                share = self.found[path]["n_values"] / n_parents
+                fields[name] = self._field(path, share)
+                gaps[name] = 1 - share if fields[name].required else 0
+        if sum(gaps.values()) > 1 - self.required_share:
+            for name, gap in gaps.items():
+                if gap and not _IDENTIFIER.search(fields[name].name):
+                    fields[name] = replace(fields[name], mode="NULLABLE")
         return tuple(fields.values())
 
     def _field(self, path: tuple, share: float) -> Field:
