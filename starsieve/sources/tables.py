@@ -337,6 +337,8 @@ def _refusing_nulls(rows: DataFrame, required: list[str]) -> Iterator[DataFrame]
         violates = F.array_contains(F.array(*is_null), True)
         figures = F.count("*"), F.count_if(violates), *map(F.bool_or, is_null)
         n_rows, n_violating, *found = rows.agg(*figures).first()
+        if not n_violating:
+            raise
         raise NullsRefused(n_rows, n_violating, list(compress(required, found))) from None
 
 
