@@ -50,9 +50,8 @@ class ListingHistory(KeyedTable):
     def _changes(self, sent: DataFrame) -> DataFrame:
         """The versions that the lines open, and those that they close."""
         state = F.struct(*sent.drop("line_id", "business_id").columns).alias("state")
-        current = self.read().where("is_current").join(
-            sent.select("business_id").distinct(), "business_id"
-        )
+        addressed = sent.select("business_id").distinct()
+        current = self.read().where("is_current").join(addressed, "business_id")
         states = current.select("business_id", "from_line", "version", state).unionByName(
             sent.select("business_id", F.col("line_id").alias("from_line"), state),
             allowMissingColumns=True,

@@ -36,13 +36,11 @@ def review_topics(reviews: DataFrame, n_topics: int = 10, seed: int = 7) -> Data
     worded = reviews.select("business_id", "stars", F.array_distinct(words(text)).alias("words"))
     worded = materialize(worded, "review-words")
     telling = worded.where(F.size("words") > 0)
-    assigned, terms = worded.where(F.size("words") == 0).select(
-        "stars", F.lit(None).cast("int")
-    ), [""]
+    wordless = worded.where(F.size("words") == 0)
+    topics, terms = wordless.select("stars", F.lit(None).cast("int").alias("topic")), [""]
     if n_telling := telling.count():
         clustered, terms = _clustered(telling, _word_weights(telling, n_telling), n_topics, seed)
-        assigned = assigned.union(clustered)
-    topics = assigned.toDF("stars", "topic")
+        topics = topics.union(clustered)
     return topics.groupBy("topic", F.get(F.lit(terms), "topic").alias("terms")).agg(
         F.count("*").alias("n_reviews"),
         (F.count("*") / worded.count()).alias("share"),

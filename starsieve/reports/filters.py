@@ -105,9 +105,8 @@ def saved_filter_metrics(
     figures = F.struct(
         F.count("*").alias("total_businesses"), F.avg("listed_stars").alias("avg_business_stars")
     ).alias("figures")
-    of_all = selections.where(~_narrows_businesses()).select(
-        "filter_id", listed.agg(figures).scalar()
-    )
+    overall = listed.agg(figures).scalar()
+    of_all = selections.where(~_narrows_businesses()).select("filter_id", overall)
     of_matches = matches.groupBy("filter_id").agg(figures)
     business_figures = of_matches.union(of_all).select("filter_id", "figures.*")
     n_reviews, stars = F.sum("count"), F.sum(F.col("stars").cast("double") * F.col("count"))
