@@ -37,9 +37,8 @@ def merge_runs(runs: DataFrame, captures_per_range: int = 200_000) -> DataFrame:
         slices = [range(*ends) for ends in pairwise([0, *breaks, len(keys)])]
         merged = captures.take(list(loser_tree_merge(keys, slices)))
         part = np.full(len(keys), TaskContext.get().partitionId())
-        placed = merged.append_column("part", [part]).append_column(
-            "position", [np.arange(len(keys))]
-        )
+        position = np.arange(len(keys))
+        placed = merged.append_column("part", [part]).append_column("position", [position])
         yield from placed.to_batches()
 
     n_ranges = max(shuffle_partitions(runs), math.ceil(runs.count() / captures_per_range))
@@ -80,10 +79,8 @@ def loser_tree_merge(keys: Sequence, runs: Sequence[range]) -> Iterator[int]:
 def ranked(index: DataFrame) -> DataFrame:
     """A stored result of :func:`merge_runs` with the ``rank`` of each capture among all, from 0."""
     starts = F.broadcast(part_starts(index.select("part", F.lit(1).alias("size"))))
-    rank = F.col("part_start") + F.col("position")
-    return index.join(starts, "part").withColumn("rank", rank).drop(
-        "part", "part_start", "position"
-    )
+    placed = index.join(starts, "part").withColumn("rank", F.col("part_start") + F.col("position"))
+    return placed.drop("part", "part_start", "position")
 
 
 def capture_histories(index: DataFrame) -> DataFrame:

@@ -53,9 +53,8 @@ def compare_in_tiles(
         found = []
         for tile in _tiles(batches):
             n_members = tile["is_probe"].false_count
-            if 0 < n_members < len(tile) and (
-                result := compare(tile[n_members:], tile[:n_members])
-            ):
+            members, probes = tile[:n_members], tile[n_members:]
+            if members and probes and (result := compare(probes, members)):
                 found.append(result)
             if len(found) == _RESULTS_PER_BATCH:
                 yield pa.concat_batches(found)

@@ -102,7 +102,7 @@ def write_archives(
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Every capture with its ``rank`` by ``url_key`` and ``timestamp``, and where its record lies."""
+    """Every capture with its ``rank`` by ``url_key`` and ``timestamp``, and its record's place."""
     return ranked(spark.read.parquet(str(Location(spark, path) / "index")))
 
 
