@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.arrays import ID_BYTES, ID_TYPE, buffers, byte_lengths, glued, portions
 from starsieve.llm.documents import document_key, ids_and_texts
-from starsieve.llm.execution import Batches, map_batches, prepare_workers, staged
+from starsieve.llm.execution import Batches, map_batches, prepare_workers, staged, store
 from starsieve.llm.tokenization import encoder_for, share_tokenizer
-from starsieve.sources.storage import Location
+from starsieve.sources.storage import Location, shared_folder
 
 # A word takes the white space before it along; what is left at the end is a word too.
 _WORD = r"(?U)\s*\S+|\s+"
@@ -61,22 +61,25 @@ def encode_documents(
     ids. Rows with null or repeated ids are encoded like any other, each on its own.
     ``broadcast_words`` is the most words that are broadcast; it has no effect on the result.
     """
-    table = staged(word_table(documents, tokenizer_path), "words")
-    is_common = _is_common(table, broadcast_words)
-    common = table.where(is_common)
-    by_use = common.toArrow().sort_by([("n_uses", "descending")]).select(["word", "ids"])
-    lookup = documents.sparkSession.sparkContext.broadcast(by_use)
-
+    spark = documents.sparkSession
     texts = ids_and_texts(documents).select(document_key().alias("key"), "text")
-    rare = (
-        texts.select("key", F.posexplode(_words()).alias("position", "word"))
-        .join(F.broadcast(common.select("word")), "word", "left_anti")
-        .join(table.where(~is_common), "word")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    )
-    outlines = _outlines(texts.select("key", _words().alias("words")), lookup)
-    both = outlines.join(staged(rare, "rare-words"), "key", "left")
+    with shared_folder(spark).draft() as scratch:
+        table = store(word_table(documents, tokenizer_path), str(scratch / "words"))
+        is_common = _is_common(table, broadcast_words)
+        common = table.where(is_common)
+        by_use = common.toArrow().sort_by([("n_uses", "descending")]).select(["word", "ids"])
+        rare_uses = (
+            texts.select("key", F.posexplode(_words()).alias("position", "word"))
+            .join(F.broadcast(common.select("word")), "word", "left_anti")
+            .join(table.where(~is_common), "word")
+        )
+        rare_ids = staged(rare_uses.select("key", "position", "ids"), "rare-words")
+
+    # A task holds few words of any one text, so gathering them before the shuffle only adds bulk.
+    per_text = rare_ids.repartition("key").groupBy("key")
+    rare = per_text.agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
+    lookup = spark.sparkContext.broadcast(by_use)
+    both = _outlines(texts.select("key", _words().alias("words")), lookup).join(rare, "key", "left")
     return _filled(both.select("key.doc_id", "n_words", "outline", "rare"), lookup)
 
 
