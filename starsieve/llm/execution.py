@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from pathlib import Path
 
@@ -16,11 +16,15 @@ from starsieve.sources.storage import new_workspace
 
 Batches = Iterator[pa.RecordBatch]
 
+# Parquet options: the usual ones, and those for tables of hashes, which no effort can shrink.
+COMPACT = {"compression": "zstd"}
+QUICK = {"compression": "snappy", "parquet.enable.dictionary": False}
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, options: Mapping[str, object] = COMPACT) -> DataFrame:
     """Write rows to a new Parquet folder and read them back.
 
     The shuffle files behind them are released at once, so that a job of many steps needs the disk
@@ -30,15 +34,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
+def staged(rows: DataFrame, label: str, options: Mapping[str, object] = COMPACT) -> DataFrame:
     """:func:`store` rows in the shared folder, where they outlive any executor."""
-    return store(rows, str(new_workspace(rows.sparkSession, label) / "rows"))
+    return store(rows, str(new_workspace(rows.sparkSession, label) / "rows"), options)
 
 
 @cache

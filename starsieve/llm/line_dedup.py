@@ -9,11 +9,14 @@ are reduced to their first before the similarity join. Everything runs in the JV
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.documents import digest, document_key, whole_text, with_new_text
-from starsieve.llm.execution import staged
+from starsieve.llm.documents import document_key, whole_text, with_new_text
+from starsieve.llm.execution import QUICK, staged
 from starsieve.llm.set_similarity import JaccardJoin, Rarity
 from starsieve.operators.skew import HotKeys, broadcast_if_few, lookup_join
 
+# ASCII white space that can be in a line, apart from the space.
+_OTHER_GAPS = "\t\v\f\r"
+
 
 def dedupe_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that is left, and which of its ``n_lines`` went.
@@ -39,7 +42,9 @@ def without_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> Data
 def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFrame:
     texts = documents.select(carried, document_key().alias("key"), whole_text().alias("text"))
     line_no, is_exact = F.col("place.line_no"), F.col("is_exact")
-    removals = staged(_repeats(_lines(texts), JaccardJoin(threshold)), "removals")
+    # Rarity only orders the words, so its count may take the quickest way to split a text.
+    rarity = Rarity.count(texts, F.split("text", " "))
+    removals = staged(_repeats(_lines(texts), rarity, JaccardJoin(threshold)), "removals")
     per_text = removals.groupBy("place.key").agg(
         F.collect_set(F.when(is_exact, line_no)).alias("exact_copies"),
         F.collect_set(F.when(~is_exact, line_no)).alias("near_copies"),
@@ -47,7 +52,7 @@ def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFra
     exact, near = (
         F.coalesce(F.sort_array(name), F.array()) for name in ("exact_copies", "near_copies")
     )
-    marked = texts.join(broadcast_if_few(per_text, removals.count()), "key", "left").select(
+    marked = texts.join(per_text, "key", "left").select(
         texts.columns[0],
         exact.alias("exact_copies"),
         near.alias("near_copies"),
@@ -67,34 +72,39 @@ def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFra
 def _lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` that has a word, with its ``place`` in the corpus."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
+    worded = lines.where(F.btrim("line", F.lit(f" {_OTHER_GAPS}")) != "")
     return worded.select(F.struct("key", "line_no").alias("place"), "line")
 
 
-def _words() -> Column:
-    """The words of ``line``. Splitting at one plain character is much faster than at a pattern."""
-    spaced = F.col("line")
-    for gap in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+def _pieces() -> Column:
+    """The words of ``line``, and empty strings. One plain character is quickest to split at."""
+    line = F.col("line")
+    has_other_gaps = F.greatest(*map(line.contains, _OTHER_GAPS))
+    spaced = F.when(has_other_gaps, F.regexp_replace(line, f"[{_OTHER_GAPS}]", " ")).otherwise(line)
+    return F.split(spaced, " ")
+
+
+def _digest() -> Column:
+    """128 bits that stand in for ``line``. Forging them gains nothing over copying the line."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), "line")), 16, "0") for seed in range(2))
+    return F.unhex(F.concat(*halves)).alias("digest")
 
 
-def _repeats(lines: DataFrame, join: JaccardJoin) -> DataFrame:
+def _repeats(lines: DataFrame, rarity: Rarity, join: JaccardJoin) -> DataFrame:
     """The ``place`` of each line that must go, and whether it ``is_exact`` as a copy."""
-    rarity = Rarity.count(lines, _words())
     distinct = lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("uses"))
     tokenized = distinct.select(
         F.monotonically_increasing_id().alias("set_id"),
-        digest(F.col("line")).alias("digest"),
+        _digest(),
         "place",
         "uses",
-        rarity.tokens(_words()).alias("tokens"),
+        rarity.tokens(_pieces()).alias("tokens"),
     )
-    sets = staged(join.profiles(tokenized), "lines")
+    sets = staged(join.profiles(tokenized), "lines", QUICK)
 
     def fetch_words(wanted: DataFrame) -> DataFrame:
         found = lines.join(broadcast_if_few(wanted), "place").select("set_id", "line").distinct()
-        return found.select("set_id", F.array_distinct(_words()).alias("words"))
+        return found.select("set_id", F.array_except(_pieces(), F.lit([""])).alias("words"))
 
     matched = join.later_matches(sets, fetch_words).withColumn("is_matched", F.lit(True))
     repeated = (
@@ -102,7 +112,7 @@ def _repeats(lines: DataFrame, join: JaccardJoin) -> DataFrame:
         .where((F.col("uses") > 1) | F.col("is_matched"))
         .select("digest", F.col("place").alias("first_place"), "is_matched")
     )
-    uses = lines.select(digest(F.col("line")).alias("digest"), "place")
+    uses = lines.select(_digest(), "place")
     hot = HotKeys.from_counts(sets, "digest", F.col("uses"))
     is_exact = F.col("place") != F.col("first_place")
     going = lookup_join(uses, repeated, "digest", hot=hot).where(is_exact | F.col("is_matched"))

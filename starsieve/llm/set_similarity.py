@@ -12,19 +12,18 @@ rows in proportion to its size, and not to its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.execution import staged
+from starsieve.llm.execution import QUICK, staged
 from starsieve.operators.skew import HotKeys
 
-# Words are counted in this many buckets by hash, and a bucket's count is kept as one byte.
-_BUCKETS = 2**20
-_BUCKETS_PER_ROW = 2**12
+# Words are counted in buckets by hash. A bucket's count is kept as one byte, eight to a number.
+_TABLE_SIZE = 2**17
 
 # The bitmaps of large sets are too full to tell them apart. For every so many words, a set's
 # prefix is one word longer instead, and a pair must share one more prefix word.
@@ -39,30 +38,35 @@ class Rarity:
     match, because the join is exact under any order that all sets agree on.
     """
 
-    levels: bytes
+    levels: Column
 
     @classmethod
     def count(cls, rows: DataFrame, words: Column) -> Rarity:
         """Count all ``words`` of all rows."""
-        uses = rows.select(F.explode(words).alias("word"))
-        buckets = uses.select(_bucket(F.xxhash64("word")).alias("id"))
-        counts = buckets.union(rows.sparkSession.range(_BUCKETS)).groupBy("id").count()
-        level = F.char(F.floor(2 * F.log2("count")))
-        in_order = F.sort_array(F.collect_list(F.struct("id", level.alias("level"))))
-        stretches = counts.groupBy(F.floor(F.col("id") / _BUCKETS_PER_ROW))
-        found = stretches.agg(F.array_join(in_order["level"], "")).collect()
-        return cls("".join(levels for _, levels in sorted(found)).encode("ascii"))
+        hashed = F.xxhash64("word")
+        bucket = hashed.bitwiseAND(-(2**61) + _TABLE_SIZE - 1).alias("bucket")
+        counts = rows.select(F.explode(words).alias("word")).groupBy(bucket).count()
+        level = F.shiftleft(F.floor(2 * F.log2("count")), 56)
+        in_its_byte = F.call_function("shiftright", level, _shift(F.col("bucket")))
+        numbers = counts.groupBy(_entry(F.col("bucket")).alias("entry")).agg(
+            F.bit_or(in_its_byte).alias("levels")
+        )
+        stretches = numbers.groupBy(F.shiftright("entry", 12).alias("stretch"))
+        found = stretches.agg(F.map_from_entries(F.collect_list(F.struct("entry", "levels"))))
+        table = {entry: number for _, part in found.collect() for entry, number in part.items()}
+        return cls(_constants((table.get(entry, 0) for entry in range(_TABLE_SIZE)), "bigint"))
 
     def tokens(self, words: Column) -> Column:
-        """The distinct words as numbers, rarest first: a level on top of 56 bits of hash."""
+        """The distinct non-empty words as numbers, rarest first: a level above 56 bits of hash."""
 
         def token(hashed: Column) -> Column:
-            level = F.substring(F.lit(self.levels), _bucket(hashed).cast("int") + 1, 1)
-            rank = F.shiftleft(F.ascii(level.cast("string")).cast("bigint"), 56)
-            return rank.bitwiseOR(F.shiftrightunsigned(hashed, 8))
+            level_first = F.call_function("shiftleft", self.levels[_entry(hashed)], _shift(hashed))
+            # Never null, but saying so lets Spark sort the tokens as plain numbers.
+            return F.coalesce(level_first.bitwiseXOR(F.shiftrightunsigned(hashed, 8)), F.lit(0))
 
-        hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-        return F.sort_array(F.transform(hashes, token))
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+        distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+        return F.sort_array(F.transform(distinct, token))
 
 
 class JaccardJoin:
@@ -97,9 +101,10 @@ class JaccardJoin:
         filtered_by = ("set_id", "size", "low_bits", "high_bits")
         postings = sets.select(*filtered_by, F.posexplode("prefix").alias("position", "token"))
         hot = HotKeys.find(postings, "token")
-        with_partner = staged(self._with_partner(postings, hot), "postings")
-        paired = staged(with_partner.join(sets.select("set_id", "place"), "set_id"), "postings")
-        words = staged(fetch_words(paired.select("set_id", "place").distinct()), "set-words")
+        with_partner = staged(self._with_partner(postings, hot), "postings", QUICK)
+        places = sets.select("set_id", "place")
+        paired = staged(with_partner.join(places, "set_id"), "postings", QUICK)
+        words = staged(fetch_words(paired.select("set_id", "place").distinct()), "words", QUICK)
 
         # Nearly every member of a group matches the first set under one of its tokens. Only those
         # that do not are compared with all earlier sets.
@@ -115,10 +120,7 @@ class JaccardJoin:
     def _with_partner(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
         """Drop the postings that pair with no other, which is most. Hot tokens pass unexamined."""
         ordinary = postings.where(~hot.contain_row())
-        # Spark infers no filters from one opaque condition, so both sides can share one shuffle.
-        fit = F.equal_null(
-            self._may_match() & (F.col("a.set_id") != F.col("b.set_id")), F.lit(True)
-        )
+        fit = _opaque(self._may_match() & (F.col("a.set_id") != F.col("b.set_id")))
         meet = (F.col("a.token") == F.col("b.token")) & fit
         paired = ordinary.alias("a").join(ordinary.alias("b"), meet, "left_semi")
         return paired.unionByName(postings.where(hot.contain_row()))
@@ -134,7 +136,7 @@ class JaccardJoin:
             for half in ("low_bits", "high_bits")
         )
         alike_in_bits = self._suffices(a + b - low - high, 2 * (a + b))
-        return alike_in_length & alike_in_bits & enough_left
+        return alike_in_bits & alike_in_length & enough_left
 
     def _suffices(self, overlap: Column, sum_of_sizes: Column) -> Column:
         return (self._whole + self._part) * overlap >= self._part * sum_of_sizes
@@ -154,11 +156,27 @@ class JaccardJoin:
         pairs = candidates.join(own, "set_id").join(own.toDF("other_id", "other_words"), "other_id")
         overlap = F.size(F.array_intersect("words", "other_words"))
         similar = self._suffices(overlap, F.size("words") + F.size("other_words"))
-        return pairs.where(similar).select("set_id").distinct()
+        return pairs.where(_opaque(similar)).select("set_id").distinct()
+
+
+def _opaque(condition: Column) -> Column:
+    """A condition from which Spark infers no filters, so that two sides can share one shuffle."""
+    return F.equal_null(condition, F.lit(True))
+
+
+def _entry(hashed: Column) -> Column:
+    """Which number of the table holds a word's level: the low bits of its hash say."""
+    return hashed.bitwiseAND(_TABLE_SIZE - 1)
+
+
+def _shift(hashed: Column) -> Column:
+    """How far below the top of that number the level lies: the three highest bits say."""
+    return _constants(range(0, 64, 8), "int")[F.shiftrightunsigned(hashed, 61)]
 
 
-def _bucket(hashed: Column) -> Column:
-    return hashed.bitwiseAND(_BUCKETS - 1)
+def _constants(numbers: Iterable[int], kind: str) -> Column:
+    """An array literal, by way of one string and not of a call into the JVM per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
 
 
 def _extra_matches(size: Column) -> Column:
@@ -171,7 +189,7 @@ def _bitmap(tokens: Column, first_bit: int) -> Column:
     Two bitmaps differ in no more bits than their sets differ in words.
     """
     flips = [0] * first_bit + [1 << bit for bit in range(63)] + [-(2**63)] + [0] * (64 - first_bit)
-    masks = F.expr(f"array({', '.join(f'{mask}L' for mask in flips)})")
+    masks = _constants(flips, "bigint")
     return F.aggregate(
         tokens,
         F.lit(0).cast("bigint"),
