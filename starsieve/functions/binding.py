@@ -15,5 +15,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it.
 
     Spark shares repeated subexpressions neither inside lambdas nor across the branches of a CASE.
+    A fold over no elements hands its start straight to its last step, with no array and no copy.
     """
-    return F.get(F.transform(F.array(value), use), 0)
+    return F.aggregate(F.array(), value, lambda start, _: start, use)

@@ -113,7 +113,8 @@ def full_text(value: Column, adjust: Callable[[Column], Column] = lambda text: t
             F.replace(text, F.lit(_QUOTE), F.lit('"')), F.lit(_BACKSLASH), F.lit("\\")
         )
         unmarked = F.regexp_replace(quoted, f'"?{_SHELF}|{_SHELF_END}"?', "")
-        return F.when(text.contains(_SEAL), unmarked).otherwise(adjust(text))
+        may_hold_marks = F.substring(text, 1, 1).isin("[", "{", _SHELF[0])
+        return F.when(may_hold_marks & text.contains(_SEAL), unmarked).otherwise(adjust(text))
 
     return let(as_text(value), unshelve)
 
