@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def raw_text(name: str = "text") -> Column:
+    """A text column in which null is empty."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def whole_text(name: str = "text") -> Column:
-    """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
+    """:func:`raw_text` in which bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(raw_text(name))
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
@@ -18,7 +23,7 @@ def document_key() -> Column:
 
     Rows that are equal in id and text share it. Spark joins structs null-safely.
     """
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("edition"))
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(raw_text()).alias("edition"))
 
 
 def digest(value: Column) -> Column:

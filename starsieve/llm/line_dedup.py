@@ -9,7 +9,7 @@ are reduced to their first before the similarity join. Everything runs in the JV
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.documents import document_key, whole_text, with_new_text
+from starsieve.llm.documents import document_key, raw_text, with_new_text
 from starsieve.llm.execution import QUICK, staged
 from starsieve.llm.set_similarity import JaccardJoin, Rarity
 from starsieve.operators.skew import HotKeys, broadcast_if_few, lookup_join
@@ -40,7 +40,8 @@ def without_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> Data
 
 
 def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFrame:
-    texts = documents.select(carried, document_key().alias("key"), whole_text().alias("text"))
+    # Every use of a text splits it, which by itself turns bytes that are not UTF-8 into U+FFFD.
+    texts = documents.select(carried, document_key().alias("key"), raw_text().alias("text"))
     line_no, is_exact = F.col("place.line_no"), F.col("is_exact")
     # Rarity only orders the words, so its count may take the quickest way to split a text.
     rarity = Rarity.count(texts, F.split("text", " "))
@@ -72,7 +73,7 @@ def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFra
 def _lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` that has a word, with its ``place`` in the corpus."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.btrim("line", F.lit(f" {_OTHER_GAPS}")) != "")
+    worded = lines.where(F.ltrim("line", F.lit(f" {_OTHER_GAPS}")) != "")
     return worded.select(F.struct("key", "line_no").alias("place"), "line")
 
 

@@ -68,6 +68,14 @@ def test_odd_rows_without_python_on_the_executors(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Corrupted texts, made up for the test.
+    rows = [(1, b"caf\xe9 one\nok"), (2, b"caf\xff one\n\xc3")]
+    broken = spark.createDataFrame(rows, "doc_id bigint, text binary")
+    found = dedupe_lines(broken.withColumn("text", broken["text"].cast("string")))
+    assert tuples(found, "doc_id", "text") == [(1, "caf\ufffd one\nok"), (2, "\ufffd")]
+
+
 def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     rows = [(1, "a b", 3), (2, "a b\nc", 5), (3, "b a\n", 4), (4, None, None)]
     documents = frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
