@@ -73,7 +73,8 @@ def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFra
 def _lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` that has a word, with its ``place`` in the corpus."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.ltrim("line", F.lit(f" {_OTHER_GAPS}")) != "")
+    starts_with_word = F.col("line") >= "!"
+    worded = lines.where(starts_with_word | (F.ltrim("line", F.lit(f" {_OTHER_GAPS}")) != ""))
     return worded.select(F.struct("key", "line_no").alias("place"), "line")
 
 
@@ -85,10 +86,9 @@ def _pieces() -> Column:
     return F.split(spaced, " ")
 
 
-def _digest() -> Column:
+def _digests() -> tuple[Column, Column]:
     """128 bits that stand in for ``line``. Forging them gains nothing over copying the line."""
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), "line")), 16, "0") for seed in range(2))
-    return F.unhex(F.concat(*halves)).alias("digest")
+    return F.xxhash64(F.lit(0), "line").alias("digest"), F.xxhash64(F.lit(1), "line").alias("proof")
 
 
 def _repeats(lines: DataFrame, rarity: Rarity, join: JaccardJoin) -> DataFrame:
@@ -96,7 +96,7 @@ def _repeats(lines: DataFrame, rarity: Rarity, join: JaccardJoin) -> DataFrame:
     distinct = lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("uses"))
     tokenized = distinct.select(
         F.monotonically_increasing_id().alias("set_id"),
-        _digest(),
+        *_digests(),
         "place",
         "uses",
         rarity.tokens(_pieces()).alias("tokens"),
@@ -104,17 +104,20 @@ def _repeats(lines: DataFrame, rarity: Rarity, join: JaccardJoin) -> DataFrame:
     sets = staged(join.profiles(tokenized), "lines", QUICK)
 
     def fetch_words(wanted: DataFrame) -> DataFrame:
-        found = lines.join(broadcast_if_few(wanted), "place").select("set_id", "line").distinct()
-        return found.select("set_id", F.array_except(_pieces(), F.lit([""])).alias("words"))
-
-    matched = join.later_matches(sets, fetch_words).withColumn("is_matched", F.lit(True))
-    repeated = (
-        sets.join(matched, "set_id", "left")
-        .where((F.col("uses") > 1) | F.col("is_matched"))
-        .select("digest", F.col("place").alias("first_place"), "is_matched")
+        found = lines.join(broadcast_if_few(wanted), "place").distinct()
+        words = F.concat_ws(" ", F.array_except(_pieces(), F.lit([""])))
+        return found.select("set_id", "place", words.alias("words"))
+
+    near = join.later_matches(sets, fetch_words).select("place", F.lit(False).alias("is_exact"))
+    return near.union(_exact_copies(lines, sets).withColumn("is_exact", F.lit(True)))
+
+
+def _exact_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``place`` of each line that is not the first with its digests."""
+    repeated = sets.where(F.col("uses") > 1).select(
+        "digest", F.col("proof").alias("first_proof"), F.col("place").alias("first_place")
     )
-    uses = lines.select(_digest(), "place")
     hot = HotKeys.from_counts(sets, "digest", F.col("uses"))
-    is_exact = F.col("place") != F.col("first_place")
-    going = lookup_join(uses, repeated, "digest", hot=hot).where(is_exact | F.col("is_matched"))
-    return going.select("place", is_exact.alias("is_exact"))
+    met = lookup_join(lines.select(*_digests(), "place"), repeated, "digest", hot=hot)
+    is_copy = (F.col("proof") == F.col("first_proof")) & (F.col("place") != F.col("first_place"))
+    return met.where(is_copy).select("place")

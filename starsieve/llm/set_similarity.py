@@ -12,23 +12,32 @@ rows in proportion to its size, and not to its pairs.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm.execution import QUICK, staged
 from starsieve.operators.skew import HotKeys
 
-# Words are counted in buckets by hash. A bucket's count is kept as one byte, eight to a number.
-_TABLE_SIZE = 2**17
+# Words are counted in buckets by hash. A bucket's count is kept as one byte.
+_BUCKETS = 2**20
+
+# A checksum is the quickest way to get a number from a byte, so each level is kept as the byte
+# whose checksum ends in that level.
+_LEVEL_BYTES = np.argsort([zlib.crc32(bytes([byte])) % 256 for byte in range(256)]).astype(np.uint8)
 
 # The bitmaps of large sets are too full to tell them apart. For every so many words, a set's
 # prefix is one word longer instead, and a pair must share one more prefix word.
 _WORDS_PER_EXTRA_MATCH = 100
 
+# From this level on, that of 128 uses, a word's postings are parted into bands of overlaps.
+_BANDED_LEVEL = 14
+
 
 @dataclass(frozen=True)
 class Rarity:
@@ -42,31 +51,40 @@ class Rarity:
 
     @classmethod
     def count(cls, rows: DataFrame, words: Column) -> Rarity:
-        """Count all ``words`` of all rows."""
-        hashed = F.xxhash64("word")
-        bucket = hashed.bitwiseAND(-(2**61) + _TABLE_SIZE - 1).alias("bucket")
-        counts = rows.select(F.explode(words).alias("word")).groupBy(bucket).count()
-        level = F.shiftleft(F.floor(2 * F.log2("count")), 56)
-        in_its_byte = F.call_function("shiftright", level, _shift(F.col("bucket")))
-        numbers = counts.groupBy(_entry(F.col("bucket")).alias("entry")).agg(
-            F.bit_or(in_its_byte).alias("levels")
+        """Count all ``words`` of all rows.
+
+        Sixteen buckets share a group, two to each of eight sums. A group per bucket would not fit
+        the processor's cache, and every task would send most of a million rows.
+        """
+        bucket = F.col("bucket")
+        buckets = rows.select(F.explode(words).alias("word")).select(
+            F.hash("word").bitwiseAND(_BUCKETS - 1).alias("bucket")
         )
-        stretches = numbers.groupBy(F.shiftright("entry", 12).alias("stretch"))
-        found = stretches.agg(F.map_from_entries(F.collect_list(F.struct("entry", "levels"))))
-        table = {entry: number for _, part in found.collect() for entry, number in part.items()}
-        return cls(_constants((table.get(entry, 0) for entry in range(_TABLE_SIZE)), "bigint"))
+        # Bits 0, 4, ... 28 mark a group's first eight buckets, and bits 32, 36, ... 60 the others.
+        bit = F.shiftleft(bucket.bitwiseAND(15), 2)
+        marks = buckets.select(
+            F.shiftright(bucket, 4).alias("group"),
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("mark"),
+        )
+        sums = (F.try_sum(F.shiftright("mark", 4 * n).bitwiseAND(2**32 + 1)) for n in range(8))
+        group, *found = marks.groupBy("group").agg(*sums).toArrow().columns
+        # A sum that has overflowed is null, and its words are as common as can be.
+        pairs = np.column_stack([pair.fill_null(2**63 - 1).to_numpy() for pair in found])
+        counts = np.hstack([pairs % 2**32, pairs // 2**32])
+        levels = np.zeros((_BUCKETS // 16, 16), np.uint8)
+        levels[group.to_numpy()] = 2 * np.log2(np.maximum(counts, 1))
+        return cls(F.lit(_LEVEL_BYTES[levels].tobytes()))
 
     def tokens(self, words: Column) -> Column:
         """The distinct non-empty words as numbers, rarest first: a level above 56 bits of hash."""
 
-        def token(hashed: Column) -> Column:
-            level_first = F.call_function("shiftleft", self.levels[_entry(hashed)], _shift(hashed))
-            # Never null, but saying so lets Spark sort the tokens as plain numbers.
-            return F.coalesce(level_first.bitwiseXOR(F.shiftrightunsigned(hashed, 8)), F.lit(0))
+        def token(word: Column) -> Column:
+            bucket_from_end = F.hash(word).bitwiseOR(-_BUCKETS)
+            level = F.shiftleft(F.crc32(F.substring(self.levels, bucket_from_end, 1)), 56)
+            return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-        hashes = F.transform(words, lambda word: F.xxhash64(word))
-        distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-        return F.sort_array(F.transform(distinct, token))
+        # Spark interprets a lambda and all that feeds it, so there is just one, and it comes first.
+        return F.sort_array(F.array_except(F.transform(words, token), F.array(token(F.lit("")))))
 
 
 class JaccardJoin:
@@ -81,26 +99,27 @@ class JaccardJoin:
     def profiles(self, sets: DataFrame) -> DataFrame:
         """Replace ``tokens`` by what the filters need: ``size``, a bitmap and the ``prefix``."""
         tokens, size = F.col("tokens"), F.size("tokens")
-        may_differ = F.floor(size * (self._whole - self._part) / self._whole)
         profile = {
             "size": size,
             "low_bits": _bitmap(tokens, 0),
             "high_bits": _bitmap(tokens, 64),
-            "prefix": F.slice(tokens, 1, (may_differ + 1 + _extra_matches(size)).cast("int")),
+            "prefix": F.slice(tokens, 1, self._prefix_length(size)),
         }
         return sets.withColumns(profile).drop("tokens")
 
     def later_matches(
         self, sets: DataFrame, fetch_words: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """The ``set_id`` of each set that is similar to one with a lesser ``place``.
+        """The ``set_id`` and ``place`` of each set that is similar to one with a lesser place.
 
         ``sets`` is a stored table of a unique ``set_id``, a unique ``place`` and the columns of
-        :meth:`profiles`. ``fetch_words`` adds the distinct ``words`` to some ids and places.
+        :meth:`profiles`. ``fetch_words`` adds the distinct ``words`` to some ids and places, as one
+        string in which spaces part them.
         """
         filtered_by = ("set_id", "size", "low_bits", "high_bits")
         postings = sets.select(*filtered_by, F.posexplode("prefix").alias("position", "token"))
-        hot = HotKeys.find(postings, "token")
+        n_postings = sets.agg(F.sum(self._prefix_length(F.col("size")))).first()[0]
+        hot = HotKeys.find(postings, "token", n_postings or 0)
         with_partner = staged(self._with_partner(postings, hot), "postings", QUICK)
         places = sets.select("set_id", "place")
         paired = staged(with_partner.join(places, "set_id"), "postings", QUICK)
@@ -117,14 +136,37 @@ class JaccardJoin:
         remaining = self._candidates(hot.replicate(unsettled), spread, hot)
         return settled.union(self._verified(remaining, words))
 
+    def _may_differ(self, size: Column) -> Column:
+        return F.floor(size * (self._whole - self._part) / self._whole)
+
+    def _prefix_length(self, size: Column) -> Column:
+        return (self._may_differ(size) + 1 + _extra_matches(size)).cast("int")
+
     def _with_partner(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
         """Drop the postings that pair with no other, which is most. Hot tokens pass unexamined."""
-        ordinary = postings.where(~hot.contain_row())
+        ordinary = self._banded(postings.where(~hot.contain_row()))
         fit = _opaque(self._may_match() & (F.col("a.set_id") != F.col("b.set_id")))
         meet = (F.col("a.token") == F.col("b.token")) & fit
         paired = ordinary.alias("a").join(ordinary.alias("b"), meet, "left_semi")
         return paired.unionByName(postings.where(hot.contain_row()))
 
+    def _banded(self, postings: DataFrame) -> DataFrame:
+        """Give a common word one token per band of overlaps, so that fewer postings meet on it.
+
+        A posting's size and position bound the overlap that it can lead to, mostly within one
+        band. It is listed in every band that it can reach, so two similar sets meet in that of
+        their true overlap.
+        """
+        size, token = F.col("size"), F.col("token")
+        least = size - self._may_differ(size)
+        most = size - F.col("position") + _extra_matches(size)
+        first, last = (
+            F.when(token >= _BANDED_LEVEL << 56, F.floor(3 * F.log1p(overlap))).otherwise(0)
+            for overlap in (least, most)
+        )
+        listed = postings.withColumn("band", F.explode(F.sequence(first, last)))
+        return listed.withColumn("token", token.bitwiseXOR(F.col("band"))).drop("band")
+
     def _may_match(self) -> Column:
         """The length, positional and bitmap filters on postings ``a`` and ``b`` of one token."""
         a, b = F.col("a.size"), F.col("b.size")
@@ -135,7 +177,8 @@ class JaccardJoin:
             F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")))
             for half in ("low_bits", "high_bits")
         )
-        alike_in_bits = self._suffices(a + b - low - high, 2 * (a + b))
+        slack = (self._whole - self._part) * (a + b)
+        alike_in_bits = (self._whole + self._part) * (low + high) <= slack
         return alike_in_bits & alike_in_length & enough_left
 
     def _suffices(self, overlap: Column, sum_of_sizes: Column) -> Column:
@@ -152,11 +195,14 @@ class JaccardJoin:
         return shared.where(F.col("count") > F.col("extra")).select("set_id", "other_id")
 
     def _verified(self, candidates: DataFrame, words: DataFrame) -> DataFrame:
-        own = words.select("set_id", "words")
-        pairs = candidates.join(own, "set_id").join(own.toDF("other_id", "other_words"), "other_id")
-        overlap = F.size(F.array_intersect("words", "other_words"))
-        similar = self._suffices(overlap, F.size("words") + F.size("other_words"))
-        return pairs.where(_opaque(similar)).select("set_id").distinct()
+        others = words.select(F.col("set_id").alias("other_id"), F.col("words").alias("others"))
+        pairs = candidates.join(others, "other_id").join(words, "set_id")
+        listed = pairs.withColumns({name: F.split(name, " ") for name in ("words", "others")})
+        overlap = F.size(F.array_intersect("words", "others"))
+        similar = self._suffices(overlap, F.size("words") + F.size("others"))
+        # A filter would be moved into the join, and split the words again for each use.
+        verdicts = listed.groupBy("set_id", "place").agg(F.bool_or(similar).alias("is_similar"))
+        return verdicts.where("is_similar").select("set_id", "place")
 
 
 def _opaque(condition: Column) -> Column:
@@ -164,16 +210,6 @@ def _opaque(condition: Column) -> Column:
     return F.equal_null(condition, F.lit(True))
 
 
-def _entry(hashed: Column) -> Column:
-    """Which number of the table holds a word's level: the low bits of its hash say."""
-    return hashed.bitwiseAND(_TABLE_SIZE - 1)
-
-
-def _shift(hashed: Column) -> Column:
-    """How far below the top of that number the level lies: the three highest bits say."""
-    return _constants(range(0, 64, 8), "int")[F.shiftrightunsigned(hashed, 61)]
-
-
 def _constants(numbers: Iterable[int], kind: str) -> Column:
     """An array literal, by way of one string and not of a call into the JVM per number."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -2,8 +2,10 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsieve.llm.line_dedup import dedupe_lines, without_repeated_lines
+from starsieve.llm.set_similarity import Rarity
 from starsieve.operators import skew
 from tests.llm.support import CLASHING, frame, in_order, prose, tuples, without_later_matches
 
@@ -82,3 +84,25 @@ def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     left = without_repeated_lines(documents)
     assert left.dtypes == documents.dtypes
     assert tuples(left) == [(*row, *CLASHING) for row in [(1, "a b", 3), (2, "c", 1), (4, "", 0)]]
+
+
+def test_words_are_ordered_by_rarity_in_one_interpreted_pass(spark):
+    texts = frame(spark, [(n, " ".join([f"w{n}"] * 2 ** (n % 9))) for n in range(90)])
+    rarity = Rarity.count(texts, F.split("text", " "))
+    tokenized = texts.select("doc_id", rarity.tokens(F.split("text", " ")).alias("tokens"))
+    levels = {n: [token >> 56 for token in tokens] for n, tokens in tokenized.collect()}
+    assert levels == {n: [2 * (n % 9)] for n in range(90)}
+    assert tokenized._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction") == 1
+
+
+def test_lines_that_share_only_common_words_match_at_every_size(spark):
+    texts, common = [], []
+    for size in range(4, 260):
+        shared = [f"s{size}-{n}" for n in range(size)]
+        own = [f"o{size}-{n}" for n in range(size // 4)]
+        texts += [" ".join(shared), " ".join(shared + own)][:: (-1) ** size]
+        common.append(" ".join(shared))
+    # Enough uses for the shared words to count as common.
+    texts += [" ".join(common)] * 130
+    found = dedupe_lines(frame(spark, list(enumerate(texts)))).where(F.size("near_copies") > 0)
+    assert sorted(tuples(found, "doc_id")) == [(n,) for n in range(1, 2 * len(common), 2)]
