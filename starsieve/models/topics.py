@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.functions.conform import NULL_TEXT
@@ -23,6 +23,9 @@ _LEAST_FOCUS = 0.003
 # A word's tie to businesses is half believed once this many use it, which mutes proper names.
 _PRIOR_BUSINESSES = 10
 
+# Words are counted and clustered in tasks of about this many, whatever the size of the table.
+_WORDS_PER_TASK = 2**21
+
 
 def review_topics(reviews: DataFrame, n_topics: int = 10, seed: int = 7) -> DataFrame:
     """Per ``topic``: its leading ``terms``, and the count, share and mean stars of its reviews.
@@ -48,20 +51,19 @@ def review_topics(reviews: DataFrame, n_topics: int = 10, seed: int = 7) -> Data
     )
 
 
-def _bucket(word: str) -> Column:
+def _bucket(word: Column | str) -> Column:
     """Where ``HashingTF`` puts a word's hash. It hashes numbers as SQL does, but not strings."""
     return F.pmod(F.hash(F.hash(word)), _WORD_BUCKETS).alias("bucket")
 
 
+def _tasks_needed(telling: DataFrame) -> int:
+    return 1 + telling.agg(F.sum(F.size("words"))).first()[0] // _WORDS_PER_TASK
+
+
 def _word_weights(telling: DataFrame, n_reviews: int) -> np.ndarray:
     """Per bucket, its inverse document frequency times its correlation within businesses."""
     uses, size = F.col("count"), F.col("size")
-    per_business = (
-        telling.select("business_id", F.explode("words").alias("word"))
-        .groupBy("business_id", _bucket("word"))
-        .count()
-        .join(telling.groupBy("business_id").agg(F.count("*").alias("size")), "business_id", "left")
-    )
+    per_business = _uses_per_business(telling)
     share = F.least(F.sum(uses), F.lit(n_reviews)) / (n_reviews + 1)
     recurrence = F.sum(F.try_divide(uses * (uses - 1.0), size - 1)) / F.sum(uses)
     belief = F.count("*") / (F.count("*") + _PRIOR_BUSINESSES)
@@ -72,6 +74,50 @@ def _word_weights(telling: DataFrame, n_reviews: int) -> np.ndarray:
     return weights
 
 
+def _uses_per_business(telling: DataFrame) -> DataFrame:
+    """Per business and ``bucket``, the ``count`` of uses beside the business's ``size`` in reviews.
+
+    There are nearly as many such rows as words, too many to shuffle if they fill several tasks.
+    Each review then goes to its business's task as one array. A business that would overfill a
+    task is counted where its reviews lie, as its rows are few beside its words.
+    """
+    n_tasks = _tasks_needed(telling)
+    if n_tasks == 1:
+        return _counted_in_place(telling)
+    business, n_words = F.col("business_id"), F.sum(F.size("words"))
+    totals = telling.groupBy(business.alias("large_id")).agg(n_words.alias("n_words"))
+    large = materialize(totals.where(F.col("n_words") > _WORDS_PER_TASK), "large-businesses")
+    of_small, of_large = (
+        telling.join(F.broadcast(large), business.eqNullSafe(F.col("large_id")), how)
+        for how in ("left_anti", "left_semi")
+    )
+    n_tasks = max(n_tasks, telling.sparkSession.sparkContext.defaultParallelism)
+    return _counted_together(of_small, n_tasks).unionByName(_counted_in_place(of_large))
+
+
+def _counted_in_place(telling: DataFrame) -> DataFrame:
+    return (
+        telling.select("business_id", F.explode("words").alias("word"))
+        .groupBy("business_id", _bucket("word"))
+        .count()
+        .join(telling.groupBy("business_id").agg(F.count("*").alias("size")), "business_id", "left")
+    )
+
+
+def _counted_together(telling: DataFrame, n_tasks: int) -> DataFrame:
+    business = F.col("business_id")
+    # Reviews of no known business have no size, and so show no recurrence.
+    size = F.when(business.isNotNull(), F.count("*").over(Window.partitionBy(business)))
+    return (
+        telling.select(business, F.transform("words", _bucket).alias("buckets"))
+        .repartition(n_tasks, business)
+        .withColumn("size", size)
+        .select(business, "size", F.explode("buckets").alias("bucket"))
+        .groupBy(business, "size", "bucket")
+        .count()
+    )
+
+
 def _clustered(
     telling: DataFrame, weights: np.ndarray, n_topics: int, seed: int
 ) -> tuple[DataFrame, list[str]]:
@@ -84,7 +130,7 @@ def _clustered(
     vectors = weighing.transform(hashing.transform(hashed))
     model = KMeans(
         k=n_topics, maxIter=_PASSES, distanceMeasure="cosine", predictionCol="topic", seed=seed
-    ).fit(vectors)
+    ).fit(weighing.transform(hashing.transform(_in_small_tasks(hashed))))
     leading = [
         [bucket for bucket in np.argsort(-centre)[:_TERMS_SHOWN].tolist() if centre[bucket] > 0]
         for centre in model.clusterCenters()
@@ -94,6 +140,15 @@ def _clustered(
     return model.transform(vectors).select("stars", "topic"), terms
 
 
+def _in_small_tasks(hashed: DataFrame) -> DataFrame:
+    """The ``hashes`` of all reviews, dealt out if a task of the fit would have to hold too many."""
+    hashes, n_tasks = hashed.select("hashes"), _tasks_needed(hashed)
+    if n_tasks <= hashes.rdd.getNumPartitions():
+        return hashes
+    # KMeans zips two readings of its input, so the order must not depend on the shuffle.
+    return hashes.repartition(n_tasks).sortWithinPartitions("hashes")
+
+
 def _commonest_words(telling: DataFrame, buckets: set[int]) -> dict[int, str]:
     used = telling.select(F.explode("words").alias("word")).where(_bucket("word").isin(buckets))
     counts = used.groupBy("word").count()

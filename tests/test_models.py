@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsieve.models import recommendations
+from starsieve.models import topics as topic_model
 from starsieve.models.categories import suggest_business_categories
 from starsieve.models.predictions import predict_review_stars, predict_useful_reviews
 from starsieve.models.topics import review_topics
@@ -94,3 +95,38 @@ def test_topics_separate_two_vocabularies(spark):
     found = {(row["avg_stars"], row["n_reviews"]): row["terms"] for row in rows_of(topics)}
     leading = {key: set(terms.split(", ")[:4]) for key, terms in found.items()}
     assert leading == {(stars, 15): set(text.split()) for stars, text in themes.items()}
+
+
+def test_words_are_counted_whole_in_tasks_that_do_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(topic_model, "_WORDS_PER_TASK", 500)
+    businesses = [f"b{n // 2}" for n in range(4000)] + ["chain"] * 300 + [None] * 3
+    rows = [(b, [f"w{(n + k) % 11}" for k in range(5)]) for n, b in enumerate(businesses)]
+    telling = spark.createDataFrame(rows, "business_id string, words array<string>")
+    used = telling.select(F.explode("words").alias("word")).distinct()
+    buckets = dict(used.select("word", topic_model._bucket("word")).collect())
+
+    counted = topic_model._uses_per_business(telling).withColumn("task", F.spark_partition_id())
+    found = counted.select("business_id", "bucket", "size", "count", "task").collect()
+
+    sizes = Counter(filter(None, businesses))
+    uses = Counter((business, buckets[word]) for business, words in rows for word in words)
+    expected = [(b, bucket, sizes.get(b), count) for (b, bucket), count in uses.items()]
+    assert Counter(row[:4] for row in found) == Counter(expected)
+    assert max(Counter(row[4] for row in found).values()) <= 2 * 500
+
+
+def test_topics_are_fitted_on_every_review_in_tasks_that_do_not_grow(spark, monkeypatch):
+    fit, task_sizes = topic_model.KMeans.fit, []
+
+    def watched_fit(estimator, vectors):
+        task_sizes.extend(n for _, n in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(topic_model.KMeans, "fit", watched_fit)
+    monkeypatch.setattr(topic_model, "_WORDS_PER_TASK", 200)
+    themes = {1: "brakes tyres clutch engine", 5: "crust loaf pastry scone"}
+    rows = [{"stars": stars, "text": text} for stars, text in themes.items()] * 200
+    topics = rows_of(review_topics(build.reviews(spark, *rows).coalesce(1), 2))
+    assert {(row["avg_stars"], row["n_reviews"]) for row in topics} == {(1, 200), (5, 200)}
+    assert sum(task_sizes) == len(rows)
+    assert max(task_sizes) <= 200 // 4
