@@ -6,13 +6,15 @@ that line stays. Lines are ordered by ``doc_id``, null first, and then by their
 are reduced to their first before the similarity join. Everything runs in the JVM.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.llm.documents import document_key, raw_text, with_new_text
 from starsieve.llm.execution import QUICK, staged
 from starsieve.llm.set_similarity import JaccardJoin, Rarity
-from starsieve.operators.skew import HotKeys, broadcast_if_few, lookup_join
+from starsieve.operators import skew
 
 # ASCII white space that can be in a line, apart from the space.
 _OTHER_GAPS = "\t\v\f\r"
@@ -43,9 +45,7 @@ def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFra
     # Every use of a text splits it, which by itself turns bytes that are not UTF-8 into U+FFFD.
     texts = documents.select(carried, document_key().alias("key"), raw_text().alias("text"))
     line_no, is_exact = F.col("place.line_no"), F.col("is_exact")
-    # Rarity only orders the words, so its count may take the quickest way to split a text.
-    rarity = Rarity.count(texts, F.split("text", " "))
-    removals = staged(_repeats(_lines(texts), rarity, JaccardJoin(threshold)), "removals")
+    removals = _repeats(texts, JaccardJoin(threshold))
     per_text = removals.groupBy("place.key").agg(
         F.collect_set(F.when(is_exact, line_no)).alias("exact_copies"),
         F.collect_set(F.when(~is_exact, line_no)).alias("near_copies"),
@@ -53,7 +53,8 @@ def _deduped(documents: DataFrame, carried: Column, threshold: float) -> DataFra
     exact, near = (
         F.coalesce(F.sort_array(name), F.array()) for name in ("exact_copies", "near_copies")
     )
-    marked = texts.join(per_text, "key", "left").select(
+    # Hashing the short lists of line numbers spares sorting the texts.
+    marked = texts.join(per_text.hint("shuffle_hash"), "key", "left").select(
         texts.columns[0],
         exact.alias("exact_copies"),
         near.alias("near_copies"),
@@ -81,43 +82,67 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _pieces() -> Column:
     """The words of ``line``, and empty strings. One plain character is quickest to split at."""
     line = F.col("line")
-    has_other_gaps = F.greatest(*map(line.contains, _OTHER_GAPS))
+    encoded = line.cast("binary")
+    has_other_gaps = F.greatest(*(F.contains(encoded, F.lit(gap.encode())) for gap in _OTHER_GAPS))
     spaced = F.when(has_other_gaps, F.regexp_replace(line, f"[{_OTHER_GAPS}]", " ")).otherwise(line)
     return F.split(spaced, " ")
 
 
-def _digests() -> tuple[Column, Column]:
-    """128 bits that stand in for ``line``. Forging them gains nothing over copying the line."""
-    return F.xxhash64(F.lit(0), "line").alias("digest"), F.xxhash64(F.lit(1), "line").alias("proof")
-
-
-def _repeats(lines: DataFrame, rarity: Rarity, join: JaccardJoin) -> DataFrame:
+def _repeats(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """The ``place`` of each line that must go, and whether it ``is_exact`` as a copy."""
-    distinct = lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("uses"))
-    tokenized = distinct.select(
-        F.monotonically_increasing_id().alias("set_id"),
-        *_digests(),
-        "place",
-        "uses",
-        rarity.tokens(_pieces()).alias("tokens"),
-    )
-    sets = staged(join.profiles(tokenized), "lines", QUICK)
-
-    def fetch_words(wanted: DataFrame) -> DataFrame:
-        found = lines.join(broadcast_if_few(wanted), "place").distinct()
-        words = F.concat_ws(" ", F.array_except(_pieces(), F.lit([""])))
-        return found.select("set_id", "place", words.alias("words"))
-
-    near = join.later_matches(sets, fetch_words).select("place", F.lit(False).alias("is_exact"))
-    return near.union(_exact_copies(lines, sets).withColumn("is_exact", F.lit(True)))
-
-
-def _exact_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``place`` of each line that is not the first with its digests."""
-    repeated = sets.where(F.col("uses") > 1).select(
-        "digest", F.col("proof").alias("first_proof"), F.col("place").alias("first_place")
+    lines, line, is_copy = _lines(texts), F.col("line"), F.col("is_copy")
+    # Lines are counted along with their words. The counts only order words and spread lines, so
+    # they may take the quickest way to split a line.
+    rarity = Rarity.count(lines, F.concat(F.split(line, " "), F.array(line)))
+
+    def sifted(rows: DataFrame, is_crowded: Column) -> DataFrame:
+        """Store the copies, and each first with its profile or, if crowded, with its ``line``."""
+        is_set = ~is_copy & F.isnull("salt")
+        tokenized = _with_copies_marked(rows, is_crowded).select(
+            F.when(is_set, F.monotonically_increasing_id()).alias("set_id"),
+            "place",
+            is_copy,
+            F.when(~is_copy & ~is_set, line).alias("line"),
+            F.when(is_set, rarity.tokens(_pieces())).otherwise(F.array()).alias("tokens"),
+        )
+        return staged(join.profiles(tokenized), "lines", QUICK)
+
+    # A crowded line is left with one first per reading task, and those few are sifted again.
+    most = sifted(lines, _is_crowded(rarity))
+    rest = sifted(most.where(line.isNotNull()).select("place", line), F.lit(False))
+    both = most.union(rest.withColumn("set_id", F.bitwise_not("set_id")))
+    near = join.later_matches(both.where(F.isnotnull("set_id")), partial(_with_words, texts))
+    exact = both.where(is_copy).select("place", F.lit(True).alias("is_exact"))
+    return exact.union(near.withColumn("is_exact", F.lit(False)))
+
+
+def _is_crowded(rarity: Rarity) -> Column:
+    """Whether the copies of ``line`` may hold a task up. Every 100 bytes count as one more row."""
+    load = rarity.uses(F.col("line")) * (1 + F.octet_length("line") / 100)
+    return load >= max(skew.MIN_HOT_ROWS, rarity.total / 100_000)
+
+
+def _with_copies_marked(lines: DataFrame, is_crowded: Column) -> DataFrame:
+    """Each place once per ``salt``, and whether its line ``is_copy`` of an earlier one there.
+
+    The salt of a crowded line is the task that read it, and that of any other line is null.
+    """
+    salted = lines.withColumn("salt", F.when(is_crowded, F.spark_partition_id()))
+    grouped = salted.withColumn("group", F.xxhash64("line", "salt")).repartition("group")
+    equals = Window.partitionBy("group", "salt", "line").orderBy("place")
+    ordered = grouped.withColumn("previous", F.lag("place").over(equals))
+    distinct = ordered.where(~F.equal_null("previous", "place"))
+    return distinct.select("place", "line", "salt", F.isnotnull("previous").alias("is_copy"))
+
+
+def _with_words(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add its ``words`` to each ``set_id`` and ``place``; no other text is split."""
+    entries = F.collect_list(F.struct("set_id", "place")).alias("wanted")
+    per_text = wanted.groupBy("place.key").agg(entries)
+    met = texts.join(skew.broadcast_if_few(per_text, wanted.count()), "key")
+    split = met.select("wanted", F.split("text", "\n").alias("lines"))
+    found = split.select(F.inline("wanted"), "lines").select(
+        "set_id", "place", F.get("lines", F.col("place.line_no")).alias("line")
     )
-    hot = HotKeys.from_counts(sets, "digest", F.col("uses"))
-    met = lookup_join(lines.select(*_digests(), "place"), repeated, "digest", hot=hot)
-    is_copy = (F.col("proof") == F.col("first_proof")) & (F.col("place") != F.col("first_place"))
-    return met.where(is_copy).select("place")
+    words = F.concat_ws(" ", F.array_except(_pieces(), F.lit([""])))
+    return found.distinct().select("set_id", "place", words.alias("words"))

@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm.execution import QUICK, staged
-from starsieve.operators.skew import HotKeys
+from starsieve.operators.skew import HotKeys, broadcast_if_few
 
-# Words are counted in buckets by hash. A bucket's count is kept as one byte.
-_BUCKETS = 2**20
+# Words are counted in buckets by hash. A bucket's count is kept as one byte. Every word reads the
+# table at a random place, and plans carry copies of it, so it has to be small.
+_BUCKETS = 2**18
 
 # A checksum is the quickest way to get a number from a byte, so each level is kept as the byte
 # whose checksum ends in that level.
@@ -38,54 +39,70 @@ _WORDS_PER_EXTRA_MATCH = 100
 # From this level on, that of 128 uses, a word's postings are parted into bands of overlaps.
 _BANDED_LEVEL = 14
 
+# Postings meet on these bits of a token, which sort in fewer passes. A clash only adds candidates.
+_KEY_MASK = 2**40 - 1
+
+# 64 bits tell sets apart that may differ in up to so many words. Larger sets get 128.
+_NARROW_BITMAP_SLACK = 12
+
 
 @dataclass(frozen=True)
 class Rarity:
-    """How often words are used, on a logarithmic scale, in a table of one megabyte.
+    """How often words are used, on a logarithmic scale, in a table of 256 kilobytes.
 
     Words that share a bucket seem more common than they are. That can cost candidates but never a
     match, because the join is exact under any order that all sets agree on.
     """
 
     levels: Column
+    total: int
 
     @classmethod
     def count(cls, rows: DataFrame, words: Column) -> Rarity:
         """Count all ``words`` of all rows.
 
-        Sixteen buckets share a group, two to each of eight sums. A group per bucket would not fit
-        the processor's cache, and every task would send most of a million rows.
+        Eight buckets share a group, two to each of four sums. More groups would not fit the
+        processor's cache, and every word pays for each sum.
         """
         bucket = F.col("bucket")
         buckets = rows.select(F.explode(words).alias("word")).select(
             F.hash("word").bitwiseAND(_BUCKETS - 1).alias("bucket")
         )
-        # Bits 0, 4, ... 28 mark a group's first eight buckets, and bits 32, 36, ... 60 the others.
-        bit = F.shiftleft(bucket.bitwiseAND(15), 2)
+        # Bits 0, 8, 16 and 24 mark a group's first four buckets, and bits 32 to 56 the others.
+        bit = F.shiftleft(bucket.bitwiseAND(7), 3)
         marks = buckets.select(
-            F.shiftright(bucket, 4).alias("group"),
+            F.shiftright(bucket, 3).alias("group"),
             F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("mark"),
         )
-        sums = (F.try_sum(F.shiftright("mark", 4 * n).bitwiseAND(2**32 + 1)) for n in range(8))
+        sums = (F.try_sum(F.shiftright("mark", 8 * n).bitwiseAND(2**32 + 1)) for n in range(4))
         group, *found = marks.groupBy("group").agg(*sums).toArrow().columns
         # A sum that has overflowed is null, and its words are as common as can be.
         pairs = np.column_stack([pair.fill_null(2**63 - 1).to_numpy() for pair in found])
-        counts = np.hstack([pairs % 2**32, pairs // 2**32])
-        levels = np.zeros((_BUCKETS // 16, 16), np.uint8)
-        levels[group.to_numpy()] = 2 * np.log2(np.maximum(counts, 1))
-        return cls(F.lit(_LEVEL_BYTES[levels].tobytes()))
+        counts = np.zeros((_BUCKETS // 8, 8), np.int64)
+        counts[group.to_numpy()] = np.hstack([pairs % 2**32, pairs // 2**32])
+        # What most buckets hold anyway is the sum of many rare words, and not the uses of one.
+        levels = (2 * np.log2(np.maximum(counts - np.quantile(counts, 0.25), 1))).astype(np.uint8)
+        return cls(F.lit(_LEVEL_BYTES[levels].tobytes()), int(counts.sum()))
+
+    def uses(self, word: Column) -> Column:
+        """About how often the word is used, rounded up to the next level."""
+        return F.pow(2.0, (self._level(word).bitwiseAND(255) + 1) / 2)
 
     def tokens(self, words: Column) -> Column:
         """The distinct non-empty words as numbers, rarest first: a level above 56 bits of hash."""
 
         def token(word: Column) -> Column:
-            bucket_from_end = F.hash(word).bitwiseOR(-_BUCKETS)
-            level = F.shiftleft(F.crc32(F.substring(self.levels, bucket_from_end, 1)), 56)
+            level = F.shiftleft(self._level(word), 56)
             return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
         # Spark interprets a lambda and all that feeds it, so there is just one, and it comes first.
         return F.sort_array(F.array_except(F.transform(words, token), F.array(token(F.lit("")))))
 
+    def _level(self, word: Column) -> Column:
+        """A number whose last byte is the word's level."""
+        bucket_from_end = F.hash(word).bitwiseOR(-_BUCKETS)
+        return F.crc32(F.substring(self.levels, bucket_from_end, 1))
+
 
 class JaccardJoin:
     """The join at one ``threshold``, which is applied in whole numbers, without rounding."""
@@ -97,12 +114,17 @@ class JaccardJoin:
         self._part, self._whole = (F.lit(number).cast("bigint") for number in ratio)
 
     def profiles(self, sets: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by what the filters need: ``size``, a bitmap and the ``prefix``."""
+        """Replace ``tokens`` by what the filters need: ``size``, a bitmap and the ``prefix``.
+
+        ``bits`` is the XOR of the bitmap's two halves. The upper half, ``high_bits``, takes another
+        pass over the tokens, and is null for a small set.
+        """
         tokens, size = F.col("tokens"), F.size("tokens")
+        is_large = self._may_differ(size) > _NARROW_BITMAP_SLACK
         profile = {
             "size": size,
-            "low_bits": _bitmap(tokens, 0),
-            "high_bits": _bitmap(tokens, 64),
+            "bits": _bitmap(tokens, 0),
+            "high_bits": F.when(is_large, _bitmap(tokens, 64)),
             "prefix": F.slice(tokens, 1, self._prefix_length(size)),
         }
         return sets.withColumns(profile).drop("tokens")
@@ -110,31 +132,30 @@ class JaccardJoin:
     def later_matches(
         self, sets: DataFrame, fetch_words: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """The ``set_id`` and ``place`` of each set that is similar to one with a lesser place.
+        """The ``place`` of each set that is similar to one with a lesser place.
 
         ``sets`` is a stored table of a unique ``set_id``, a unique ``place`` and the columns of
-        :meth:`profiles`. ``fetch_words`` adds the distinct ``words`` to some ids and places, as one
-        string in which spaces part them.
+        :meth:`profiles`. ``fetch_words`` is given some places under a new ``set_id``, and adds the
+        distinct ``words`` of each place, as one string in which spaces part them.
         """
-        filtered_by = ("set_id", "size", "low_bits", "high_bits")
+        filtered_by = ("set_id", "size", "bits", "high_bits")
         postings = sets.select(*filtered_by, F.posexplode("prefix").alias("position", "token"))
         n_postings = sets.agg(F.sum(self._prefix_length(F.col("size")))).first()[0]
         hot = HotKeys.find(postings, "token", n_postings or 0)
         with_partner = staged(self._with_partner(postings, hot), "postings", QUICK)
-        places = sets.select("set_id", "place")
-        paired = staged(with_partner.join(places, "set_id"), "postings", QUICK)
-        words = staged(fetch_words(paired.select("set_id", "place").distinct()), "words", QUICK)
+        places, paired = _renumbered(sets.select("set_id", "place"), with_partner)
+        words = staged(fetch_words(places), "words", QUICK)
 
         # Nearly every member of a group matches the first set under one of its tokens. Only those
         # that do not are compared with all earlier sets.
-        first = F.min(F.struct("place", *filtered_by, "position")).alias("first")
-        leaders = paired.groupBy("token").agg(first).select("token", "first.*")
+        firsts = (F.min_by(name, "set_id").alias(name) for name in (*filtered_by, "position"))
+        leaders = paired.groupBy("token").agg(*firsts)
         spread = hot.scatter(paired, F.col("set_id"))
         likely = self._candidates(spread, hot.replicate(leaders), hot)
         settled = staged(self._verified(likely, words), "matches")
-        unsettled = paired.join(settled, "set_id", "left_anti")
+        unsettled = paired.join(broadcast_if_few(settled.select("set_id")), "set_id", "left_anti")
         remaining = self._candidates(hot.replicate(unsettled), spread, hot)
-        return settled.union(self._verified(remaining, words))
+        return settled.union(self._verified(remaining, words)).select("place")
 
     def _may_differ(self, size: Column) -> Column:
         return F.floor(size * (self._whole - self._part) / self._whole)
@@ -160,12 +181,11 @@ class JaccardJoin:
         size, token = F.col("size"), F.col("token")
         least = size - self._may_differ(size)
         most = size - F.col("position") + _extra_matches(size)
-        first, last = (
-            F.when(token >= _BANDED_LEVEL << 56, F.floor(3 * F.log1p(overlap))).otherwise(0)
-            for overlap in (least, most)
-        )
-        listed = postings.withColumn("band", F.explode(F.sequence(first, last)))
-        return listed.withColumn("token", token.bitwiseXOR(F.col("band"))).drop("band")
+        reached = F.sequence(*(F.floor(3 * F.log1p(overlap)) for overlap in (least, most)))
+        bands = F.when(token >= _BANDED_LEVEL << 56, reached).otherwise(F.lit([0]))
+        listed = postings.withColumn("band", F.explode(bands))
+        key = token.bitwiseXOR(F.col("band")).bitwiseAND(_KEY_MASK)
+        return listed.withColumn("token", key).drop("band")
 
     def _may_match(self) -> Column:
         """The length, positional and bitmap filters on postings ``a`` and ``b`` of one token."""
@@ -173,20 +193,22 @@ class JaccardJoin:
         alike_in_length = self._whole * F.least(a, b) >= self._part * F.greatest(a, b)
         from_here = F.least(a - F.col("a.position"), b - F.col("b.position"))
         enough_left = self._suffices(from_here + _extra_matches(F.least(a, b)), a + b)
-        low, high = (
-            F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")))
-            for half in ("low_bits", "high_bits")
-        )
+        folded = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
+        high = F.zeroifnull(F.col("a.high_bits").bitwiseXOR(F.col("b.high_bits")))
+        low = folded.bitwiseXOR(high)
         slack = (self._whole - self._part) * (a + b)
-        alike_in_bits = (self._whole + self._part) * (low + high) <= slack
-        return alike_in_bits & alike_in_length & enough_left
+        alike_at_a_glance, alike_in_bits = (
+            (self._whole + self._part) * distance <= slack
+            for distance in (F.bit_count(folded), F.bit_count(low) + F.bit_count(high))
+        )
+        return alike_at_a_glance & alike_in_bits & alike_in_length & enough_left
 
     def _suffices(self, overlap: Column, sum_of_sizes: Column) -> Column:
         return (self._whole + self._part) * overlap >= self._part * sum_of_sizes
 
     def _candidates(self, later: DataFrame, earlier: DataFrame, hot: HotKeys) -> DataFrame:
         met = later.alias("a").join(earlier.alias("b"), hot.join_keys)
-        pairs = met.where(self._may_match() & (F.col("b.place") < F.col("a.place"))).select(
+        pairs = met.where(self._may_match() & (F.col("b.set_id") < F.col("a.set_id"))).select(
             F.col("a.set_id").alias("set_id"),
             F.col("b.set_id").alias("other_id"),
             _extra_matches(F.least("a.size", "b.size")).alias("extra"),
@@ -205,6 +227,20 @@ class JaccardJoin:
         return verdicts.where("is_similar").select("set_id", "place")
 
 
+def _renumbered(places: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places that have postings, and the postings, under ids that ascend with the place.
+
+    A number is far cheaper to shuffle, compare and aggregate than a place of several fields.
+    """
+    ids = staged(postings.select("set_id").distinct(), "ids", QUICK)
+    listed = staged(places.join(broadcast_if_few(ids), "set_id"), "places", QUICK)
+    in_order = listed.withColumnRenamed("set_id", "old_id").sort("place")
+    numbered = staged(in_order.withColumn("set_id", F.monotonically_increasing_id()), "places")
+    new_ids = broadcast_if_few(numbered.drop("place"))
+    renamed = postings.withColumnRenamed("set_id", "old_id").join(new_ids, "old_id")
+    return numbered.drop("old_id"), staged(renamed.drop("old_id"), "postings", QUICK)
+
+
 def _opaque(condition: Column) -> Column:
     """A condition from which Spark infers no filters, so that two sides can share one shuffle."""
     return F.equal_null(condition, F.lit(True))
@@ -220,12 +256,12 @@ def _extra_matches(size: Column) -> Column:
 
 
 def _bitmap(tokens: Column, first_bit: int) -> Column:
-    """64 of the 128 bits of which each token flips one.
+    """Of 128 bits of which each token flips one, those from ``first_bit`` on, folded into 64.
 
     Two bitmaps differ in no more bits than their sets differ in words.
     """
-    flips = [0] * first_bit + [1 << bit for bit in range(63)] + [-(2**63)] + [0] * (64 - first_bit)
-    masks = _constants(flips, "bigint")
+    flips = [1 << bit for bit in range(63)] + [-(2**63)]
+    masks = _constants((flips[bit % 64] if bit >= first_bit else 0 for bit in range(128)), "bigint")
     return F.aggregate(
         tokens,
         F.lit(0).cast("bigint"),

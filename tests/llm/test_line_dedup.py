@@ -106,3 +106,32 @@ def test_lines_that_share_only_common_words_match_at_every_size(spark):
     texts += [" ".join(common)] * 130
     found = dedupe_lines(frame(spark, list(enumerate(texts)))).where(F.size("near_copies") > 0)
     assert sorted(tuples(found, "doc_id")) == [(n,) for n in range(1, 2 * len(common), 2)]
+
+
+def test_the_corpus_is_read_four_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [(n, f"Home page\n{prose(n // 2, 20)} u{n}") for n in range(20)]
+    source = spark.sparkContext.parallelize(rows, 2).map(counted)
+    found = dedupe_lines(spark.createDataFrame(source, "doc_id bigint, text string"))
+    expected = without_later_matches([text for _, text in rows])
+    assert sorted(tuples(found, "doc_id", "text")) == list(enumerate(expected))
+    assert reads.value == 4 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, skew.MAX_BROADCAST_ROWS])
+def test_crowded_and_ordinary_lines_match_each_other(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 200)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    header, footer = prose(3, 12), prose(4, 64)
+    texts = [f"{header} early", *[f"{header}\n{prose(n, 9)}\n{footer}" for n in range(10, 130)]]
+    texts += [f"{footer} and some later words"]
+    # Every row comes twice, in different tasks, and the first has no id.
+    ids = [None, *range(1, len(texts))]
+    found = dedupe_lines(frame(spark, list(zip(ids, texts))[::-1] * 2))
+    expected = list(zip(ids, without_later_matches(texts))) * 2
+    assert tuples(found, "doc_id", "text") == in_order(expected)
