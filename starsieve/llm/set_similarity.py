@@ -52,6 +52,9 @@ class Rarity:
 
     Words that share a bucket seem more common than they are. That can cost candidates but never a
     match, because the join is exact under any order that all sets agree on.
+
+    ``levels`` holds the table as the only element of an array. Spark spells a bare binary value out
+    in every description of a plan, and keeps those megabytes, but prints none that is in an array.
     """
 
     levels: Column
@@ -82,7 +85,7 @@ class Rarity:
         counts[group.to_numpy()] = np.hstack([pairs % 2**32, pairs // 2**32])
         # What most buckets hold anyway is the sum of many rare words, and not the uses of one.
         levels = (2 * np.log2(np.maximum(counts - np.quantile(counts, 0.25), 1))).astype(np.uint8)
-        return cls(F.lit(_LEVEL_BYTES[levels].tobytes()), int(counts.sum()))
+        return cls(F.array(F.lit(_LEVEL_BYTES[levels].tobytes())), int(counts.sum()))
 
     def uses(self, word: Column) -> Column:
         """About how often the word is used, rounded up to the next level."""
@@ -101,7 +104,9 @@ class Rarity:
     def _level(self, word: Column) -> Column:
         """A number whose last byte is the word's level."""
         bucket_from_end = F.hash(word).bitwiseOR(-_BUCKETS)
-        return F.crc32(F.substring(self.levels, bucket_from_end, 1))
+        # With a constant index, Spark would take the table out of its array while planning.
+        table = self.levels[F.octet_length(word).bitwiseAND(0)]
+        return F.crc32(F.substring(table, bucket_from_end, 1))
 
 
 class JaccardJoin:

@@ -4,6 +4,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from starsieve.llm import execution
 from starsieve.llm.line_dedup import dedupe_lines, without_repeated_lines
 from starsieve.llm.set_similarity import Rarity
 from starsieve.operators import skew
@@ -135,3 +136,18 @@ def test_crowded_and_ordinary_lines_match_each_other(spark, monkeypatch, broadca
     found = dedupe_lines(frame(spark, list(zip(ids, texts))[::-1] * 2))
     expected = list(zip(ids, without_later_matches(texts))) * 2
     assert tuples(found, "doc_id", "text") == in_order(expected)
+
+
+def test_no_plan_spells_out_the_word_counts(spark, monkeypatch, capsys):
+    store, plan_lengths = execution.store, []
+
+    def explained(rows, *destination):
+        rows.explain("formatted")
+        plan_lengths.append(len(capsys.readouterr().out))
+        return store(rows, *destination)
+
+    monkeypatch.setattr(execution, "store", explained)
+    texts = [f"Home page\n{prose(n // 2, 20)} u{n}" for n in range(20)]
+    found = execution.staged(dedupe_lines(frame(spark, list(enumerate(texts)))), "result")
+    assert sorted(tuples(found, "doc_id", "text")) == list(enumerate(without_later_matches(texts)))
+    assert 0 < max(plan_lengths) < 50_000
